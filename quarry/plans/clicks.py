@@ -321,3 +321,187 @@ def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("policy", T.StringType()), T.StructField("alpha", T.DoubleType()),
                            T.StructField("batch_size", T.LongType())] + COUNTER_SCHEMA.fields)
     return spark.createDataFrame(rows, schema)
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables, used as test oracles ----
+
+# The log and the catalogue as common table expressions.
+LOG_CTES = """
+WITH dedup AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY log_file, line_no) AS _r FROM click_events) WHERE _r = 1
+), log AS (
+  SELECT row_number() OVER (ORDER BY log_file, line_no)::BIGINT AS seq, log_file, line_no, ts,
+         user_features AS features, shown_article AS action, clicked, candidates
+  FROM dedup
+  WHERE ts IS NOT NULL AND shown_article IS NOT NULL AND candidates IS NOT NULL AND user_features IS NOT NULL
+    AND len(user_features) = 6
+    AND len(list_filter(user_features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+), catalogue AS (
+  SELECT article_id, list_concat([1.0::DOUBLE], f[2:6]) AS features FROM (
+    SELECT article_id, arg_max(features, line_no) AS f FROM articles
+    WHERE features IS NOT NULL AND len(features) >= 6 GROUP BY article_id)
+), exploded AS (
+  SELECT seq, pos::INT AS pos, candidates[pos] AS article_id
+  FROM log, LATERAL (SELECT unnest(range(1, len(candidates) + 1)) AS pos)
+)
+"""
+
+CLICK_LOG_NORMALIZE_SQL = LOG_CTES + "SELECT * FROM log"
+
+ARTICLE_SCAN_SQL = LOG_CTES + "SELECT * FROM catalogue"
+
+UNKNOWN_CANDIDATES_SQL = LOG_CTES + """
+SELECT seq, pos, article_id FROM exploded e
+WHERE NOT EXISTS (SELECT 1 FROM catalogue c WHERE c.article_id = e.article_id)
+"""
+
+_ARM_STATS = """
+, shown AS (SELECT action AS article_id, count(*) AS n, count(*) FILTER (WHERE clicked) AS clicks FROM {log} GROUP BY action)
+, stats AS (
+  SELECT coalesce(c.article_id, s.article_id) AS article_id, coalesce(s.n, 0)::BIGINT AS n,
+         coalesce(s.clicks, 0)::BIGINT AS clicks,
+         CASE WHEN coalesce(s.n, 0) > 0 THEN s.clicks::DOUBLE / s.n ELSE 0.0 END AS mean,
+         c.article_id IS NOT NULL AS listed
+  FROM catalogue c FULL OUTER JOIN shown s ON c.article_id = s.article_id)
+, scores AS (
+  SELECT article_id, n, clicks, mean,
+         CASE WHEN n > 0 THEN mean + sqrt(2 * ln(sum(n) OVER ()) / n) ELSE 'inf'::DOUBLE END AS score
+  FROM stats WHERE listed)
+"""
+
+ARM_STATS_SQL = LOG_CTES + _ARM_STATS.format(log="log") + "SELECT article_id, n, clicks, mean FROM stats"
+
+UCB1_SCORES_SQL = LOG_CTES + _ARM_STATS.format(log="log") + "SELECT * FROM scores"
+
+CANDIDATE_SCORES_SQL = LOG_CTES + _ARM_STATS.format(log="log") + """
+SELECT e.seq, e.pos, e.article_id, s.score FROM exploded e JOIN scores s ON e.article_id = s.article_id
+"""
+
+LOG_SKIP_SQL = LOG_CTES + """
+SELECT seq - 1000 AS seq, log_file, line_no, ts, features, action, clicked, candidates FROM log WHERE seq > 1000
+"""
+
+_RANDOM = """
+, decisions AS (
+  SELECT *, coalesce(chosen = action, false) AS matched FROM (
+    SELECT *, CASE WHEN len(candidates) > 0 THEN
+              candidates[1 + (('0x' || substr(md5('42:' || seq), 1, 8))::BIGINT % len(candidates))] END AS chosen
+    FROM log))
+"""
+
+RANDOM_CHOOSE_SQL = LOG_CTES + _RANDOM + "SELECT seq, chosen, matched FROM decisions"
+
+ILLEGAL_CHOICES_SQL = LOG_CTES + _RANDOM + """
+SELECT seq, chosen, candidates FROM decisions
+WHERE chosen IS NULL OR NOT coalesce(list_contains(candidates, chosen), false)
+"""
+
+REPLAY_MATCHES_SQL = LOG_CTES + _RANDOM + """
+SELECT seq, log_file, line_no, ts, features, action, clicked, candidates FROM decisions WHERE chosen = action
+"""
+
+
+def _counters_sql(decisions: str, where: str = "true") -> str:
+    return f"""
+SELECT count(*)::BIGINT AS lines, count(*) FILTER (WHERE matched)::BIGINT AS evaluations,
+       count(*) FILTER (WHERE matched AND clicked)::BIGINT AS clicks,
+       CASE WHEN count(*) FILTER (WHERE matched) > 0
+            THEN (count(*) FILTER (WHERE matched AND clicked))::DOUBLE / count(*) FILTER (WHERE matched) END AS ctr
+FROM {decisions} WHERE {where}"""
+
+
+RANDOM_REPLAY_CTR_SQL = LOG_CTES + _RANDOM + _counters_sql("decisions", "seq > 100")
+
+
+def _last_eligible_ctes(log: str, prefix: str) -> str:
+    """CTEs computing the shipped program's picks over the table ``log``; result ``{prefix}_decisions``."""
+    return f"""
+, {prefix}_known AS (
+  SELECT l.*, coalesce(k.known, []::INT[]) AS known FROM {log} l LEFT JOIN (
+    SELECT seq, list(cand ORDER BY pos) AS known FROM (
+      SELECT seq, pos, candidates[pos] AS cand FROM {log}, LATERAL (SELECT unnest(range(1, len(candidates) + 1)) AS pos))
+    WHERE cand IN (SELECT article_id FROM catalogue) GROUP BY seq) k ON l.seq = k.seq)
+, {prefix}_first AS (SELECT min(seq) AS e0, arg_min(action, seq) AS a0 FROM {prefix}_known WHERE known[-1] = action)
+, {prefix}_decisions AS (
+  SELECT *, coalesce(chosen = action, false) AS matched FROM (
+    SELECT k.*, CASE WHEN f.e0 IS NULL OR k.seq <= f.e0 THEN k.known[-1]
+                     ELSE list_filter(k.known, lambda c: c != f.a0)[-1] END AS chosen
+    FROM {prefix}_known k, {prefix}_first f))
+"""
+
+
+REPLAY_LAST_ELIGIBLE_SQL = LOG_CTES + _last_eligible_ctes("log", "r2") + "SELECT seq, chosen, matched FROM r2_decisions"
+
+
+def _curve_sql(decisions: str) -> str:
+    return f"""
+SELECT ((block + 1) * 100)::BIGINT AS lines, evaluations, clicks,
+       CASE WHEN evaluations > 0 THEN clicks::DOUBLE / evaluations END AS ctr FROM (
+  SELECT block, n, sum(e) OVER (ORDER BY block)::BIGINT AS evaluations, sum(c) OVER (ORDER BY block)::BIGINT AS clicks
+  FROM (SELECT (seq - 1) // 100 AS block, count(*) AS n, count(*) FILTER (WHERE matched) AS e,
+               count(*) FILTER (WHERE matched AND clicked) AS c FROM {decisions} GROUP BY 1))
+WHERE n = 100"""
+
+
+CTR_CURVE_SQL = LOG_CTES + _last_eligible_ctes("log", "r2") + _curve_sql("r2_decisions")
+
+ARM_HISTORY_SQL = LOG_CTES + _last_eligible_ctes("log", "r2") + """
+SELECT seq, article_id, n, mean, CASE WHEN i > 0 THEN mean + sqrt(2 * ln(i) / n) END AS ucb FROM (
+  SELECT seq, action AS article_id, (row_number() OVER (ORDER BY seq) - 1) AS i,
+         row_number() OVER (PARTITION BY action ORDER BY seq)::BIGINT AS n,
+         (sum(clicked::INT) OVER (PARTITION BY action ORDER BY seq))::DOUBLE
+           / row_number() OVER (PARTITION BY action ORDER BY seq) AS mean
+  FROM r2_decisions WHERE matched)
+"""
+
+SHIPPED_REPLAY_SKIPS_SQL = (LOG_CTES + _last_eligible_ctes("log", "full")
+                            + ", skipped AS (SELECT * REPLACE (seq - 1000 AS seq) FROM log WHERE seq > 1000)"
+                            + _last_eligible_ctes("skipped", "part")
+                            + "SELECT 'burn_in' AS mode, * FROM (" + _counters_sql("full_decisions", "seq > 1000") + ")"
+                            + " UNION ALL SELECT 'log_skip' AS mode, * FROM (" + _counters_sql("part_decisions") + ")")
+
+UCB1_FROZEN_REPLAY_SQL = LOG_CTES + """
+, train AS (SELECT * FROM log WHERE log_file LIKE '%/2026-06-01/%')
+, test AS (SELECT * FROM log WHERE log_file NOT LIKE '%/2026-06-01/%')
+""" + _ARM_STATS.format(log="train") + """
+, ranked AS (
+  SELECT e.seq, e.article_id, row_number() OVER (PARTITION BY e.seq ORDER BY round(s.score, 9) DESC, e.pos) AS r
+  FROM exploded e JOIN scores s ON e.article_id = s.article_id)
+SELECT t.seq, r.article_id AS chosen, coalesce(r.article_id = t.action, false) AS matched
+FROM test t LEFT JOIN (SELECT * FROM ranked WHERE r = 1) r ON t.seq = r.seq
+"""
+
+# Raw log lines: tokens, validity and the numbered events.
+INGEST_CTES = r"""
+WITH trimmed AS (
+  SELECT log_file, line_no, line, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM log_lines
+), tok AS (
+  SELECT *, CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '\s+') END AS t FROM trimmed
+), checked AS (
+  SELECT *, coalesce(len(t) >= 9
+    AND regexp_full_match(t[1], '[+-]?[0-9]+') AND TRY_CAST(t[1] AS BIGINT) IS NOT NULL
+    AND len(list_filter(t[2:7], lambda x: NOT coalesce(regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                                                      AND TRY_CAST(x AS DOUBLE) IS NOT NULL, false))) = 0
+    AND regexp_full_match(t[8], '[+-]?[0-9]+') AND TRY_CAST(t[8] AS INTEGER) IS NOT NULL
+    AND len(list_filter(t[10:], lambda x: NOT coalesce(regexp_full_match(x, '[+-]?[0-9]+')
+                                                      AND TRY_CAST(x AS INTEGER) IS NOT NULL, false))) = 0, false) AS ok
+  FROM tok
+), events AS (
+  SELECT row_number() OVER (ORDER BY log_file, line_no)::BIGINT AS seq, log_file, line_no,
+         CAST(t[1] AS BIGINT) AS ts, list_transform(t[2:7], lambda x: CAST(x AS DOUBLE)) AS features,
+         CAST(t[8] AS INTEGER) AS action, t[9] != '0' AS clicked,
+         list_transform(t[10:], lambda x: CAST(x AS INTEGER)) AS candidates
+  FROM checked WHERE ok
+)
+"""
+
+CLICK_LOG_INGEST_SQL = INGEST_CTES + "SELECT * FROM events"
+
+CLICK_LOG_REJECTS_SQL = INGEST_CTES + "SELECT log_file, line_no, line FROM checked WHERE NOT ok"
+
+SHIPPED_REPLAY_JOB_SQL = (INGEST_CTES.replace("\n)\n", "\n)\n", 1)
+                          + LOG_CTES.replace("WITH dedup", ", dedup", 1)
+                          + _last_eligible_ctes("events", "r2")
+                          + "SELECT *, false AS final FROM (" + _curve_sql("r2_decisions") + ")"
+                          + " UNION ALL SELECT *, true AS final FROM (" + _counters_sql("r2_decisions") + ")")

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 
 TABLES = ["click_events", "log_lines", "articles", "corpus_lines", "count_lines", "shingle_sets", "training_points"]
 
@@ -21,8 +22,6 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
         if math.isinf(v):
             return v
         return round(v, 9)
@@ -38,15 +37,12 @@ def rows_of(df, columns=None):
 
 
 def _py(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if hasattr(v, "tolist"):
         return v.tolist()
-    try:
-        if v != v:
-            return float("nan")
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
