@@ -136,7 +136,7 @@ def run_stream_arm_stats(spark: SparkSession, source_dir: str, out_path: str, fi
 
 
 def current_arm_stats(spark: SparkSession, changes_path: str) -> DataFrame:
-    changes = _read_batches(spark, changes_path, STATS_SCHEMA.add(T.StructField("batch", T.IntegerType())))
+    changes = _read_batches(spark, changes_path, T.StructType(STATS_SCHEMA.fields + [T.StructField("batch", T.IntegerType())]))
     latest = changes.groupBy("article_id").agg(F.max_by(F.struct("n", "clicks"), "batch").alias("s"))
     return latest.select("article_id", F.col("s.n").alias("n"), F.col("s.clicks").alias("clicks"),
                          (F.col("s.clicks") / F.col("s.n")).alias("mean"))
@@ -221,7 +221,7 @@ def run_stream_replay(spark: SparkSession, source_dir: str, cat: Catalogue, out_
 
 
 def current_replay_counters(spark: SparkSession, path: str) -> DataFrame:
-    rows = _read_batches(spark, path, REPLAY_OUT.add(T.StructField("batch", T.IntegerType())))
+    rows = _read_batches(spark, path, T.StructType(REPLAY_OUT.fields + [T.StructField("batch", T.IntegerType())]))
     latest = rows.groupBy("segment").agg(F.max_by(F.struct("lines", "evaluations", "clicks", "late"), "batch").alias("s"))
     return latest.select("segment", "s.lines", "s.evaluations", "s.clicks",
                          F.when(F.col("s.evaluations") > 0, F.col("s.clicks") / F.col("s.evaluations")).alias("ctr"),
