@@ -115,27 +115,11 @@ def flatten_candidates(cands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def choose(cands, X, catalogue: Catalogue, model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best known candidate per row: (has_pick, chosen, score)."""
-    n = len(cands)
+    """Best known candidate per row of Python lists: (has_pick, chosen, score)."""
     values, row, pos = flatten_candidates(cands)
-    idx = catalogue.lookup(values)
-    keep = idx >= 0
-    values, row, pos, idx = values[keep], row[keep], pos[keep], idx[keep]
-    has = np.zeros(n, dtype=bool)
-    chosen = np.zeros(n, dtype=np.int64)
-    best = np.full(n, np.nan)
-    if len(values) == 0:
-        return has, chosen, best
-    s = np.asarray(model.score(row, idx, X), dtype=np.float64)
-    r = np.where(np.isfinite(s), np.round(s, TIE_DECIMALS), s)
-    order = np.lexsort((pos, -r, row))
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = row[order][1:] != row[order][:-1]
-    win = order[first]
-    has[row[win]] = True
-    chosen[row[win]] = values[win]
-    best[row[win]] = s[win]
-    return has, chosen, best
+    lens = np.bincount(row, minlength=len(cands)) if len(row) else np.zeros(len(cands), dtype=np.int64)
+    offsets = np.concatenate([[0], np.cumsum(lens)]).astype(np.int64)
+    return choose_prepared(prepare(offsets, values, np.ones(len(values), dtype=bool), catalogue), X, model)
 
 
 def features_matrix(features) -> np.ndarray:
@@ -303,3 +287,65 @@ class HybridLearner:
         beta = np.linalg.solve(a0, b0)
         theta = np.einsum("kij,kj->ki", a_inv, self.b - np.einsum("kjz,z->kj", self.B, beta))
         return HybridScores(a_inv, theta, bt_a_inv, beta, np.linalg.inv(a0), self.v, self.alpha)
+
+
+# ---- Arrow batches: flat buffers, no per-row Python ----------------------------------
+
+class Prepared:
+    """Known candidates of a batch in flat form: row, 1-based position, id and catalogue index."""
+
+    def __init__(self, n_rows, row, pos, values, idx):
+        self.n_rows, self.row, self.pos, self.values, self.idx = n_rows, row, pos, values, idx
+
+
+def list_buffers(arr) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(offsets from 0, flat values, value-present mask) of an Arrow list array; null lists are empty."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    arr = pc.if_else(pc.is_null(arr), pa.scalar([], type=arr.type), arr) if arr.null_count else arr
+    offsets = arr.offsets.to_numpy().astype(np.int64)
+    flat = arr.values.slice(offsets[0], offsets[-1] - offsets[0])
+    offsets = offsets - offsets[0]
+    present = ~np.asarray(flat.is_null().to_numpy(zero_copy_only=False), dtype=bool) if flat.null_count else np.ones(len(flat), dtype=bool)
+    values = pc.fill_null(flat, 0).to_numpy(zero_copy_only=False) if flat.null_count else flat.to_numpy(zero_copy_only=False)
+    return offsets, values, present
+
+
+def features_from_arrow(arr, dim: int = DIM) -> np.ndarray:
+    """(n, dim) matrix from an Arrow list column whose lists all hold ``dim`` values."""
+    offsets, values, _ = list_buffers(arr)
+    if len(offsets) > 1 and not np.all(np.diff(offsets) == dim):
+        raise ValueError(f"feature lists must hold exactly {dim} values")
+    return np.asarray(values, dtype=np.float64).reshape(len(offsets) - 1, dim)
+
+
+def prepare(offsets: np.ndarray, values: np.ndarray, present: np.ndarray, catalogue: Catalogue) -> Prepared:
+    n = len(offsets) - 1
+    lens = np.diff(offsets)
+    row = np.repeat(np.arange(n), lens)
+    pos = np.arange(len(values)) - np.repeat(offsets[:-1], lens) + 1
+    idx = catalogue.lookup(np.asarray(values, dtype=np.int64))
+    keep = (idx >= 0) & present
+    return Prepared(n, row[keep], pos[keep], np.asarray(values, dtype=np.int64)[keep], idx[keep])
+
+
+def choose_prepared(p: Prepared, X: np.ndarray, model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best known candidate per row: (has_pick, chosen, score)."""
+    has = np.zeros(p.n_rows, dtype=bool)
+    chosen = np.zeros(p.n_rows, dtype=np.int64)
+    best = np.full(p.n_rows, np.nan)
+    if len(p.values) == 0:
+        return has, chosen, best
+    s = np.asarray(model.score(p.row, p.idx, X), dtype=np.float64)
+    r = np.where(np.isfinite(s), np.round(s, TIE_DECIMALS), s)
+    order = np.lexsort((p.pos, -r, p.row))
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = p.row[order][1:] != p.row[order][:-1]
+    win = order[first]
+    has[p.row[win]] = True
+    chosen[p.row[win]] = p.values[win]
+    best[p.row[win]] = s[win]
+    return has, chosen, best

@@ -24,12 +24,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import ship_package
-from quarry.operators.learners import TIE_DECIMALS, Catalogue, choose, features_matrix, flatten_candidates
+from quarry.session import scratch_path, ship_package
+from quarry.operators.learners import (TIE_DECIMALS, Catalogue, Prepared, choose_prepared, features_from_arrow,
+                                      features_matrix, list_buffers, prepare)
 
 # Upper bound on the numbers shipped to tasks in one broadcast model.
 MAX_BROADCAST_VALUES = 1 << 24
@@ -49,6 +51,10 @@ def _nullable_int(values: np.ndarray, mask: np.ndarray) -> pd.arrays.IntegerArra
     return pd.arrays.IntegerArray(values.astype(np.int32), ~mask)
 
 
+def _col(rb, name):
+    return rb.column(rb.schema.get_field_index(name))
+
+
 def decide(spark: SparkSession, log: DataFrame, catalogue: Catalogue, model,
            keep: Sequence[str] = ("seq", "action", "clicked")) -> DataFrame:
     """Add ``chosen`` and ``score`` (the frozen model's pick per event) and ``matched``."""
@@ -61,14 +67,15 @@ def decide(spark: SparkSession, log: DataFrame, catalogue: Catalogue, model,
 
     def run(batches):
         cat, mdl = bc.value
-        for pdf in batches:
-            has, chosen, best = choose(list(pdf["candidates"]), features_matrix(pdf["features"]), cat, mdl)
-            out = pdf[keep].copy()
-            out["chosen"] = _nullable_int(chosen, has)
-            out["score"] = pd.arrays.FloatingArray(np.nan_to_num(best), ~has)
-            yield out
-
-    return (log.select(*cols).mapInPandas(run, schema)
+        for rb in batches:
+            X = features_from_arrow(_col(rb, "features"))
+            prep = prepare(*list_buffers(_col(rb, "candidates")), cat)
+            has, chosen, best = choose_prepared(prep, X, mdl)
+            arrays = [_col(rb, c) for c in keep]
+            arrays += [pa.array(chosen.astype(np.int32), mask=~has), pa.array(best, mask=~has)]
+            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["chosen", "score"])
+
+    return (log.select(*cols).mapInArrow(run, schema)
             .withColumn("matched", F.coalesce(F.col("chosen") == F.col("action"), F.lit(False))))
 
 
@@ -79,7 +86,7 @@ STATS_SCHEMA = T.StructType([
     T.StructField("key", T.IntegerType()),
     T.StructField("vec", T.ArrayType(T.DoubleType())),
 ])
-COUNTER_KEY, SHARED_KEY = -2, -1
+SHARED_KEY = -1
 
 
 def _sum_by_index(idx: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +121,11 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
     matches of earlier blocks.  All learners share one pass per step of
     gcd(B) events; a learner folds the matches it gathered into its state
     at each of its own block ends.
+
+    The log is written once, range-partitioned on seq and split into one
+    folder per step, so the job of a step reads only that step's files.
+    Each task sums its matches per article and sends one row per learner;
+    when a step spans many files these rows are summed by Spark first.
     """
     ship_package(spark)
     step = 0
@@ -121,41 +133,77 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
         step = math.gcd(step, int(b))
     n_events = log.agg(F.max("seq")).first()[0] or 0
     n_steps = -(-n_events // step) if n_events else 0
-    work = (log.select("seq", "features", "action", "clicked", "candidates")
-            .withColumn("_step", F.floor((F.col("seq") - 1) / step).cast("int"))
-            .repartitionByRange(max(1, min(n_steps, spark.sparkContext.defaultParallelism)), "seq")
-            .cache())
+    path = scratch_path(spark, "replay-steps")
+    parts = max(1, min(n_steps, spark.sparkContext.defaultParallelism * 4))
+    (log.select("seq", "features", "action", "clicked", "candidates")
+     .withColumn("_step", F.floor((F.col("seq") - 1) / step).cast("int"))
+     .repartitionByRange(parts, "seq")
+     .write.partitionBy("_step").parquet(path))
+    steps = spark.read.parquet(path) if n_steps else None
+    files_per_step: dict[int, int] = {}
+    for f in (steps.inputFiles() if n_steps else []):
+        key = f.split("_step=")[-1].split("/")[0]
+        files_per_step[int(key)] = files_per_step.get(int(key), 0) + 1
     n = len(learners)
     pending: list[list] = [[] for _ in range(n)]
     lines, evals, clicks = [0] * n, [0] * n, [0] * n
     frozen = [lrn.freeze() for lrn, _ in learners]
     block_models = [frozen[0]] if keep_models else []
-    try:
-        for j in range(n_steps):
-            bc = spark.sparkContext.broadcast((catalogue, [(type(l), m) for (l, _), m in zip(learners, frozen)]))
-            stats = (work.where(F.col("_step") == j).drop("_step")
-                     .mapInPandas(_step_kernel(bc), STATS_SCHEMA))
-            rows = sum_vectors(stats, ["learner", "key"]).collect()
-            bc.unpersist()
-            for r in rows:
-                vec = np.asarray(r["vec"], dtype=np.float64)
-                if r["key"] == COUNTER_KEY:
-                    lines[r["learner"]] += int(vec[0]); evals[r["learner"]] += int(vec[1]); clicks[r["learner"]] += int(vec[2])
-                else:
-                    pending[r["learner"]].append((r["key"], vec))
-            end = (j + 1) * step
-            for i, (lrn, b) in enumerate(learners):
-                if end % b == 0 and j + 1 < n_steps:
-                    _absorb(lrn, pending[i])
-                    pending[i] = []
-                    frozen[i] = lrn.freeze()
-                    if i == 0 and keep_models:
-                        block_models.append(frozen[0])
-    finally:
-        work.unpersist()
+    for j in range(n_steps):
+        bc = spark.sparkContext.broadcast((catalogue, [(type(l), m) for (l, _), m in zip(learners, frozen)]))
+        chunk = steps.where(F.col("_step") == j).drop("_step")
+        partial = chunk.mapInArrow(_step_kernel(bc), STEP_SCHEMA)
+        if files_per_step.get(j, 0) > MAX_DIRECT_PARTIALS:
+            partial = _reduce_partials(partial)
+        rows = partial.collect()
+        bc.unpersist()
+        for r in rows:
+            i = r["learner"]
+            lines[i] += int(r["counters"][0])
+            evals[i] += int(r["counters"][1])
+            clicks[i] += int(r["counters"][2])
+            if r["keys"]:
+                sums = np.asarray(r["sums"], dtype=np.float64).reshape(len(r["keys"]), -1)
+                pending[i].extend(zip(r["keys"], sums))
+            if r["shared"]:
+                pending[i].append((SHARED_KEY, np.asarray(r["shared"], dtype=np.float64)))
+        end = (j + 1) * step
+        for i, (lrn, b) in enumerate(learners):
+            if end % b == 0 and j + 1 < n_steps:
+                _absorb(lrn, pending[i])
+                pending[i] = []
+                frozen[i] = lrn.freeze()
+                if i == 0 and keep_models:
+                    block_models.append(frozen[0])
     return BatchedRun(lines, evals, clicks, block_models)
 
 
+# Task rows a step may send straight to the driver before Spark sums them.
+MAX_DIRECT_PARTIALS = 64
+
+STEP_SCHEMA = T.StructType([
+    T.StructField("learner", T.IntegerType()), T.StructField("counters", T.ArrayType(T.DoubleType())),
+    T.StructField("keys", T.ArrayType(T.IntegerType())), T.StructField("sums", T.ArrayType(T.DoubleType())),
+    T.StructField("shared", T.ArrayType(T.DoubleType()))])
+
+
+def _reduce_partials(partial: DataFrame) -> DataFrame:
+    """Sum the task rows of a step per learner in Spark before they reach the driver."""
+    width = (F.size("sums") / F.greatest(F.size("keys"), F.lit(1))).cast("int")
+    counters = sum_vectors(partial.select("learner", F.col("counters").alias("vec")), ["learner"])
+    shared = sum_vectors(partial.where(F.size("shared") > 0).select("learner", F.col("shared").alias("vec")),
+                         ["learner"]).withColumnRenamed("vec", "shared")
+    per_key = (partial.select("learner", "sums", width.alias("_w"), F.posexplode("keys").alias("_k", "key"))
+               .select("learner", "key", F.slice("sums", F.col("_k") * F.col("_w") + 1, F.col("_w")).alias("vec")))
+    packed = (sum_vectors(per_key, ["learner", "key"])
+              .groupBy("learner").agg(F.array_sort(F.collect_list(F.struct("key", "vec"))).alias("_kv")))
+    return (counters.withColumnRenamed("vec", "counters").join(shared, "learner", "left").join(packed, "learner", "left")
+            .select("learner", "counters",
+                    F.coalesce(F.transform("_kv", lambda e: e["key"]), F.array().cast("array<int>")).alias("keys"),
+                    F.coalesce(F.flatten(F.transform("_kv", lambda e: e["vec"])), F.array().cast("array<double>")).alias("sums"),
+                    F.coalesce("shared", F.array().cast("array<double>")).alias("shared")))
+
+
 def _absorb(learner, items):
     art = [(k, v) for k, v in items if k >= 0]
     shared = [v for k, v in items if k == SHARED_KEY]
@@ -171,26 +219,42 @@ def _absorb(learner, items):
 def _step_kernel(bc):
     def run(batches):
         cat, specs = bc.value
-        for pdf in batches:
-            X = features_matrix(pdf["features"])
-            cands = list(pdf["candidates"])
-            action = pdf["action"].to_numpy(dtype=np.int64)
-            reward = pdf["clicked"].to_numpy(dtype=np.float64)
-            out_l, out_k, out_v = [], [], []
+        n = len(specs)
+        counters = np.zeros((n, 3))
+        acc = [dict() for _ in range(n)]
+        shared = [None] * n
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            X = features_from_arrow(_col(rb, "features"))
+            prep = prepare(*list_buffers(_col(rb, "candidates")), cat)
+            action = _col(rb, "action").to_numpy(zero_copy_only=False).astype(np.int64)
+            reward = _col(rb, "clicked").to_numpy(zero_copy_only=False).astype(np.float64)
             for li, (cls, model) in enumerate(specs):
-                has, chosen, _ = choose(cands, X, cat, model)
+                has, chosen, _ = choose_prepared(prep, X, model)
                 m = has & (chosen == action)
-                out_l.append(li); out_k.append(COUNTER_KEY)
-                out_v.append([float(len(pdf)), float(m.sum()), float((m & (reward > 0)).sum())])
-                if m.any():
-                    idx = cat.lookup(chosen[m])
-                    uniq, sums = _sum_by_index(idx, cls.article_stats(cat, idx, X[m], reward[m]))
-                    for k, v in zip(uniq, sums):
-                        out_l.append(li); out_k.append(int(k)); out_v.append(v.tolist())
-                    sh = cls.shared_stats(cat, idx, X[m], reward[m])
-                    if sh is not None:
-                        out_l.append(li); out_k.append(SHARED_KEY); out_v.append(sh.sum(axis=0).tolist())
-            yield pd.DataFrame({"learner": out_l, "key": out_k, "vec": out_v})
+                counters[li] += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
+                if not m.any():
+                    continue
+                idx = cat.lookup(chosen[m])
+                uniq, sums = _sum_by_index(idx, cls.article_stats(cat, idx, X[m], reward[m]))
+                for k, v in zip(uniq, sums):
+                    prev = acc[li].get(int(k))
+                    acc[li][int(k)] = v if prev is None else prev + v
+                sh = cls.shared_stats(cat, idx, X[m], reward[m])
+                if sh is not None:
+                    shared[li] = sh.sum(axis=0) if shared[li] is None else shared[li] + sh.sum(axis=0)
+        if counters[:, 0].sum() == 0:
+            return
+        keys = [sorted(a) for a in acc]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.arange(n, dtype=np.int32)),
+            pa.array([c.tolist() for c in counters], type=pa.list_(pa.float64())),
+            pa.array(keys, type=pa.list_(pa.int32())),
+            pa.array([np.concatenate([acc[i][k] for k in keys[i]]).tolist() if keys[i] else [] for i in range(n)],
+                     type=pa.list_(pa.float64())),
+            pa.array([shared[i].tolist() if shared[i] is not None else [] for i in range(n)], type=pa.list_(pa.float64())),
+        ], names=["learner", "counters", "keys", "sums", "shared"])
     return run
 
 
@@ -218,7 +282,7 @@ def batched_picks(spark: SparkSession, log: DataFrame, catalogue: Catalogue, blo
         lo, hi = ks[0] * batch_size, (ks[-1] + 1) * batch_size
         bc = spark.sparkContext.broadcast((catalogue, {k: block_models[k] for k in ks}))
         part = log.where((F.col("seq") > lo) & (F.col("seq") <= hi)).select("seq", "features", "action", "candidates")
-        parts.append(part.mapInPandas(_block_pick_kernel(bc, batch_size),
+        parts.append(part.mapInArrow(_block_pick_kernel(bc, batch_size),
                                       "seq BIGINT, action INT, chosen INT"))
     out = parts[0]
     for p in parts[1:]:
@@ -229,19 +293,22 @@ def batched_picks(spark: SparkSession, log: DataFrame, catalogue: Catalogue, blo
 def _block_pick_kernel(bc, batch_size):
     def run(batches):
         cat, models = bc.value
-        for pdf in batches:
-            seq = pdf["seq"].to_numpy(dtype=np.int64)
+        for rb in batches:
+            seq = _col(rb, "seq").to_numpy(zero_copy_only=False).astype(np.int64)
             block = (seq - 1) // batch_size
-            X = features_matrix(pdf["features"])
-            cands = list(pdf["candidates"])
-            has = np.zeros(len(pdf), dtype=bool)
-            chosen = np.zeros(len(pdf), dtype=np.int64)
+            X = features_from_arrow(_col(rb, "features"))
+            prep = prepare(*list_buffers(_col(rb, "candidates")), cat)
+            has = np.zeros(rb.num_rows, dtype=bool)
+            chosen = np.zeros(rb.num_rows, dtype=np.int64)
             for k in np.unique(block):
-                sel = np.flatnonzero(block == k)
-                h, c, _ = choose([cands[i] for i in sel], X[sel], cat, models[int(k)])
-                has[sel], chosen[sel] = h, c
-            yield pd.DataFrame({"seq": seq, "action": pdf["action"].to_numpy(),
-                                "chosen": _nullable_int(chosen, has)})
+                m = block[prep.row] == k
+                sub = Prepared(rb.num_rows, prep.row[m], prep.pos[m], prep.values[m], prep.idx[m])
+                h, c, _ = choose_prepared(sub, X, models[int(k)])
+                has |= h
+                chosen = np.where(h, c, chosen)
+            yield pa.RecordBatch.from_arrays(
+                [_col(rb, "seq"), _col(rb, "action"), pa.array(chosen.astype(np.int32), mask=~has)],
+                names=["seq", "action", "chosen"])
     return run
 
 
@@ -269,7 +336,7 @@ def replay_by_segment(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
     order_cols = list(order_cols)
     stream = (log.select(F.col(segment_col).alias("segment"), *order_cols, "features", "action", "clicked", "candidates")
               .repartition("segment").sortWithinPartitions("segment", *order_cols))
-    return stream.mapInPandas(_segment_kernel(bc, every), SEGMENT_COUNTERS)
+    return stream.mapInArrow(_segment_kernel(bc, every), SEGMENT_COUNTERS)
 
 
 class SegmentState:
@@ -301,26 +368,36 @@ def _segment_kernel(bc, every):
         cat, make = bc.value
         states: dict[int, SegmentState] = {}
         out = []
-        for pdf in batches:
-            values, row, _ = flatten_candidates(list(pdf["candidates"]))
-            idx_all = cat.lookup(values)
-            bounds = np.searchsorted(row, np.arange(len(pdf) + 1))
-            X = features_matrix(pdf["features"])
-            seg = pdf["segment"].to_numpy()
-            action = pdf["action"].to_numpy(dtype=np.int64)
-            clicked = pdf["clicked"].to_numpy(dtype=bool)
-            for i in range(len(pdf)):
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            offsets, values, present = list_buffers(_col(rb, "candidates"))
+            idx_all = cat.lookup(np.asarray(values, dtype=np.int64))
+            idx_all[~present] = -1
+            X = features_from_arrow(_col(rb, "features"))
+            seg = _col(rb, "segment").to_numpy(zero_copy_only=False)
+            action = _col(rb, "action").to_numpy(zero_copy_only=False).astype(np.int64)
+            clicked = _col(rb, "clicked").to_numpy(zero_copy_only=False).astype(bool)
+            for i in range(rb.num_rows):
                 st = states.get(seg[i])
                 if st is None:
                     st = states[seg[i]] = SegmentState(make(cat))
-                idx = idx_all[bounds[i]:bounds[i + 1]]
+                idx = idx_all[offsets[i]:offsets[i + 1]]
                 step_event(st, idx[idx >= 0], X[i], int(action[i]), clicked[i], cat)
                 if st.lines % every == 0:
                     out.append((int(seg[i]), st.lines, st.evaluations, st.clicks, False))
             if out:
-                yield pd.DataFrame(out, columns=["segment", "lines", "evaluations", "clicks", "final"])
+                yield _counter_batch(out)
                 out = []
         final = [(int(s), st.lines, st.evaluations, st.clicks, True) for s, st in states.items()]
         if final:
-            yield pd.DataFrame(final, columns=["segment", "lines", "evaluations", "clicks", "final"])
+            yield _counter_batch(final)
     return run
+
+
+def _counter_batch(rows):
+    cols = list(zip(*rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(cols[0], type=pa.int32()), pa.array(cols[1], type=pa.int64()), pa.array(cols[2], type=pa.int64()),
+         pa.array(cols[3], type=pa.int64()), pa.array(cols[4], type=pa.bool_())],
+        names=["segment", "lines", "evaluations", "clicks", "final"])

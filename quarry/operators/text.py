@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.ordering import spread
 from quarry.functions.text import ascii_words, first_char
 
 
 def tokenize(lines: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """One row per word occurrence: the ``keep`` columns, ``pos`` (1-based in the line) and ``word``."""
-    return (lines.select(*keep, F.posexplode(ascii_words(F.col(text_col))).alias("_p", "word"))
+    return (spread(lines).select(*keep, F.posexplode(ascii_words(F.col(text_col))).alias("_p", "word"))
             .select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), "word"))
 
 
 def word_count(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, cnt): occurrences of every word over all lines."""
-    return (lines.select(F.explode(ascii_words(F.col(text_col))).alias("word"))
+    return (spread(lines).select(F.explode(ascii_words(F.col(text_col))).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quarry.operators.learners import Catalogue
+from quarry.operators.learners import Catalogue, list_buffers
 from quarry.operators.replay import load_catalogue
 from quarry.session import scratch_path, ship_package
 from quarry.sources.click_log import normalize_click_events, scan_articles
@@ -58,24 +58,23 @@ def catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
     return load_catalogue(catalogue_df(spark, data_dir))
 
 
-def with_known(spark: SparkSession, log: DataFrame, cat: Catalogue) -> DataFrame:
-    """Add ``known``: the candidates listed in the catalogue, in list order."""
+def with_known(spark: SparkSession, log: DataFrame, cat: Catalogue,
+               keep: tuple[str, ...] = ("seq", "action", "clicked", "candidates")) -> DataFrame:
+    """The ``keep`` columns plus ``known``: the candidates listed in the catalogue, in list order."""
     ship_package(spark)
     bc = spark.sparkContext.broadcast(cat)
-    schema = T.StructType(list(log.schema.fields) + [T.StructField("known", T.ArrayType(T.IntegerType()))])
+    keep = list(keep)
+    schema = T.StructType([log.schema[c] for c in keep] + [T.StructField("known", T.ArrayType(T.IntegerType()))])
 
     def run(batches):
         c = bc.value
-        for pdf in batches:
-            known = []
-            for cands in pdf["candidates"]:
-                if cands is None or len(cands) == 0:
-                    known.append(np.zeros(0, dtype=np.int32))
-                else:
-                    arr = np.asarray(cands, dtype=np.int64)
-                    known.append(arr[c.lookup(arr) >= 0].astype(np.int32))
-            out = pdf.copy()
-            out["known"] = pd.Series(known, index=pdf.index, dtype=object)
-            yield out
-
-    return log.mapInPandas(run, schema)
+        for rb in batches:
+            col = rb.column(rb.schema.get_field_index("candidates"))
+            offsets, values, present = list_buffers(col)
+            ok = (c.lookup(np.asarray(values, dtype=np.int64)) >= 0) & present
+            bounds = np.concatenate([[0], np.cumsum(ok)])[offsets].astype(np.int32)
+            known = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.asarray(values)[ok].astype(np.int32)))
+            arrays = [rb.column(rb.schema.get_field_index(k)) for k in keep] + [known]
+            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["known"])
+
+    return log.select(*keep).mapInArrow(run, schema)

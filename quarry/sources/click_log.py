@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.ordering import number_in_file_order
+from quarry.functions.ordering import number_in_file_order, spread
 from quarry.functions.text import is_decimal, is_int32, is_int64
 
 LOG_COLUMNS = ["seq", "log_file", "line_no", "ts", "features", "action", "clicked", "candidates"]
@@ -20,21 +20,41 @@ N_FEATURES = 6
 MIN_TOKENS = 9
 
 
-def _tokens(line: Column) -> Column:
-    trimmed = F.regexp_replace(F.coalesce(line, F.lit("")), r"^\s+|\s+$", "")
+_INT = r"[+-]?[0-9]+"
+_DEC = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+# Shape of a valid trimmed line: ts, six decimals, action, any click token, candidates.
+LINE_PATTERN = rf"^{_INT}(\s+{_DEC}){{{N_FEATURES}}}\s+{_INT}\s+\S+(\s+{_INT})*$"
+
+
+def _trimmed(line: Column) -> Column:
+    return F.regexp_replace(F.coalesce(line, F.lit("")), r"^\s+|\s+$", "")
+
+
+def _tokens(trimmed: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s+"))
 
 
+def _is_valid(trimmed: Column, t: Column) -> Column:
+    """One regex for the shape, then range checks by casting (no per-token lambdas)."""
+    cands = F.slice(t, MIN_TOKENS + 1, F.greatest(F.size(t) - MIN_TOKENS, F.lit(0)))
+    as_int = cands.try_cast("array<int>")
+    return F.coalesce(trimmed.rlike(LINE_PATTERN) & F.get(t, 0).try_cast("bigint").isNotNull()
+                      & F.get(t, 7).try_cast("int").isNotNull() & (F.size(F.array_compact(as_int)) == F.size(cands)),
+                      F.lit(False))
+
+
 def _reject_reason(t: Column) -> Column:
+    """The first check a rejected line fails, as short text."""
     n = F.size(t)
     feats = F.slice(t, 2, N_FEATURES)
     cands = F.slice(t, MIN_TOKENS + 1, F.greatest(n - MIN_TOKENS, F.lit(0)))
     return (F.when(n == 0, F.lit("empty line"))
             .when(n < MIN_TOKENS, F.lit("fewer than 9 tokens"))
-            .when(~is_int64(t[0]), F.lit("timestamp is not a 64-bit integer"))
+            .when(~is_int64(F.get(t, 0)), F.lit("timestamp is not a 64-bit integer"))
             .when(~F.forall(feats, is_decimal), F.lit("feature is not a decimal number"))
-            .when(~is_int32(t[7]), F.lit("action is not a 32-bit integer"))
-            .when(~F.forall(cands, is_int32), F.lit("candidate is not a 32-bit integer")))
+            .when(~is_int32(F.get(t, 7)), F.lit("action is not a 32-bit integer"))
+            .when(~F.forall(cands, is_int32), F.lit("candidate is not a 32-bit integer"))
+            .otherwise(F.lit("malformed line")))
 
 
 def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,17 +67,21 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     exactly ``0``.  events carry no ``seq`` yet; rejects are
     (log_file, line_no, line, reason).
     """
-    tok = lines.withColumn("_t", _tokens(F.col("line")))
-    tok = tok.withColumn("_reason", _reject_reason(F.col("_t")))
+    # Tokens come out of a one-row generator: filters on them then stay above it,
+    # so each line is split once and only after the rows are spread over the cores.
+    trimmed = _trimmed(F.col("line"))
+    tok = (spread(lines).select("log_file", "line_no", "line",
+                                F.inline(F.array(F.struct(trimmed.alias("_s"), _tokens(trimmed).alias("_t")))))
+           .withColumn("_ok", _is_valid(F.col("_s"), F.col("_t"))))
     t = F.col("_t")
-    events = tok.where(F.col("_reason").isNull()).select(
+    events = tok.where(F.col("_ok")).select(
         "log_file", "line_no",
-        t[0].cast("bigint").alias("ts"),
-        F.transform(F.slice(t, 2, N_FEATURES), lambda x: x.cast("double")).alias("features"),
-        t[7].cast("int").alias("action"),
-        (t[8] != "0").alias("clicked"),
-        F.transform(F.slice(t, MIN_TOKENS + 1, F.size(t) - MIN_TOKENS), lambda x: x.cast("int")).alias("candidates"))
-    rejects = tok.where(F.col("_reason").isNotNull()).select("log_file", "line_no", "line", F.col("_reason").alias("reason"))
+        F.get(t, 0).cast("bigint").alias("ts"),
+        F.slice(t, 2, N_FEATURES).cast("array<double>").alias("features"),
+        F.get(t, 7).cast("int").alias("action"),
+        (F.get(t, 8) != "0").alias("clicked"),
+        F.slice(t, MIN_TOKENS + 1, F.size(t) - MIN_TOKENS).cast("array<int>").alias("candidates"))
+    rejects = tok.where(~F.col("_ok")).select("log_file", "line_no", "line", _reject_reason(t).alias("reason"))
     return events, rejects
 
 
@@ -85,7 +109,7 @@ def valid_click_events(click_events: DataFrame) -> Column:
 
 def typed_events(click_events: DataFrame) -> DataFrame:
     """Valid typed events, one row per (log_file, line_no), in the log's column names (no seq)."""
-    return (click_events.where(valid_click_events(click_events))
+    return (spread(click_events).where(valid_click_events(click_events))
             .dropDuplicates(["log_file", "line_no"])
             .select("log_file", "line_no", "ts", F.col("user_features").alias("features"),
                     F.col("shown_article").alias("action"), "clicked", "candidates"))

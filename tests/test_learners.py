@@ -184,3 +184,17 @@ def test_hybrid_fit_matches_formulas(spark, sf001, events):
     for i, a in enumerate(cat.ids):
         theta = np.linalg.solve(A[int(a)], bb[int(a)] - B[int(a)] @ beta)
         np.testing.assert_allclose(model.theta[i], theta, rtol=1e-6, atol=1e-8)
+
+
+def test_spark_side_reduction_matches_direct(spark, sf001, monkeypatch):
+    from quarry.operators import replay
+    log = plans.replay_log(spark, sf001)
+    cat = plans.catalogue(spark, sf001)
+
+    def run():
+        r = replay.replay_batched(spark, log, cat, [(HybridLearner(cat, 0.835), 5000), (UCB1Learner(cat), 2500)])
+        return r.lines, r.evaluations, r.clicks
+
+    direct = run()
+    monkeypatch.setattr(replay, "MAX_DIRECT_PARTIALS", 0)
+    assert run() == direct
