@@ -73,18 +73,37 @@ class LinUCBScores:
 
 
 class HybridScores:
-    """Hybrid LinUCB (shared beta over z = x (x) v, per-article theta)."""
+    """Hybrid LinUCB (shared beta over z = x (x) v, per-article theta).
+
+    score_j(x) = z.beta + x.theta_j + alpha sqrt(x^T A_j^-1 x + u^T A0^-1 u),
+    u = z - B_j^T A_j^-1 x.  Because z is linear in x for a fixed article, the
+    score equals lin_j . x + alpha sqrt(x^T S_j x) with a 6-vector lin_j and
+    a 6 x 6 matrix S_j per article, which are computed once here; scoring a
+    candidate then costs as much as in disjoint LinUCB.
+    """
 
     def __init__(self, a_inv, theta, bt_a_inv, beta, a0_inv, v, alpha):
-        self.a_inv, self.theta, self.bt_a_inv = a_inv, theta, bt_a_inv
-        self.beta, self.a0_inv, self.v, self.alpha = beta, a0_inv, v, alpha
+        self.theta, self.beta, self.alpha = theta, beta, alpha
+        k = len(v)
+        a0r = a0_inv.reshape(DIM, DIM, DIM, DIM)                           # [i, k, i', k']
+        g = np.einsum("jk,ikml,jl->jim", v, a0r, v)                        # z^T A0^-1 z = x^T G_j x
+        q = np.einsum("zy,jyl->jzl", a0_inv, bt_a_inv).reshape(k, DIM, DIM, DIM)  # A0^-1 M_j as [i, k, l]
+        h = np.einsum("jk,jikl->jil", v, q)                                # z^T A0^-1 M_j x = x^T H_j x
+        p = np.einsum("jzi,jzl->jil", bt_a_inv, q.reshape(k, HYB, DIM))   # x^T M_j^T A0^-1 M_j x
+        self.quad = a_inv + g - h - np.transpose(h, (0, 2, 1)) + p
+        self.lin = theta + np.einsum("ik,jk->ji", beta.reshape(DIM, DIM), v)
 
     def score(self, rows, idx, X):
         x = X[rows]
-        z = outer_z(x, self.v[idx])
-        u = z - np.einsum("nkj,nj->nk", self.bt_a_inv[idx], x)
-        quad = np.einsum("ni,nij,nj->n", x, self.a_inv[idx], x) + np.einsum("ni,ij,nj->n", u, self.a0_inv, u)
-        return z @ self.beta + np.einsum("ni,ni->n", self.theta[idx], x) + self.alpha * np.sqrt(np.maximum(quad, 0.0))
+        quad = np.einsum("ni,nij,nj->n", x, self.quad[idx], x)
+        return np.einsum("ni,ni->n", self.lin[idx], x) + self.alpha * np.sqrt(np.maximum(quad, 0.0))
+
+
+def hybrid_score_direct(x, j, a_inv, theta, bt_a_inv, beta, a0_inv, v, alpha):
+    """The hybrid score of article index j for one visitor, straight from the formula."""
+    z = np.outer(x, v[j]).ravel()
+    u = z - bt_a_inv[j] @ x
+    return float(z @ beta + theta[j] @ x + alpha * np.sqrt(max(x @ a_inv[j] @ x + u @ a0_inv @ u, 0.0)))
 
 
 class ProductMargin:
@@ -269,6 +288,23 @@ class HybridLearner:
         zz = (z[:, :, None] * z[:, None, :]).reshape(len(X), HYB * HYB)
         return np.concatenate([zz, r[:, None] * z], axis=1)
 
+    @staticmethod
+    def grouped_stats(cat, idx, X, r):
+        """(articles, per-article sums, shared sums) by matrix products, without per-event outer products."""
+        z = outer_z(X, cat.features[idx])
+        uniq, inv = np.unique(idx, return_inverse=True)
+        sums = np.zeros((len(uniq), HYB + DIM * HYB + DIM))
+        order = np.argsort(inv, kind="stable")
+        bounds = np.searchsorted(inv[order], np.arange(len(uniq) + 1))
+        for g in range(len(uniq)):
+            sel = order[bounds[g]:bounds[g + 1]]
+            xg, zg, rg = X[sel], z[sel], r[sel]
+            sums[g, :HYB] = (xg.T @ xg).ravel()
+            sums[g, HYB:HYB + DIM * HYB] = (xg.T @ zg).ravel()
+            sums[g, HYB + DIM * HYB:] = rg @ xg
+        shared = np.concatenate([(z.T @ z).ravel(), r @ z])
+        return uniq, sums, shared
+
     def absorb(self, idx, sums, shared=None):
         if sums is None:
             sums = np.zeros((0, HYB + DIM * HYB + DIM))

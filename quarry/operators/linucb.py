@@ -77,7 +77,7 @@ def fit_hybrid(spark, events: DataFrame, catalogue: Catalogue, alpha: float) ->
     Per-partition partial sums are computed in NumPy and reduced per article
     by Spark before they reach the driver.
     """
-    from quarry.operators.replay import STATS_SCHEMA, SHARED_KEY, _absorb, _sum_by_index, sum_vectors
+    from quarry.operators.replay import STATS_SCHEMA, SHARED_KEY, _absorb, sum_vectors
     from quarry.operators.learners import features_matrix
 
     ship_package(spark)
@@ -85,6 +85,7 @@ def fit_hybrid(spark, events: DataFrame, catalogue: Catalogue, alpha: float) ->
 
     def partial(batches):
         cat = bc.value
+        acc, shared = {}, None
         for pdf in batches:
             idx = cat.lookup(pdf["action"].to_numpy(dtype=np.int64))
             keep = idx >= 0
@@ -92,12 +93,15 @@ def fit_hybrid(spark, events: DataFrame, catalogue: Catalogue, alpha: float) ->
                 continue
             X = features_matrix(pdf["features"])[keep]
             r = pdf["clicked"].to_numpy(dtype=np.float64)[keep]
-            idx = idx[keep]
-            uniq, sums = _sum_by_index(idx, HybridLearner.article_stats(cat, idx, X, r))
-            shared = HybridLearner.shared_stats(cat, idx, X, r).sum(axis=0)
-            keys = [int(k) for k in uniq] + [SHARED_KEY]
-            vecs = [v.tolist() for v in sums] + [shared.tolist()]
-            yield pd.DataFrame({"learner": 0, "key": keys, "vec": vecs})
+            uniq, sums, sh = HybridLearner.grouped_stats(cat, idx[keep], X, r)
+            for k, v in zip(uniq, sums):
+                acc[int(k)] = v if int(k) not in acc else acc[int(k)] + v
+            shared = sh if shared is None else shared + sh
+        if shared is None:
+            return
+        keys = sorted(acc) + [SHARED_KEY]
+        vecs = [acc[k].tolist() for k in keys[:-1]] + [shared.tolist()]
+        yield pd.DataFrame({"learner": 0, "key": keys, "vec": vecs})
 
     rows = sum_vectors(events.select("features", "action", "clicked").mapInPandas(partial, STATS_SCHEMA),
                        ["learner", "key"]).collect()

@@ -204,6 +204,15 @@ def _reduce_partials(partial: DataFrame) -> DataFrame:
                     F.coalesce("shared", F.array().cast("array<double>")).alias("shared")))
 
 
+def grouped_stats(cls, cat, idx, X, r):
+    """(articles, per-article sums, shared sums or None) of matched events for a learner class."""
+    if hasattr(cls, "grouped_stats"):
+        return cls.grouped_stats(cat, idx, X, r)
+    uniq, sums = _sum_by_index(idx, cls.article_stats(cat, idx, X, r))
+    sh = cls.shared_stats(cat, idx, X, r)
+    return uniq, sums, (None if sh is None else sh.sum(axis=0))
+
+
 def _absorb(learner, items):
     art = [(k, v) for k, v in items if k >= 0]
     shared = [v for k, v in items if k == SHARED_KEY]
@@ -237,13 +246,12 @@ def _step_kernel(bc):
                 if not m.any():
                     continue
                 idx = cat.lookup(chosen[m])
-                uniq, sums = _sum_by_index(idx, cls.article_stats(cat, idx, X[m], reward[m]))
+                uniq, sums, sh = grouped_stats(cls, cat, idx, X[m], reward[m])
                 for k, v in zip(uniq, sums):
                     prev = acc[li].get(int(k))
                     acc[li][int(k)] = v if prev is None else prev + v
-                sh = cls.shared_stats(cat, idx, X[m], reward[m])
                 if sh is not None:
-                    shared[li] = sh.sum(axis=0) if shared[li] is None else shared[li] + sh.sum(axis=0)
+                    shared[li] = sh if shared[li] is None else shared[li] + sh
         if counters[:, 0].sum() == 0:
             return
         keys = [sorted(a) for a in acc]

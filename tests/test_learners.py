@@ -198,3 +198,25 @@ def test_spark_side_reduction_matches_direct(spark, sf001, monkeypatch):
     direct = run()
     monkeypatch.setattr(replay, "MAX_DIRECT_PARTIALS", 0)
     assert run() == direct
+
+
+def test_hybrid_reduced_score_equals_formula():
+    from quarry.operators.learners import Catalogue, HybridScores, hybrid_score_direct
+    rng = np.random.default_rng(3)
+    k = 4
+    v = rng.random((k, 6))
+    v[:, 0] = 1.0
+    a = rng.random((k, 6, 6))
+    a_inv = np.linalg.inv(np.einsum("kij,klj->kil", a, a) + np.eye(6))
+    theta = rng.normal(size=(k, 6))
+    bt = rng.normal(size=(k, 36, 6))
+    beta = rng.normal(size=36)
+    m = rng.random((36, 36))
+    a0_inv = np.linalg.inv(m @ m.T + np.eye(36))
+    model = HybridScores(a_inv, theta, bt, beta, a0_inv, v, 0.835)
+    X = rng.random((5, 6))
+    rows = np.repeat(np.arange(5), k)
+    idx = np.tile(np.arange(k), 5)
+    got = model.score(rows, idx, X)
+    want = [hybrid_score_direct(X[r], j, a_inv, theta, bt, beta, a0_inv, v, 0.835) for r, j in zip(rows, idx)]
+    np.testing.assert_allclose(got, want, rtol=1e-10, atol=1e-10)
