@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import COUNT_TOKEN_PATTERN, INTEGER_PATTERN
@@ -42,17 +42,9 @@ def parse_count_lines(lines: DataFrame, file_col: str = "path", line_no_col: str
 
 
 def read_count_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of every part file under ``path`` as (path, line_no, line).
-
-    Line numbers are 1-based within each file; every part file is read, not
-    only the first.  A file's splits are put back in order by their start
-    offset, and lines within a split by scan order.
-    """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_mid"), F.col("value").alias("line"))
-    w = Window.partitionBy("path").orderBy("_start", "_mid")
-    return raw.select("path", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    """Raw lines of every part file under ``path`` as (path, line_no, line); every part is read."""
+    from quarry.sources.text_files import text_scan
+    return text_scan(spark, path, "path", "line")
 
 
 def write_counts(df: DataFrame, path: str, key_cols: list[str], value_col: str) -> None:

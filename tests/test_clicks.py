@@ -173,3 +173,21 @@ def test_no_leakage_of_rewards(spark, sf001):
                                                     .otherwise(~F.col("clicked"))).drop("matched"))
     run2 = replay_batched(spark, flipped, cat, [(UCB1Learner(cat), 5000)], keep_models=True)
     assert (run.evaluations, run.clicks) == (run2.evaluations, run2.clicks)
+
+
+def test_log_files_round_trip_through_ingest(spark, sf001):
+    from quarry.sources.text_files import read_article_file, read_log_files
+    log = plans.replay_log(spark, sf001)
+    out = scratch_path(spark, "export-ingest-test")
+    export_log(log, out)
+    back, rejects = ingest_log_lines(read_log_files(spark, out))
+    assert rejects.count() == 0
+    cols = ["seq", "ts", "features", "action", "clicked", "candidates"]
+    assert sorted(map(repr, back.select(*cols).collect())) == sorted(map(repr, log.select(*cols).collect()))
+    # a catalogue file in the original layout: id, a tab and a space, six numbers, trailing space
+    art = scratch_path(spark, "articles-file-test")
+    rows = ["109498\t 1 0.3 0.2 0.1 0.2 0.2 ", "109509\t 1 0.1 0.1 0.1 0.1 0.6 ", "109498\t 0.5 0.9 0.0 0.0 0.1 0.0 ",
+            "109510\t 1 0.2 x 0.1 0.1 0.6 "]
+    spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(art)
+    cat = {r.article_id: r.features for r in scan_articles(read_article_file(spark, art)).collect()}
+    assert cat == {109498: [1.0, 0.9, 0.0, 0.0, 0.1, 0.0], 109509: [1.0, 0.1, 0.1, 0.1, 0.1, 0.6]}
