@@ -54,21 +54,28 @@ def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, values: d
 
 
 def number_in_file_order(df: DataFrame, file_col: str, line_col: str, seq_col: str = "seq",
-                         block: int = DEFAULT_BLOCK) -> DataFrame:
+                         block: int = DEFAULT_BLOCK, dedup: bool = False) -> DataFrame:
     """Dense 1-based numbering of rows in (file by binary string, line) order.
 
-    ``(file_col, line_col)`` must be unique.  Per (file, line block) the rows
-    are counted; an exclusive prefix sum over that small summary gives each
-    block's first number, and ``row_number`` inside the block adds the rest.
+    Rows are shuffled once, by (file, block of line numbers), and numbered
+    inside the block with ``row_number``.  The block counts come from the
+    same partitioning without another shuffle; an exclusive prefix sum over
+    that small summary gives each block its first number.  With ``dedup``,
+    rows repeating an earlier row's (file, line) are dropped first, inside
+    the same window; otherwise (file, line) must be unique.
     """
     blk = "_blk"
     base = df.withColumn(blk, F.floor(F.col(line_col) / F.lit(block)).cast("bigint"))
-    summary = base.groupBy(file_col, blk).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(file_col, blk).orderBy(line_col)
+    if dedup:
+        prev = F.lag(line_col).over(w)
+        base = base.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col(line_col))).drop("_prev")
+    local = base.withColumn("_r", F.row_number().over(w))
+    summary = local.groupBy(file_col, blk).agg(F.max("_r").alias("_n"))
     offsets = _prefix_over_summary(summary, [], [file_col, blk], ["_n"])
-    inner = Window.partitionBy(file_col, blk).orderBy(line_col)
-    return (base.join(offsets, [file_col, blk], "inner")
-            .withColumn(seq_col, (F.col("_before__n") + F.row_number().over(inner)).cast("bigint"))
-            .drop(blk, "_before__n"))
+    return (local.join(offsets, [file_col, blk], "inner")
+            .withColumn(seq_col, (F.col("_before__n") + F.col("_r")).cast("bigint"))
+            .drop(blk, "_r", "_before__n"))
 
 
 def spread(df: DataFrame) -> DataFrame:

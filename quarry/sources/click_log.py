@@ -108,9 +108,8 @@ def valid_click_events(click_events: DataFrame) -> Column:
 
 
 def typed_events(click_events: DataFrame) -> DataFrame:
-    """Valid typed events, one row per (log_file, line_no), in the log's column names (no seq)."""
-    return (spread(click_events).where(valid_click_events(click_events))
-            .dropDuplicates(["log_file", "line_no"])
+    """Valid typed events in the log's column names (no seq; repeated deliveries still present)."""
+    return (click_events.where(valid_click_events(click_events))
             .select("log_file", "line_no", "ts", F.col("user_features").alias("features"),
                     F.col("shown_article").alias("action"), "clicked", "candidates"))
 
@@ -123,7 +122,8 @@ def normalize_click_events(click_events: DataFrame) -> DataFrame:
     features hold exactly six finite values.  Valid rows are numbered in file
     order.
     """
-    return number_log(typed_events(click_events))
+    numbered = number_in_file_order(typed_events(click_events), "log_file", "line_no", dedup=True)
+    return numbered.select(*LOG_COLUMNS)
 
 
 def scan_articles(articles: DataFrame) -> DataFrame:
