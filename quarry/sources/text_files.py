@@ -14,12 +14,24 @@ from quarry.sources.click_log import N_FEATURES
 
 
 def text_scan(spark: SparkSession, path: str, file_col: str = "path", line_col: str = "text") -> DataFrame:
-    """One row per line of every file under ``path``: (file, line_no, line)."""
+    """One row per line of every file under ``path``: (file, line_no, line).
+
+    Lines are counted per (file, split); an exclusive prefix sum over that
+    small summary gives each split its first line number, and the lines of
+    a split are numbered in scan order.  A single huge file is therefore
+    numbered by as many tasks as it has splits.
+    """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias(file_col), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_mid"), F.col("value").alias(line_col))
-    w = Window.partitionBy(file_col).orderBy("_start", "_mid")
-    return raw.select(file_col, F.row_number().over(w).cast("bigint").alias("line_no"), line_col)
+    within = Window.partitionBy(file_col, "_start").orderBy("_mid")
+    local = raw.withColumn("_r", F.row_number().over(within))
+    splits = local.groupBy(file_col, "_start").agg(F.max("_r").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy(file_col).orderBy("_start")
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = splits.select(file_col, "_start", before.alias("_before"))
+    return (local.join(offsets, [file_col, "_start"])
+            .select(file_col, (F.col("_before") + F.col("_r")).cast("bigint").alias("line_no"), line_col))
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:

@@ -108,3 +108,18 @@ def test_word_count_ignores_case_and_sums(spark, odd):
     b = ops.word_count(corpus.withColumn("text", ascii_upper))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert a.agg(F.sum("cnt")).first()[0] == ops.tokenize(corpus).count()
+
+
+def test_text_scan_numbers_lines_across_splits(spark):
+    from quarry.sources.text_files import text_scan
+    out = scratch_path(spark, "text-scan-test")
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(1, 20001)]
+    spark.createDataFrame([(l,) for l in lines], "value string").coalesce(1).write.text(out)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = text_scan(spark, out)
+        assert got.rdd.getNumPartitions() >= 1
+        rows = sorted((r.line_no, r.text) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == list(enumerate(lines, start=1))
