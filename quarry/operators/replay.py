@@ -47,10 +47,6 @@ def load_catalogue(catalogue_df: DataFrame, max_articles: int = 1 << 20) -> Cata
     return Catalogue(pdf["article_id"].to_numpy(), feats)
 
 
-def _nullable_int(values: np.ndarray, mask: np.ndarray) -> pd.arrays.IntegerArray:
-    return pd.arrays.IntegerArray(values.astype(np.int32), ~mask)
-
-
 def _col(rb, name):
     return rb.column(rb.schema.get_field_index(name))
 

@@ -73,3 +73,20 @@ def test_corpus_near_duplicates_law(spark, sf001):
     pairs = plans.corpus_near_duplicates(spark, sf001)
     assert pairs.where(F.col("path_a") >= F.col("path_b")).count() == 0
     assert pairs.where(F.col("jaccard") < 0.8).count() == 0
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 2, 3, 1000])
+def test_salted_pairs_make_every_pair_once(spark, bucket_rows):
+    from itertools import combinations
+    rows = [(g, i) for g, n in [(1, 1), (2, 2), (3, 7), (4, 25)] for i in range(g * 100, g * 100 + n)]
+    df = spark.createDataFrame(rows, "g int, id bigint")
+    got = sorted((r.id_a, r.id_b) for r in sim.pairs_within_groups(df, ["g"], "id", bucket_rows=bucket_rows).collect())
+    want = sorted(p for g in [1, 2, 3, 4] for p in combinations(sorted(i for gg, i in rows if gg == g), 2))
+    assert got == want
+
+
+def test_exact_pairs_with_salting_match(spark, sf001, monkeypatch):
+    base = {(r.id_a, r.id_b): r.jaccard for r in plans.near_duplicates_exact(spark, sf001).collect()}
+    monkeypatch.setattr(sim, "PAIR_BUCKET_ROWS", 2)
+    salted = {(r.id_a, r.id_b): r.jaccard for r in plans.near_duplicates_exact(spark, sf001).collect()}
+    assert salted == base
