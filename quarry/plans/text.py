@@ -21,8 +21,7 @@ def run_word_count(spark: SparkSession, lines: DataFrame, out_path: str) -> Data
     Returns the counts read back from the written files.
     """
     write_counts(ops.word_count(lines), out_path, ["word"], "cnt")
-    pairs, _ = parse_count_lines(read_count_files(spark, out_path))
-    return pairs.select("word", "cnt")
+    return spark.read.schema("word STRING, cnt BIGINT").option("sep", "\t").csv(out_path)
 
 
 def run_concise_dictionary(count_lines: DataFrame, out_path: str, lower: int, upper: int, k: int) -> DataFrame:
