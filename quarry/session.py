@@ -82,3 +82,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(bundle)
     _SHIPPED.add(app)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's checkpoint directory (shared storage on a cluster).
+
+    Cuts the lineage of an intermediate that later steps read several times,
+    so neither a retry nor a second use recomputes it.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
