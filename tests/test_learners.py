@@ -220,3 +220,48 @@ def test_hybrid_reduced_score_equals_formula():
     got = model.score(rows, idx, X)
     want = [hybrid_score_direct(X[r], j, a_inv, theta, bt, beta, a0_inv, v, 0.835) for r, j in zip(rows, idx)]
     np.testing.assert_allclose(got, want, rtol=1e-10, atol=1e-10)
+
+
+def test_hybrid_batched_matches_loop(spark, sf001, events):
+    from quarry.operators.learners import hybrid_score_direct
+    rows, cat = events
+    ids = [int(a) for a in cat.ids]
+    pos = {a: i for i, a in enumerate(ids)}
+    v = cat.features
+    alpha, B = 0.835, 5000
+    k = len(ids)
+
+    def fit(matches):
+        A = np.tile(np.eye(6), (k, 1, 1))
+        Bm = np.zeros((k, 6, 36))
+        b = np.zeros((k, 6))
+        A0, b0 = np.eye(36), np.zeros(36)
+        for j, x, r in matches:
+            z = np.outer(x, v[j]).ravel()
+            A[j] += np.outer(x, x)
+            Bm[j] += np.outer(x, z)
+            b[j] += r * x
+            A0 += np.outer(z, z)
+            b0 += r * z
+        a_inv = np.linalg.inv(A)
+        bt_a_inv = np.einsum("kjz,kji->kzi", Bm, a_inv)
+        A0 = A0 - np.einsum("kzi,kiy->zy", bt_a_inv, Bm)
+        b0 = b0 - np.einsum("kzi,ki->z", bt_a_inv, b)
+        beta = np.linalg.solve(A0, b0)
+        theta = np.stack([a_inv[j] @ (b[j] - Bm[j] @ beta) for j in range(k)])
+        return a_inv, theta, bt_a_inv, beta, np.linalg.inv(A0)
+
+    matches, model = [], fit([])
+    ev = cl = 0
+    for i, r in enumerate(rows):
+        if i % B == 0 and i:
+            model = fit(matches)
+        x = np.array(r.features)
+        pick = _best(r.candidates, lambda a: hybrid_score_direct(x, pos[a], model[0], model[1], model[2], model[3],
+                                                                  model[4], v, alpha), set(ids))
+        if pick is not None and pick == r.action:
+            ev += 1
+            cl += int(r.clicked)
+            matches.append((pos[pick], x, float(r.clicked)))
+    got = plans.linucb_hybrid_batched_replay(spark, sf001).first()
+    assert (got.lines, got.evaluations, got.clicks) == (len(rows), ev, cl)
