@@ -377,10 +377,14 @@ def choose_prepared(p: Prepared, X: np.ndarray, model) -> tuple[np.ndarray, np.n
         return has, chosen, best
     s = np.asarray(model.score(p.row, p.idx, X), dtype=np.float64)
     r = np.where(np.isfinite(s), np.round(s, TIE_DECIMALS), s)
-    order = np.lexsort((p.pos, -r, p.row))
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = p.row[order][1:] != p.row[order][:-1]
-    win = order[first]
+    r = np.where(np.isnan(r), -np.inf, r)
+    # Entries are grouped by row in position order: the winner of a row is its
+    # first entry equal to the row's maximum.
+    starts = np.flatnonzero(np.r_[True, p.row[1:] != p.row[:-1]])
+    seg = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(r)]))
+    at_max = np.flatnonzero(r == np.maximum.reduceat(r, starts)[seg])
+    _, first = np.unique(seg[at_max], return_index=True)
+    win = at_max[first]
     has[p.row[win]] = True
     chosen[p.row[win]] = p.values[win]
     best[p.row[win]] = s[win]

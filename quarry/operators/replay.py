@@ -145,6 +145,8 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
     lines, evals, clicks = [0] * n, [0] * n, [0] * n
     frozen = [lrn.freeze() for lrn, _ in learners]
     block_models = [frozen[0]] if keep_models else []
+    if 0 < step < CHUNK_EVENTS:
+        return _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps)
     for j in range(n_steps):
         bc = spark.sparkContext.broadcast((catalogue, [(type(l), m) for (l, _), m in zip(learners, frozen)]))
         chunk = steps.where(F.col("_step") == j).drop("_step")
@@ -174,6 +176,40 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
     return BatchedRun(lines, evals, clicks, block_models)
 
 
+def _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps) -> BatchedRun:
+    """Small steps: replay chunks of consecutive steps, each chunk sequentially in one task.
+
+    A chunk holds about ``CHUNK_EVENTS`` events, so a task's input stays
+    bounded; the learners travel to the task and back between chunks, so a
+    block may span chunks.  This replaces one Spark job per small step by
+    one per chunk.
+    """
+    import pickle
+
+    learners = [(lrn, b) for lrn, b in learners]
+    for lrn, _ in learners:
+        lrn.pending = []
+    n = len(learners)
+    counters = np.zeros((n, 3))
+    per_chunk = max(1, CHUNK_EVENTS // step)
+    for c0 in range(0, n_steps, per_chunk):
+        c1 = min(n_steps, c0 + per_chunk)
+        bc = spark.sparkContext.broadcast((catalogue, learners, frozen, n_steps))
+        chunk = (steps.where((F.col("_step") >= c0) & (F.col("_step") < c1)).drop("_step")
+                 .coalesce(1).sortWithinPartitions("seq"))
+        out = chunk.mapInArrow(_chunk_kernel(bc, step), "state BINARY").collect()
+        bc.unpersist()
+        if not out:
+            continue
+        learners, frozen, c, models = pickle.loads(out[0]["state"])
+        counters += c
+        block_models.extend(m for _, m in models)
+    for lrn, _ in learners:
+        lrn.pending = []
+    return BatchedRun([int(x) for x in counters[:, 0]], [int(x) for x in counters[:, 1]],
+                      [int(x) for x in counters[:, 2]], block_models)
+
+
 # Task rows a step may send straight to the driver before Spark sums them.
 MAX_DIRECT_PARTIALS = 64
 
@@ -262,6 +298,75 @@ def _step_kernel(bc):
     return run
 
 
+# Events one sequential task replays when refresh steps are small (see replay_batched).
+CHUNK_EVENTS = 100_000
+
+
+def _chunk_kernel(bc, step: int):
+    """Replay consecutive steps of one chunk in seq order, refreshing learners at their block ends."""
+    import pickle
+
+    def run(batches):
+        cat, learners, frozen, n_steps = bc.value
+        n = len(learners)
+        counters = np.zeros((n, 3))
+        models = []
+        buf = []
+
+        def flush(rows_tables):
+            nonlocal frozen
+            if not rows_tables:
+                return
+            t = pa.concat_tables(rows_tables)
+            seq = t.column("seq").to_numpy()
+            steps = (seq - 1) // step
+            for j in np.unique(steps):
+                part = t.filter(pa.array(steps == j))
+                rb = part.combine_chunks().to_batches()[0] if part.num_rows else None
+                if rb is None:
+                    continue
+                X = features_from_arrow(rb.column(rb.schema.get_field_index("features")))
+                prep = prepare(*list_buffers(rb.column(rb.schema.get_field_index("candidates"))), cat)
+                action = rb.column(rb.schema.get_field_index("action")).to_numpy(zero_copy_only=False).astype(np.int64)
+                reward = rb.column(rb.schema.get_field_index("clicked")).to_numpy(zero_copy_only=False).astype(np.float64)
+                for li, (lrn, b) in enumerate(learners):
+                    has, chosen, _ = choose_prepared(prep, X, frozen[li])
+                    m = has & (chosen == action)
+                    counters[li] += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
+                    if m.any():
+                        idx = cat.lookup(chosen[m])
+                        uniq, sums, sh = grouped_stats(type(lrn), cat, idx, X[m], reward[m])
+                        lrn.pending.append((uniq, sums, sh))
+                end = (int(j) + 1) * step
+                for li, (lrn, b) in enumerate(learners):
+                    if end % b == 0 and int(j) + 1 < n_steps:
+                        _absorb_groups(lrn, lrn.pending)
+                        lrn.pending = []
+                        frozen[li] = lrn.freeze()
+                        if li == 0:
+                            models.append((int(j) + 1, frozen[0]))
+
+        tables = []
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            tables.append(pa.Table.from_batches([rb]))
+        flush(tables)
+        payload = pickle.dumps(([(l, b) for l, b in learners], frozen, counters, models))
+        yield pa.RecordBatch.from_arrays([pa.array([payload], type=pa.binary())], names=["state"])
+    return run
+
+
+def _absorb_groups(learner, groups):
+    if not groups:
+        return
+    keys = np.concatenate([g[0] for g in groups])
+    sums = np.concatenate([g[1] for g in groups])
+    shared = [g[2] for g in groups if g[2] is not None]
+    uniq, tot = _sum_by_index(keys, sums)
+    learner.absorb(uniq, tot, np.sum(shared, axis=0) if shared else None)
+
+
 def batched_picks(spark: SparkSession, log: DataFrame, catalogue: Catalogue, block_models: list,
                   batch_size: int) -> DataFrame:
     """Per-event picks (seq, chosen, matched) of a batched replay, from the model of each block.

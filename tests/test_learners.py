@@ -265,3 +265,21 @@ def test_hybrid_batched_matches_loop(spark, sf001, events):
             matches.append((pos[pick], x, float(r.clicked)))
     got = plans.linucb_hybrid_batched_replay(spark, sf001).first()
     assert (got.lines, got.evaluations, got.clicks) == (len(rows), ev, cl)
+
+
+def test_chunked_and_per_step_replays_agree(spark, sf001, monkeypatch):
+    from quarry.operators import replay
+    log = plans.replay_log(spark, sf001)
+    cat = plans.catalogue(spark, sf001)
+
+    def run():
+        r = replay.replay_batched(spark, log, cat, [(UCB1Learner(cat), 3000), (LinUCBLearner(cat, 0.835), 2000),
+                                                     (HybridLearner(cat, 0.835), 5000)], keep_models=True)
+        picks = batched_picks(spark, log, cat, r.block_models, 3000)
+        return r.lines, r.evaluations, r.clicks, sorted(map(tuple, picks.collect()))
+
+    chunked = run()
+    monkeypatch.setattr(replay, "CHUNK_EVENTS", 0)
+    assert run() == chunked
+    monkeypatch.setattr(replay, "CHUNK_EVENTS", 2500)
+    assert run() == chunked
