@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.learners import HybridLearner, LinUCBLearner, UCB1Learner
 from quarry.operators.linucb import fit_hybrid
-from quarry.operators.replay import batched_picks, replay_batched
+from quarry.operators.replay import batched_picks
 from quarry.plans import clicks as plans
 
 
@@ -201,7 +201,7 @@ def test_spark_side_reduction_matches_direct(spark, sf001, monkeypatch):
 
 
 def test_hybrid_reduced_score_equals_formula():
-    from quarry.operators.learners import Catalogue, HybridScores, hybrid_score_direct
+    from quarry.operators.learners import HybridScores, hybrid_score_direct
     rng = np.random.default_rng(3)
     k = 4
     v = rng.random((k, 6))

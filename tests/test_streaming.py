@@ -4,9 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
-from quarry.operators.learners import UCB1Learner
 from quarry.plans import clicks
 from quarry.session import scratch_path
 from quarry.streaming import jobs
