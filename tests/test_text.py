@@ -123,3 +123,25 @@ def test_text_scan_numbers_lines_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows == list(enumerate(lines, start=1))
+
+
+def test_dictionary_job_reads_every_part_file(spark, odd):
+    from quarry.sources.tables import read_table
+    corpus = read_table(spark, odd, "corpus_lines")
+    counts_dir = scratch_path(spark, "counts-parts")
+    from quarry.sources.counts import write_counts
+    write_counts(ops.word_count(corpus).repartition(3, "word"), counts_dir, ["word"], "cnt")
+    assert len(spark.read.text(counts_dir).inputFiles()) == 3
+    out = scratch_path(spark, "dict-from-files")
+    got = plans.concise_dictionary_from_files(spark, counts_dir, out, 2, 50, 5)
+    want = ops.concise_dictionary(ops.word_count(corpus), 2, 50, 5)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    written = [r.value for r in spark.read.text(f"{out}/dictionary").collect()]
+    assert len(written) == want.count() and all("\t" in w for w in written)
+
+
+def test_command_line_lists_jobs():
+    from quarry.__main__ import available_jobs
+    jobs = available_jobs()
+    assert {"word_count_job", "policy_sweep", "near_duplicates", "svm_train", "stream_replay"} <= set(jobs)
+    assert len(jobs) >= 58
