@@ -323,7 +323,7 @@ def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-# ---- reference SQL (DuckDB dialect) over the stored tables, used as test oracles ----
+# ---- oracle SQL (DuckDB dialect) over the stored tables: what the jobs above must return ----
 
 # The log and the catalogue as common table expressions.
 LOG_CTES = """

@@ -97,7 +97,7 @@ def letter_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.letter_preview(pairs, LOWER, UPPER)
 
 
-# ---- reference SQL (DuckDB dialect) over the stored tables, used as test oracles ----
+# ---- oracle SQL (DuckDB dialect) over the stored tables: what the jobs above must return ----
 
 WORD_COUNT_SQL = """
 SELECT w AS word, count(*)::BIGINT AS cnt
