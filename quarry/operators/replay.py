@@ -176,12 +176,14 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
 
 
 def _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps) -> BatchedRun:
-    """Small steps: replay chunks of consecutive steps, each chunk sequentially in one task.
+    """Small steps: replay chunks of consecutive steps, each learner's chunk sequentially in one task.
 
     A chunk holds about ``CHUNK_EVENTS`` events, so a task's input stays
-    bounded; the learners travel to the task and back between chunks, so a
-    block may span chunks.  This replaces one Spark job per small step by
-    one per chunk.
+    bounded.  Learners are independent, so a chunk's rows are copied once per
+    learner (a generator, no join) and partitioned by learner: each task
+    carries only its own learners, which travel to the task and back between
+    chunks, so a block may span chunks.  This replaces one Spark job per
+    small step by one per chunk.
     """
     import pickle
 
@@ -195,14 +197,18 @@ def _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step
         c1 = min(n_steps, c0 + per_chunk)
         bc = spark.sparkContext.broadcast((catalogue, learners, frozen, n_steps))
         chunk = (steps.where((F.col("_step") >= c0) & (F.col("_step") < c1)).drop("_step")
-                 .coalesce(1).sortWithinPartitions("seq"))
-        out = chunk.mapInArrow(_chunk_kernel(bc, step), "state BINARY").collect()
+                 .withColumn("_learner", F.explode(F.array(*[F.lit(i) for i in range(n)])))
+                 .repartition(n, "_learner").sortWithinPartitions("_learner", "seq"))
+        out = chunk.mapInArrow(_chunk_kernel(bc, step), "learner INT, state BINARY").collect()
         bc.unpersist()
-        if not out:
-            continue
-        learners, frozen, c, models = pickle.loads(out[0]["state"])
-        counters += c
-        block_models.extend(m for _, m in models)
+        learners, frozen = list(learners), list(frozen)
+        for row in out:
+            i = row["learner"]
+            lrn_b, fz, c, models = pickle.loads(row["state"])
+            learners[i], frozen[i] = lrn_b, fz
+            counters[i] += c
+            if i == 0:
+                block_models.extend(m for _, m in models)
     for lrn, _ in learners:
         lrn.pending = []
     return BatchedRun([int(x) for x in counters[:, 0]], [int(x) for x in counters[:, 1]],
@@ -302,57 +308,52 @@ CHUNK_EVENTS = 100_000
 
 
 def _chunk_kernel(bc, step: int):
-    """Replay consecutive steps of one chunk in seq order, refreshing learners at their block ends."""
+    """Replay one chunk for the learners whose rows reach this task, refreshing at their block ends."""
     import pickle
 
+    def replay_one(cat, lrn, b, frozen, n_steps, table):
+        counters = np.zeros(3)
+        models = []
+        seq = table.column("seq").to_numpy()
+        steps = (seq - 1) // step
+        bounds = np.flatnonzero(np.r_[True, steps[1:] != steps[:-1], True])
+        for a, z in zip(bounds[:-1], bounds[1:]):
+            j = int(steps[a])
+            rb = table.slice(a, z - a).combine_chunks().to_batches()[0]
+            X = features_from_arrow(rb.column(rb.schema.get_field_index("features")))
+            prep = prepare(*list_buffers(rb.column(rb.schema.get_field_index("candidates"))), cat)
+            action = rb.column(rb.schema.get_field_index("action")).to_numpy(zero_copy_only=False).astype(np.int64)
+            reward = rb.column(rb.schema.get_field_index("clicked")).to_numpy(zero_copy_only=False).astype(np.float64)
+            has, chosen, _ = choose_prepared(prep, X, frozen)
+            m = has & (chosen == action)
+            counters += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
+            if m.any():
+                idx = cat.lookup(chosen[m])
+                lrn.pending.append(grouped_stats(type(lrn), cat, idx, X[m], reward[m]))
+            if ((j + 1) * step) % b == 0 and j + 1 < n_steps:
+                _absorb_groups(lrn, lrn.pending)
+                lrn.pending = []
+                frozen = lrn.freeze()
+                models.append((j + 1, frozen))
+        return frozen, counters, models
+
     def run(batches):
         cat, learners, frozen, n_steps = bc.value
-        n = len(learners)
-        counters = np.zeros((n, 3))
-        models = []
-        buf = []
-
-        def flush(rows_tables):
-            nonlocal frozen
-            if not rows_tables:
-                return
-            t = pa.concat_tables(rows_tables)
-            seq = t.column("seq").to_numpy()
-            steps = (seq - 1) // step
-            for j in np.unique(steps):
-                part = t.filter(pa.array(steps == j))
-                rb = part.combine_chunks().to_batches()[0] if part.num_rows else None
-                if rb is None:
-                    continue
-                X = features_from_arrow(rb.column(rb.schema.get_field_index("features")))
-                prep = prepare(*list_buffers(rb.column(rb.schema.get_field_index("candidates"))), cat)
-                action = rb.column(rb.schema.get_field_index("action")).to_numpy(zero_copy_only=False).astype(np.int64)
-                reward = rb.column(rb.schema.get_field_index("clicked")).to_numpy(zero_copy_only=False).astype(np.float64)
-                for li, (lrn, b) in enumerate(learners):
-                    has, chosen, _ = choose_prepared(prep, X, frozen[li])
-                    m = has & (chosen == action)
-                    counters[li] += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
-                    if m.any():
-                        idx = cat.lookup(chosen[m])
-                        uniq, sums, sh = grouped_stats(type(lrn), cat, idx, X[m], reward[m])
-                        lrn.pending.append((uniq, sums, sh))
-                end = (int(j) + 1) * step
-                for li, (lrn, b) in enumerate(learners):
-                    if end % b == 0 and int(j) + 1 < n_steps:
-                        _absorb_groups(lrn, lrn.pending)
-                        lrn.pending = []
-                        frozen[li] = lrn.freeze()
-                        if li == 0:
-                            models.append((int(j) + 1, frozen[0]))
-
-        tables = []
+        tables: dict[int, list] = {}
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            tables.append(pa.Table.from_batches([rb]))
-        flush(tables)
-        payload = pickle.dumps(([(l, b) for l, b in learners], frozen, counters, models))
-        yield pa.RecordBatch.from_arrays([pa.array([payload], type=pa.binary())], names=["state"])
+            ids = rb.column(rb.schema.get_field_index("_learner")).to_numpy(zero_copy_only=False)
+            for li in np.unique(ids):
+                part = rb.filter(pa.array(ids == li)) if len(np.unique(ids)) > 1 else rb
+                tables.setdefault(int(li), []).append(part)
+        for li, parts in sorted(tables.items()):
+            lrn, b = learners[li]
+            table = pa.Table.from_batches(parts)
+            fz, counters, models = replay_one(cat, lrn, b, frozen[li], n_steps, table)
+            payload = pickle.dumps(((lrn, b), fz, counters, models))
+            yield pa.RecordBatch.from_arrays([pa.array([li], type=pa.int32()), pa.array([payload], type=pa.binary())],
+                                             names=["learner", "state"])
     return run
 
 
