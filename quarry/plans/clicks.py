@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 from quarry.operators import bandit
 from quarry.operators.learners import LinUCBLearner, TableScores, UCB1Learner
 from quarry.operators.linucb import fit_disjoint, fit_hybrid, linucb_fit as fit_table
-from quarry.operators.replay import (BatchedRun, batched_picks, decide, replay_batched, replay_by_segment,
-                                     segment_of)
+from quarry.operators.replay import (BatchedRun, batched_picks, decide, load_catalogue, replay_batched,
+                                     replay_by_segment, segment_of)
 from quarry.plans.common import catalogue, catalogue_df, replay_log, with_known
 from quarry.session import scratch_path
-from quarry.sources.click_log import LOG_COLUMNS, export_log, ingest_log_lines, parse_log_lines, scan_articles
+from quarry.sources.click_log import (LOG_COLUMNS, export_log, number_log, parse_flagged, parse_log_lines,
+                                     scan_articles, split_flagged)
 from quarry.sources.tables import read_table
 
 # Parameters of the project's evaluations.
@@ -45,9 +46,14 @@ def run_ingest(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFram
     Valid events go to ``<out_path>/events`` and rejected lines, with a
     reason, to ``<out_path>/rejects``; returns the events table.
     """
-    log, rejects = ingest_log_lines(lines)
-    rejects.write.mode("errorifexists").parquet(f"{out_path}/rejects")
-    log.write.mode("errorifexists").parquet(f"{out_path}/events")
+    # Parse every line once; both outputs are written from the persisted parse.
+    flagged = parse_flagged(lines).persist()
+    try:
+        events, rejects = split_flagged(flagged)
+        rejects.write.mode("errorifexists").parquet(f"{out_path}/rejects")
+        number_log(events).write.mode("errorifexists").parquet(f"{out_path}/events")
+    finally:
+        flagged.unpersist()
     return spark.read.parquet(f"{out_path}/events")
 
 
@@ -163,7 +169,7 @@ def run_shipped_replay(spark: SparkSession, lines: DataFrame, articles: DataFram
 
 
 def catalogue_from(articles: DataFrame):
-    from quarry.operators.replay import load_catalogue
+    """The catalogue of a raw articles table, collected for the scoring kernels."""
     return load_catalogue(scan_articles(articles))
 
 

@@ -57,34 +57,50 @@ def _reject_reason(t: Column) -> Column:
             .otherwise(F.lit("malformed line")))
 
 
-def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw lines (log_file, line_no, line) into (events, rejects).
+def parse_flagged(lines: DataFrame) -> DataFrame:
+    """Every raw line (log_file, line_no, line) with ``ok``, ``reason`` and the typed event columns.
 
     A line is trimmed of surrounding white space (CR included) and split on
     runs of white space.  It is valid with at least 9 tokens where token 1 is
     a 64-bit integer, tokens 2-7 decimal numbers and tokens 8 and 10 onward
     32-bit integers.  The click flag (token 9) is a click unless it is
-    exactly ``0``.  events carry no ``seq`` yet; rejects are
-    (log_file, line_no, line, reason).
+    exactly ``0``.  Typed columns are null on invalid lines; ``reason`` is
+    null on valid ones.
     """
     # Tokens come out of a one-row generator: filters on them then stay above it,
     # so each line is split once and only after the rows are spread over the cores.
     trimmed = _trimmed(F.col("line"))
     tok = (spread(lines).select("log_file", "line_no", "line",
                                 F.inline(F.array(F.struct(trimmed.alias("_s"), _tokens(trimmed).alias("_t")))))
-           .withColumn("_ok", _is_valid(F.col("_s"), F.col("_t"))))
+           .withColumn("ok", _is_valid(F.col("_s"), F.col("_t"))))
     t = F.col("_t")
-    events = tok.where(F.col("_ok")).select(
-        "log_file", "line_no",
-        F.get(t, 0).cast("bigint").alias("ts"),
-        F.slice(t, 2, N_FEATURES).cast("array<double>").alias("features"),
-        F.get(t, 7).cast("int").alias("action"),
-        (F.get(t, 8) != "0").alias("clicked"),
-        F.slice(t, MIN_TOKENS + 1, F.size(t) - MIN_TOKENS).cast("array<int>").alias("candidates"))
-    rejects = tok.where(~F.col("_ok")).select("log_file", "line_no", "line", _reject_reason(t).alias("reason"))
+    ok = F.col("ok")
+    return tok.select(
+        "log_file", "line_no", "line", "ok",
+        F.when(~ok, _reject_reason(t)).alias("reason"),
+        F.when(ok, F.get(t, 0).cast("bigint")).alias("ts"),
+        F.when(ok, F.slice(t, 2, N_FEATURES).cast("array<double>")).alias("features"),
+        F.when(ok, F.get(t, 7).cast("int")).alias("action"),
+        F.when(ok, F.get(t, 8) != "0").alias("clicked"),
+        F.when(ok, F.slice(t, MIN_TOKENS + 1, F.greatest(F.size(t) - MIN_TOKENS, F.lit(0))).cast("array<int>"))
+        .alias("candidates"))
+
+
+def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events without seq, rejects) of a flagged parse."""
+    events = flagged.where(F.col("ok")).select("log_file", "line_no", "ts", "features", "action", "clicked", "candidates")
+    rejects = flagged.where(~F.col("ok")).select("log_file", "line_no", "line", "reason")
     return events, rejects
 
 
+def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw lines (log_file, line_no, line) into (events, rejects); see ``parse_flagged``.
+
+    events carry no ``seq`` yet; rejects are (log_file, line_no, line, reason).
+    """
+    return split_flagged(parse_flagged(lines))
+
+
 def number_log(events: DataFrame) -> DataFrame:
     """Add the dense file-order ``seq`` and return the columns of the log."""
     return number_in_file_order(events, "log_file", "line_no").select(*LOG_COLUMNS)
