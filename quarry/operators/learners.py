@@ -158,6 +158,7 @@ class UCB1Learner:
         self.cat = catalogue
         self.n = np.zeros(len(catalogue))
         self.clicks = np.zeros(len(catalogue))
+        self.total = 0.0  # pulls of all articles, t in the bound
 
     @staticmethod
     def article_stats(cat, idx, X, r):
@@ -171,6 +172,7 @@ class UCB1Learner:
     def absorb(self, idx, sums, shared=None):
         self.n[idx] += sums[:, 0]
         self.clicks[idx] += sums[:, 1]
+        self.total += float(sums[:, 0].sum())
 
     def scores(self):
         t = self.n.sum()
@@ -184,14 +186,17 @@ class UCB1Learner:
     # sequential use: pick for one event, update after a match
     def choose_one(self, cand_idx, x):
         n = self.n[cand_idx]
-        t = self.n.sum()
+        t = self.total
+        if t <= 0:
+            return np.full(len(n), np.inf)
         with np.errstate(divide="ignore", invalid="ignore"):
-            s = self.clicks[cand_idx] / n + np.sqrt(2.0 * math.log(t) / n) if t > 0 else np.full(len(n), np.inf)
+            s = self.clicks[cand_idx] / n + np.sqrt(2.0 * math.log(t) / n)
         return np.where(n > 0, s, np.inf)
 
     def update_one(self, j, x, r):
         self.n[j] += 1
         self.clicks[j] += r
+        self.total += 1.0
 
 
 class LinUCBLearner:

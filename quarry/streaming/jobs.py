@@ -174,6 +174,7 @@ def _replay_fn(bc):
             ok = idx >= 0
             learner.n[idx[ok]] = np.asarray(n)[ok]
             learner.clicks[idx[ok]] = np.asarray(hits)[ok]
+            learner.total = float(learner.n.sum())
             st.lines, st.evaluations, st.clicks = lines, evals, clicks
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values(["log_file", "line_no"], kind="mergesort")
