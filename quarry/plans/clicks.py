@@ -58,10 +58,12 @@ def run_ingest(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFram
 
 
 def click_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines parsed into typed events numbered in file order; bad lines set aside."""
     return run_ingest(spark, read_table(spark, data_dir, "log_lines"), scratch_path(spark, "ingest"))
 
 
 def click_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log lines the ingest rejects, with the first check each fails."""
     _, rejects = parse_log_lines(read_table(spark, data_dir, "log_lines"))
     return rejects
 
@@ -72,6 +74,7 @@ def click_log_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article catalogue: one six-value feature vector per article, later lines winning."""
     return scan_articles(read_table(spark, data_dir, "articles"))
 
 
@@ -83,41 +86,50 @@ def click_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- statistics ------------------------------------------------------------------
 
 def unknown_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate positions whose article the catalogue does not list."""
     return bandit.unknown_candidates(replay_log(spark, data_dir), catalogue_df(spark, data_dir))
 
 
 def arm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged shows, clicks and click rate per article, for catalogue articles and shown unknowns."""
     return bandit.arm_stats(replay_log(spark, data_dir), catalogue_df(spark, data_dir))
 
 
 def ucb1_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UCB1 score of every catalogue article from its logged shows and clicks."""
     return bandit.ucb1_scores(replay_log(spark, data_dir), catalogue_df(spark, data_dir))
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate of every event with its UCB1 score and list position."""
     log = replay_log(spark, data_dir)
     return bandit.candidate_scores(log, bandit.ucb1_scores(log, catalogue_df(spark, data_dir)))
 
 
 def log_skip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without its first 1000 events, renumbered from 1."""
     return bandit.log_skip(replay_log(spark, data_dir), SKIP).select(*LOG_COLUMNS)
 
 
 # ---- random baseline ------------------------------------------------------------
 
 def random_choose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded uniform pick per event (seed 42) and whether it matched the logged article."""
     return bandit.random_choose(replay_log(spark, data_dir), SEED).select("seq", "chosen", "matched")
 
 
 def illegal_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose random pick is missing or not among the candidates."""
     return bandit.illegal_choices(bandit.random_choose(replay_log(spark, data_dir), SEED))
 
 
 def replay_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose logged article equals the random pick: the only ones replay scores."""
     return bandit.replay_matches(bandit.random_choose(replay_log(spark, data_dir), SEED)).select(*LOG_COLUMNS)
 
 
 def random_replay_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay counters and CTR of the random baseline after a burn-in of 100 events."""
     return bandit.replay_ctr(bandit.random_choose(replay_log(spark, data_dir), SEED), BURN_IN)
 
 
@@ -129,14 +141,17 @@ def shipped_decisions(spark: SparkSession, log: DataFrame, cat) -> DataFrame:
 
 
 def replay_last_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipped UCB1 program's picks: the last known candidate, avoiding its first matched article afterwards."""
     return shipped_decisions(spark, replay_log(spark, data_dir), catalogue(spark, data_dir)).select("seq", "chosen", "matched")
 
 
 def ctr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative replay counters of the shipped picks at every hundredth event."""
     return bandit.ctr_curve(shipped_decisions(spark, replay_log(spark, data_dir), catalogue(spark, data_dir)), CURVE_EVERY)
 
 
 def arm_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running pulls, mean and bound of the matched article after each update of the shipped program."""
     d = shipped_decisions(spark, replay_log(spark, data_dir), catalogue(spark, data_dir))
     return bandit.arm_history(bandit.replay_matches(d))
 
@@ -174,6 +189,7 @@ def catalogue_from(articles: DataFrame):
 
 
 def shipped_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipped evaluation program end to end: ingest raw logs, replay its picks, write the CTR curve."""
     return run_shipped_replay(spark, read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "articles"),
                               scratch_path(spark, "shipped-replay"))
 
@@ -201,6 +217,7 @@ def ucb1_frozen_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ucb1_batched_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-event picks of one UCB1 learner refreshed every 5000 events."""
     log = replay_log(spark, data_dir)
     cat = catalogue(spark, data_dir)
     run = replay_batched(spark, log, cat, [(UCB1Learner(cat), BATCH_SIZE)], keep_models=True)
@@ -224,6 +241,7 @@ def _segments(log: DataFrame) -> DataFrame:
 
 
 def ucb1_segment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay counters of one UCB1 learner per visitor segment, updated after every event."""
     cat = catalogue(spark, data_dir)
     counters = replay_by_segment(spark, _segments(replay_log(spark, data_dir)), cat, UCB1Learner)
     return segment_result(counters, with_total=False)
@@ -248,6 +266,7 @@ def run_segment_evaluation(spark: SparkSession, lines: DataFrame, articles: Data
 
 
 def ucb1_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected UCB1 evaluation end to end: ingest, skip 1000 events, replay per segment, report CTRs."""
     return run_segment_evaluation(spark, read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "articles"),
                                   scratch_path(spark, "ucb1-evaluation"), UCB1Learner, skip=SKIP)
 
@@ -255,10 +274,12 @@ def ucb1_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- LinUCB ----------------------------------------------------------------------
 
 def linucb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disjoint LinUCB ridge statistics and coefficients per catalogue article from all logged shows."""
     return fit_table(replay_log(spark, data_dir), catalogue_df(spark, data_dir))
 
 
 def linucb_choose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disjoint LinUCB picks (alpha 0.835) on later days from a model fitted on the first day."""
     log = replay_log(spark, data_dir)
     train, test = bandit.training_split(log, FIRST_DAY)
     cat = catalogue(spark, data_dir)
@@ -267,6 +288,7 @@ def linucb_choose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linucb_batched_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay counters of one disjoint LinUCB learner refreshed every 5000 events."""
     cat = catalogue(spark, data_dir)
     run = replay_batched(spark, replay_log(spark, data_dir), cat, [(LinUCBLearner(cat, ALPHA), BATCH_SIZE)])
     return spark.createDataFrame([_counters(run)], COUNTER_SCHEMA)
@@ -280,17 +302,20 @@ class _SegmentLinUCB:
 
 
 def linucb_segment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay counters of one LinUCB learner per segment, inverses refreshed every fifth match."""
     cat = catalogue(spark, data_dir)
     counters = replay_by_segment(spark, _segments(replay_log(spark, data_dir)), cat, _SegmentLinUCB())
     return segment_result(counters, with_total=False)
 
 
 def linucb_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LinUCB evaluation end to end: ingest raw logs, replay per segment, report CTRs."""
     return run_segment_evaluation(spark, read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "articles"),
                                   scratch_path(spark, "linucb-evaluation"), _SegmentLinUCB())
 
 
 def linucb_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid LinUCB picks on later days from a model fitted on the first day."""
     log = replay_log(spark, data_dir)
     train, test = bandit.training_split(log, FIRST_DAY)
     cat = catalogue(spark, data_dir)
@@ -299,6 +324,7 @@ def linucb_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linucb_hybrid_batched_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay counters of one hybrid LinUCB learner refitted every 5000 events."""
     from quarry.operators.learners import HybridLearner
     cat = catalogue(spark, data_dir)
     run = replay_batched(spark, replay_log(spark, data_dir), cat, [(HybridLearner(cat, ALPHA), BATCH_SIZE)])

@@ -51,6 +51,7 @@ def run_svm_train(spark: SparkSession, points: DataFrame, out_path: str, lam: fl
 
 
 def svm_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear SVM trained on all valid points (lam 0.01, eta 0.01), with its training accuracy."""
     return run_svm_train(spark, _points(spark, data_dir), scratch_path(spark, "svm-train"))
 
 
@@ -67,12 +68,14 @@ CV_SCHEMA = "lam DOUBLE, eta DOUBLE, fold INT, n_test BIGINT, accuracy DOUBLE"
 
 
 def svm_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold accuracy of every (lam, eta) of the 3 x 3 grid."""
     valid, _ = ops.split_points(_points(spark, data_dir))
     rows = ops.cross_validate(valid, [(l, e) for l in GRID_LAMS for e in GRID_ETAS], FOLDS, epochs=EPOCHS)
     return spark.createDataFrame(rows, CV_SCHEMA)
 
 
 def svm_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (lam, eta) chosen by sampling and refinement under five-fold cross-validation."""
     valid, _ = ops.split_points(_points(spark, data_dir))
     lam, eta, acc, tried, _ = ops.search(valid, folds=FOLDS, epochs=EPOCHS)
     return spark.createDataFrame([(lam, eta, acc, tried)], "lam DOUBLE, eta DOUBLE, accuracy DOUBLE, settings_tried BIGINT")
@@ -98,6 +101,7 @@ def run_svm_training_job(spark: SparkSession, points: DataFrame, out_path: str)
 
 
 def svm_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate points, search parameters, train the final model and write everything."""
     return run_svm_training_job(spark, _points(spark, data_dir), scratch_path(spark, "svm-job"))
 
 

@@ -72,11 +72,13 @@ def count_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-file pairs with 5 <= cnt <= 500, keyed by the first character of the word (case kept)."""
     pairs, _ = parse_count_lines(read_table(spark, data_dir, "count_lines"))
     return ops.count_range(pairs, LOWER, UPPER)
 
 
 def concise_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary job over the count-file lines: top 20 in-range words per first character, written as text."""
     return run_concise_dictionary(read_table(spark, data_dir, "count_lines"), scratch_path(spark, "dictionary"),
                                   LOWER, UPPER, TOP_K)
 
@@ -88,11 +90,13 @@ def corpus_concise_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concise_dictionary_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary keeping one word (the smallest) per distinct count within each first character."""
     pairs, _ = parse_count_lines(read_table(spark, data_dir, "count_lines"))
     return ops.concise_dictionary_distinct(pairs, LOWER, UPPER, TOP_K)
 
 
 def letter_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first character, its first two in-range entries run together, or one entry then FALSE."""
     pairs, _ = parse_count_lines(read_table(spark, data_dir, "count_lines"))
     return ops.letter_preview(pairs, LOWER, UPPER)
 

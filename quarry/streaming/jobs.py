@@ -98,6 +98,7 @@ def run_stream_ingest(spark: SparkSession, source_dir: str, out_path: str, file_
 
 
 def stream_click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines ingested as a stream into an event table, rejects quarantined."""
     return run_stream_ingest(spark, data_dir, scratch_path(spark, "stream-ingest"), "log_lines.parquet")
 
 
@@ -143,6 +144,7 @@ def current_arm_stats(spark: SparkSession, changes_path: str) -> DataFrame:
 
 
 def stream_arm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-article shows and clicks kept current as click events stream in."""
     return run_stream_arm_stats(spark, data_dir, scratch_path(spark, "stream-arm-stats"), "click_events.parquet")
 
 
@@ -230,5 +232,6 @@ def current_replay_counters(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-segment UCB1 replay on streamed click events, with running counters and late rows."""
     return run_stream_replay(spark, data_dir, catalogue(spark, data_dir), scratch_path(spark, "stream-replay"),
                              "click_events.parquet")
