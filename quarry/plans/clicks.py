@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -355,6 +357,34 @@ def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# Confidence levels delta of the exploration-weight derivation; 0.05 is the project's starting point.
+SWEEP_DELTAS = (0.01, 0.05, 0.1, 0.2, 0.5)
+
+
+def alpha_from_delta(delta: float) -> float:
+    """LinUCB exploration weight for confidence 1 - delta: 1 + sqrt(ln(2 / delta) / 2)."""
+    if not 0.0 < delta < 1.0:
+        raise ValueError(f"delta must lie in (0, 1), got {delta}")
+    return 1.0 + math.sqrt(math.log(2.0 / delta) / 2.0)
+
+
+def linucb_alpha_from_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay CTR of disjoint LinUCB with the exploration weight derived from each delta of a grid.
+
+    The project derived its starting alpha (about 2.358) from delta = 0.05 before tuning it by
+    hand to 0.835; this job shows how the replay CTR moves along the derivation.  Every learner
+    is refreshed every 5000 events, and all of them share one pass over the log per refresh step.
+    """
+    log = replay_log(spark, data_dir)
+    cat = catalogue(spark, data_dir)
+    alphas = [alpha_from_delta(d) for d in SWEEP_DELTAS]
+    run = replay_batched(spark, log, cat, [(LinUCBLearner(cat, a), BATCH_SIZE) for a in alphas])
+    rows = [(d, a, BATCH_SIZE, *_counters(run, i)) for i, (d, a) in enumerate(zip(SWEEP_DELTAS, alphas))]
+    schema = T.StructType([T.StructField("delta", T.DoubleType()), T.StructField("alpha", T.DoubleType()),
+                           T.StructField("batch_size", T.LongType())] + COUNTER_SCHEMA.fields)
+    return spark.createDataFrame(rows, schema)
+
+
 # ---- oracle SQL (DuckDB dialect) over the stored tables: what the jobs above must return ----
 
 # The log and the catalogue as common table expressions.

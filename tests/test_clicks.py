@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from helpers import TRACED_LOG, articles_df, lines_df, log_from_lines
 from oracle import assert_matches_sql
 from quarry.operators import bandit
-from quarry.operators.learners import UCB1Learner
+from quarry.operators.learners import LinUCBLearner, UCB1Learner
 from quarry.operators.replay import batched_picks, load_catalogue, replay_batched, replay_by_segment
 from quarry.plans import clicks as plans
 from quarry.plans.common import with_known
@@ -190,3 +190,31 @@ def test_log_files_round_trip_through_ingest(spark, sf001):
     spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(art)
     cat = {r.article_id: r.features for r in scan_articles(read_article_file(spark, art)).collect()}
     assert cat == {109498: [1.0, 0.9, 0.0, 0.0, 0.1, 0.0], 109509: [1.0, 0.1, 0.1, 0.1, 0.1, 0.6]}
+
+
+def test_alpha_from_delta():
+    assert plans.alpha_from_delta(0.05) == pytest.approx(2.358, abs=1e-3)
+    alphas = [plans.alpha_from_delta(d) for d in plans.SWEEP_DELTAS]
+    assert alphas == sorted(alphas, reverse=True)
+    with pytest.raises(ValueError):
+        plans.alpha_from_delta(0.0)
+
+
+def test_alpha_from_delta_sweep_equals_single_runs(spark, sf001):
+    rows = plans.linucb_alpha_from_delta(spark, sf001).orderBy("delta").collect()
+    assert [r.delta for r in rows] == sorted(plans.SWEEP_DELTAS)
+    log = plans.replay_log(spark, sf001)
+    cat = plans.catalogue(spark, sf001)
+    n = log.count()
+    for r in rows:
+        assert r.lines == n and r.clicks <= r.evaluations <= r.lines
+        assert r.alpha == pytest.approx(plans.alpha_from_delta(r.delta))
+    r = rows[1]
+    one = replay_batched(spark, log, cat, [(LinUCBLearner(cat, r.alpha), 5000)])
+    assert (one.lines[0], one.evaluations[0], one.clicks[0]) == (r.lines, r.evaluations, r.clicks)
+
+
+def test_alpha_from_delta_on_odd_rows(spark, odd):
+    rows = plans.linucb_alpha_from_delta(spark, odd).collect()
+    assert len(rows) == len(plans.SWEEP_DELTAS)
+    assert all(r.clicks <= r.evaluations <= r.lines for r in rows)
