@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_prefix_int
 from quarry.functions.ordering import running_totals
+from quarry.session import checkpointed
 
 
 def training_split(log: DataFrame, day_marker: str) -> tuple[DataFrame, DataFrame]:
@@ -109,22 +110,43 @@ def replay_ctr(decisions: DataFrame, burn_in: int = 0) -> DataFrame:
             .withColumn("ctr", ctr(F.col("clicks"), F.col("evaluations"))))
 
 
+def _block_counts(decisions: DataFrame, every: int) -> DataFrame:
+    """Events, matches and clicked matches per block of ``every`` events.
+
+    The summary has one row per block; it is checkpointed by its callers so
+    that the running totals over it do not read the log a second time.
+    """
+    return (decisions.groupBy(F.floor((F.col("seq") - 1) / every).cast("bigint").alias("block"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.count_if("matched").alias("_e"),
+                 F.count_if(F.col("matched") & F.col("clicked")).alias("_c")))
+
+
 def ctr_curve(decisions: DataFrame, every: int = 100) -> DataFrame:
     """(lines, evaluations, clicks, ctr) cumulative at every multiple of ``every`` events.
 
     Events are summed per block of ``every``; a two-level running sum over
-    the block summary gives the curve, and a trailing partial block gives no
-    row.
+    the checkpointed block summary gives the curve, and a trailing partial
+    block gives no row.
     """
-    blocks = (decisions.groupBy(F.floor((F.col("seq") - 1) / every).cast("bigint").alias("block"))
-              .agg(F.count(F.lit(1)).alias("_n"), F.count_if("matched").alias("_e"),
-                   F.count_if(F.col("matched") & F.col("clicked")).alias("_c")))
+    blocks = checkpointed(_block_counts(decisions, every))
     run = running_totals(blocks, [], "block", {"evaluations": F.col("_e"), "clicks": F.col("_c")})
     return (run.where(F.col("_n") == every)
             .select(((F.col("block") + 1) * every).cast("bigint").alias("lines"), "evaluations", "clicks",
                     ctr(F.col("clicks"), F.col("evaluations")).alias("ctr")))
 
 
+def cumulative_counters(decisions: DataFrame, every: int) -> DataFrame:
+    """(lines, evaluations, clicks, ctr) cumulative after every ``every`` events and after the last one.
+
+    Unlike ``ctr_curve``, a trailing partial block gives a row, so the last
+    row holds the counters of the whole log.
+    """
+    blocks = checkpointed(_block_counts(decisions, every))
+    run = running_totals(blocks, [], "block", {"lines": F.col("_n"), "evaluations": F.col("_e"),
+                                               "clicks": F.col("_c")})
+    return run.select("lines", "evaluations", "clicks", ctr(F.col("clicks"), F.col("evaluations")).alias("ctr"))
+
+
 def last_eligible(log_known: DataFrame) -> DataFrame:
     """The picks of the shipped UCB1 program, from a log whose ``known`` column lists known candidates.
 

@@ -101,15 +101,22 @@ def sum_vectors(df: DataFrame, keys: Sequence[str], vec: str = "vec") -> DataFra
 
 @dataclass
 class BatchedRun:
-    """Result of ``replay_batched``: counters per learner and, for learner 0, the model of each block."""
+    """Result of ``replay_batched``: counters per learner and, for learner 0, the model of each block.
+
+    With ``keep_steps``, ``step_counts[i]`` holds learner i's (events, matches,
+    clicked matches) of every refresh step, in step order.
+    """
     lines: list[int]
     evaluations: list[int]
     clicks: list[int]
     block_models: list = field(default_factory=list)
+    step: int = 0
+    step_counts: list = field(default_factory=list)
 
 
 def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
-                   learners: Sequence[tuple[object, int]], keep_models: bool = False) -> BatchedRun:
+                   learners: Sequence[tuple[object, int]], keep_models: bool = False,
+                   keep_steps: bool = False) -> BatchedRun:
     """Replay several learners, each refreshed every ``batch_size`` events.
 
     Block k of a learner holds seq in ((k-1) B, k B]; its picks use only
@@ -144,8 +151,11 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
     lines, evals, clicks = [0] * n, [0] * n, [0] * n
     frozen = [lrn.freeze() for lrn, _ in learners]
     block_models = [frozen[0]] if keep_models else []
+    per_step = [np.zeros((n_steps, 3), dtype=np.int64) for _ in range(n)] if keep_steps else []
     if 0 < step < CHUNK_EVENTS:
-        return _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps)
+        run = _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps, per_step)
+        run.step, run.step_counts = step, per_step
+        return run
     for j in range(n_steps):
         bc = spark.sparkContext.broadcast((catalogue, [(type(l), m) for (l, _), m in zip(learners, frozen)]))
         chunk = steps.where(F.col("_step") == j).drop("_step")
@@ -159,6 +169,8 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
             lines[i] += int(r["counters"][0])
             evals[i] += int(r["counters"][1])
             clicks[i] += int(r["counters"][2])
+            if keep_steps:
+                per_step[i][j] += np.asarray(r["counters"][:3], dtype=np.int64)
             if r["keys"]:
                 sums = np.asarray(r["sums"], dtype=np.float64).reshape(len(r["keys"]), -1)
                 pending[i].extend(zip(r["keys"], sums))
@@ -172,10 +184,10 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
                 frozen[i] = lrn.freeze()
                 if i == 0 and keep_models:
                     block_models.append(frozen[0])
-    return BatchedRun(lines, evals, clicks, block_models)
+    return BatchedRun(lines, evals, clicks, block_models, step, per_step)
 
 
-def _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps) -> BatchedRun:
+def _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps, per_step) -> BatchedRun:
     """Small steps: replay chunks of consecutive steps, each learner's chunk sequentially in one task.
 
     A chunk holds about ``CHUNK_EVENTS`` events, so a task's input stays
@@ -204,9 +216,12 @@ def _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step
         learners, frozen = list(learners), list(frozen)
         for row in out:
             i = row["learner"]
-            lrn_b, fz, c, models = pickle.loads(row["state"])
+            lrn_b, fz, c, models, step_rows = pickle.loads(row["state"])
             learners[i], frozen[i] = lrn_b, fz
             counters[i] += c
+            if per_step:
+                for j, counts in step_rows:
+                    per_step[i][j] += counts
             if i == 0:
                 block_models.extend(m for _, m in models)
     for lrn, _ in learners:
@@ -313,7 +328,7 @@ def _chunk_kernel(bc, step: int):
 
     def replay_one(cat, lrn, b, frozen, n_steps, table):
         counters = np.zeros(3)
-        models = []
+        models, step_rows = [], []
         seq = table.column("seq").to_numpy()
         steps = (seq - 1) // step
         bounds = np.flatnonzero(np.r_[True, steps[1:] != steps[:-1], True])
@@ -326,7 +341,9 @@ def _chunk_kernel(bc, step: int):
             reward = rb.column(rb.schema.get_field_index("clicked")).to_numpy(zero_copy_only=False).astype(np.float64)
             has, chosen, _ = choose_prepared(prep, X, frozen)
             m = has & (chosen == action)
-            counters += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
+            counts = np.array([rb.num_rows, m.sum(), (m & (reward > 0)).sum()], dtype=np.int64)
+            counters += counts
+            step_rows.append((j, counts))
             if m.any():
                 idx = cat.lookup(chosen[m])
                 lrn.pending.append(grouped_stats(type(lrn), cat, idx, X[m], reward[m]))
@@ -335,7 +352,7 @@ def _chunk_kernel(bc, step: int):
                 lrn.pending = []
                 frozen = lrn.freeze()
                 models.append((j + 1, frozen))
-        return frozen, counters, models
+        return frozen, counters, models, step_rows
 
     def run(batches):
         cat, learners, frozen, n_steps = bc.value
@@ -350,8 +367,8 @@ def _chunk_kernel(bc, step: int):
         for li, parts in sorted(tables.items()):
             lrn, b = learners[li]
             table = pa.Table.from_batches(parts)
-            fz, counters, models = replay_one(cat, lrn, b, frozen[li], n_steps, table)
-            payload = pickle.dumps(((lrn, b), fz, counters, models))
+            fz, counters, models, step_rows = replay_one(cat, lrn, b, frozen[li], n_steps, table)
+            payload = pickle.dumps(((lrn, b), fz, counters, models, step_rows))
             yield pa.RecordBatch.from_arrays([pa.array([li], type=pa.int32()), pa.array([payload], type=pa.binary())],
                                              names=["learner", "state"])
     return run

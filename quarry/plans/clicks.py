@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -346,15 +347,60 @@ def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = replay_log(spark, data_dir)
     cat = catalogue(spark, data_dir)
-    configs = [("ucb1", None, b, UCB1Learner(cat)) for b in SWEEP_UCB1_BATCHES]
-    configs += [("linucb", a, BATCH_SIZE, LinUCBLearner(cat, a)) for a in SWEEP_LINUCB_ALPHAS]
+    configs = _sweep_configs(cat)
     run = replay_batched(spark, log, cat, [(lrn, b) for _, _, b, lrn in configs])
     rows = [(p, a, b, *_counters(run, i)) for i, (p, a, b, _) in enumerate(configs)]
     rnd = bandit.replay_ctr(bandit.random_choose(log, SEED), 0).first()
     rows.insert(0, ("random", None, None, rnd["lines"], rnd["evaluations"], rnd["clicks"], rnd["ctr"]))
-    schema = T.StructType([T.StructField("policy", T.StringType()), T.StructField("alpha", T.DoubleType()),
-                           T.StructField("batch_size", T.LongType())] + COUNTER_SCHEMA.fields)
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, SWEEP_SCHEMA)
+
+
+SWEEP_SCHEMA = T.StructType([T.StructField("policy", T.StringType()), T.StructField("alpha", T.DoubleType()),
+                             T.StructField("batch_size", T.LongType())] + COUNTER_SCHEMA.fields)
+
+
+def _sweep_configs(cat) -> list[tuple]:
+    """(policy, alpha, batch_size, learner) of every learning configuration of the sweep."""
+    configs = [("ucb1", None, b, UCB1Learner(cat)) for b in SWEEP_UCB1_BATCHES]
+    configs += [("linucb", a, BATCH_SIZE, LinUCBLearner(cat, a)) for a in SWEEP_LINUCB_ALPHAS]
+    return configs
+
+
+CURVE_BLOCK = 5000             # events between points of the learning curves
+
+
+def curve_points(step_counts, step: int, every: int) -> list[tuple[int, int, int]]:
+    """Cumulative (lines, evaluations, clicks) at each step end that is a multiple of ``every``
+    events, and at the last step."""
+    cum = np.cumsum(np.asarray(step_counts, dtype=np.int64).reshape(-1, 3), axis=0)
+    last = len(cum) - 1
+    return [tuple(int(x) for x in cum[j]) for j in range(len(cum)) if ((j + 1) * step) % every == 0 or j == last]
+
+
+def policy_regret_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learning curves of the policy sweep: cumulative replay counters every 5000 events.
+
+    The final CTR of a sweep hides how fast a policy learns; this job keeps,
+    for every configuration of ``policy_sweep``, the counters after each 5000
+    events and after the last event, whose row equals the sweep's.  The
+    learners share one replay pass and report their counts per refresh step;
+    the random baseline's curve is an aggregation of its picks per block with
+    running totals.
+    """
+    log = replay_log(spark, data_dir)
+    cat = catalogue(spark, data_dir)
+    configs = _sweep_configs(cat)
+    run = replay_batched(spark, log, cat, [(lrn, b) for _, _, b, lrn in configs], keep_steps=True)
+    if CURVE_BLOCK % run.step:
+        raise ValueError(f"curve spacing {CURVE_BLOCK} is not a multiple of the refresh step {run.step}")
+    rows = [(p, a, b, n, e, c, c / e if e else None)
+            for i, (p, a, b, _) in enumerate(configs)
+            for n, e, c in curve_points(run.step_counts[i], run.step, CURVE_BLOCK)]
+    learned = spark.createDataFrame(rows, SWEEP_SCHEMA)
+    rnd = bandit.cumulative_counters(bandit.random_choose(log, SEED), CURVE_BLOCK).select(
+        F.lit("random").alias("policy"), F.lit(None).cast("double").alias("alpha"),
+        F.lit(None).cast("bigint").alias("batch_size"), "lines", "evaluations", "clicks", "ctr")
+    return rnd.unionByName(learned)
 
 
 # Confidence levels delta of the exploration-weight derivation; 0.05 is the project's starting point.

@@ -218,3 +218,53 @@ def test_alpha_from_delta_on_odd_rows(spark, odd):
     rows = plans.linucb_alpha_from_delta(spark, odd).collect()
     assert len(rows) == len(plans.SWEEP_DELTAS)
     assert all(r.clicks <= r.evaluations <= r.lines for r in rows)
+
+
+def test_policy_regret_curve_laws(spark, sf001):
+    curve = plans.policy_regret_curve(spark, sf001).collect()
+    sweep = {(r.policy, r.alpha, r.batch_size): r for r in plans.policy_sweep(spark, sf001).collect()}
+    n = plans.replay_log(spark, sf001).count()
+    by_config = {}
+    for r in curve:
+        by_config.setdefault((r.policy, r.alpha, r.batch_size), []).append(r)
+    assert set(by_config) == set(sweep)
+    for key, rows in by_config.items():
+        rows.sort(key=lambda r: r.lines)
+        assert [r.lines for r in rows[:-1]] == [5000 * (k + 1) for k in range(len(rows) - 1)]
+        last = rows[-1]
+        s = sweep[key]
+        assert (last.lines, last.evaluations, last.clicks) == (s.lines, s.evaluations, s.clicks) and last.lines == n
+        for a, b in zip(rows, rows[1:]):
+            assert a.evaluations <= b.evaluations and a.clicks <= b.clicks
+
+
+def test_cumulative_counters_against_brute_force(spark):
+    rows = [(i, i % 3 == 0, i % 6 == 0) for i in range(1, 24)] + [(24, True, True)]
+    d = spark.createDataFrame(rows, "seq LONG, matched BOOLEAN, clicked BOOLEAN")
+    got = [tuple(r) for r in bandit.cumulative_counters(d, 5).orderBy("lines").collect()]
+    want = []
+    for end in [5, 10, 15, 20, 24]:
+        upto = [r for r in rows if r[0] <= end]
+        e = sum(1 for r in upto if r[1])
+        c = sum(1 for r in upto if r[1] and r[2])
+        want.append((end, e, c, c / e if e else None))
+    assert got == want
+    empty = spark.createDataFrame([], "seq LONG, matched BOOLEAN, clicked BOOLEAN")
+    assert bandit.cumulative_counters(empty, 5).count() == 0
+
+
+def test_curve_points():
+    counts = [(1000, 10, 1)] * 7 + [(300, 2, 1)]
+    pts = plans.curve_points(counts, 1000, 5000)
+    assert pts == [(5000, 50, 5), (7300, 72, 8)]
+    assert plans.curve_points([], 1000, 5000) == []
+
+
+def test_policy_regret_curve_on_odd_rows(spark, odd):
+    rows = plans.policy_regret_curve(spark, odd).collect()
+    n = plans.replay_log(spark, odd).count()
+    finals = {}
+    for r in rows:
+        key = (r.policy, r.alpha, r.batch_size)
+        finals[key] = max(finals.get(key, 0), r.lines)
+    assert len(finals) == 8 and set(finals.values()) == {n}

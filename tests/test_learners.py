@@ -274,9 +274,13 @@ def test_chunked_and_per_step_replays_agree(spark, sf001, monkeypatch):
 
     def run():
         r = replay.replay_batched(spark, log, cat, [(UCB1Learner(cat), 3000), (LinUCBLearner(cat, 0.835), 2000),
-                                                     (HybridLearner(cat, 0.835), 5000)], keep_models=True)
+                                                     (HybridLearner(cat, 0.835), 5000)], keep_models=True,
+                                  keep_steps=True)
         picks = batched_picks(spark, log, cat, r.block_models, 3000)
-        return r.lines, r.evaluations, r.clicks, sorted(map(tuple, picks.collect()))
+        for i, counts in enumerate(r.step_counts):
+            assert tuple(counts.sum(axis=0)) == (r.lines[i], r.evaluations[i], r.clicks[i])
+        steps = [c.tolist() for c in r.step_counts]
+        return r.lines, r.evaluations, r.clicks, sorted(map(tuple, picks.collect())), steps
 
     chunked = run()
     monkeypatch.setattr(replay, "CHUNK_EVENTS", 0)
