@@ -90,3 +90,68 @@ def test_exact_pairs_with_salting_match(spark, sf001, monkeypatch):
     monkeypatch.setattr(sim, "PAIR_BUCKET_ROWS", 2)
     salted = {(r.id_a, r.id_b): r.jaccard for r in plans.near_duplicates_exact(spark, sf001).collect()}
     assert salted == base
+
+
+def _union_find(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in list(parent)}
+
+
+def test_connected_components_match_union_find(spark):
+    import random
+
+    from quarry.operators.graph import connected_components
+
+    rng = random.Random(7)
+    ids = list(range(1, 1201))
+    rng.shuffle(ids)
+    edges = [(ids[i], ids[i + 1]) for i in range(299)]            # a long path over shuffled ids
+    edges += [(ids[300], ids[j]) for j in range(301, 500)]         # a large star
+    edges += [(ids[j], ids[j + 1]) for j in range(500, 900, 2)]    # many separate pairs
+    edges += [(rng.choice(ids[900:]), rng.choice(ids[900:])) for _ in range(250)]  # random, with loops
+    edges += edges[:40] + [(b, a) for a, b in edges[40:80]]        # repeats in both directions
+    edges += [(ids[1150], ids[1150])]                              # a node with only a self loop
+    df = spark.createDataFrame(edges + [(None, ids[1151])], "a LONG, b LONG")
+    got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
+    want = _union_find(edges)
+    assert got == want
+
+
+def test_near_duplicate_clusters_match_pairs(spark, sf001):
+    pairs = [(r.id_a, r.id_b) for r in plans.near_duplicates(spark, sf001).collect()]
+    want = _union_find(pairs)
+    sizes = {}
+    for root in want.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    rows = plans.near_duplicate_clusters(spark, sf001).collect()
+    assert {r.doc_id: r.group_id for r in rows} == want
+    assert all(r.group_size == sizes[r.group_id] for r in rows)
+    assert len(rows) == len(want)
+
+
+def test_near_duplicate_clusters_of_copies(spark):
+    # two identical groups, one near pair, and a loner
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4, 5]), (2, [1, 2, 3, 4, 5]), (3, [5, 4, 3, 2, 1, 1]),
+                                  (4, [1, 2, 3, 4, 5, 6]), (5, [40, 41]), (6, [40, 41]), (7, [90])],
+                                 "id LONG, set ARRAY<LONG>")
+    sets = sets.select("id", F.array_sort(F.array_distinct("set")).alias("set"))
+    got = sorted(tuple(r) for r in sim.near_duplicate_groups(sets, 0.8).collect())
+    assert got == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 2), (6, 5, 2)]
+
+
+def test_near_duplicate_clusters_on_odd_rows(spark, odd):
+    pairs = [(r.id_a, r.id_b) for r in plans.near_duplicates(spark, odd).collect()]
+    rows = plans.near_duplicate_clusters(spark, odd).collect()
+    assert {r.doc_id: r.group_id for r in rows} == _union_find(pairs)
