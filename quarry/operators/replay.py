@@ -74,6 +74,45 @@ def decide(spark: SparkSession, log: DataFrame, catalogue: Catalogue, model,
             .withColumn("matched", F.coalesce(F.col("chosen") == F.col("action"), F.lit(False))))
 
 
+def frozen_counters(spark: SparkSession, log: DataFrame, catalogue: Catalogue, models: Sequence) -> DataFrame:
+    """(model, lines, evaluations, clicks, ctr) of several frozen models replayed over the same log.
+
+    One pass: each Arrow batch's candidates are prepared once and scored by
+    every model; tasks emit per-batch counts, which Spark sums per model.
+    The counters equal ``replay_ctr(decide(...), 0)`` of each model.
+    """
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast((catalogue, list(models)))
+
+    def run(batches):
+        cat, mdls = bc.value
+        for rb in batches:
+            X = features_from_arrow(_col(rb, "features"))
+            prep = prepare(*list_buffers(_col(rb, "candidates")), cat)
+            action = _col(rb, "action").to_numpy(zero_copy_only=False)
+            reward = _col(rb, "clicked").to_numpy(zero_copy_only=False)
+            counts = []
+            for mdl in mdls:
+                has, chosen, _ = choose_prepared(prep, X, mdl)
+                m = has & (chosen == action)
+                counts.append((m.sum(), (m & reward.astype(bool)).sum()))
+            k = len(mdls)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(k, dtype=np.int32)), pa.array(np.full(k, rb.num_rows, dtype=np.int64)),
+                 pa.array(np.array([c[0] for c in counts], dtype=np.int64)),
+                 pa.array(np.array([c[1] for c in counts], dtype=np.int64))],
+                names=["model", "_n", "_e", "_c"])
+
+    parts = (log.select("features", "candidates", "action", "clicked")
+             .mapInArrow(run, "model INT, _n BIGINT, _e BIGINT, _c BIGINT"))
+    sums = parts.groupBy("model").agg(F.sum("_n").alias("lines"), F.sum("_e").alias("evaluations"),
+                                      F.sum("_c").alias("clicks"))
+    every = spark.range(len(models)).select(F.col("id").cast("int").alias("model"))
+    return (every.join(sums, "model", "left")
+            .select("model", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "evaluations", "clicks")])
+            .withColumn("ctr", F.when(F.col("evaluations") > 0, F.col("clicks") / F.col("evaluations"))))
+
+
 # ---- one global learner, refreshed between blocks -----------------------------------
 
 STATS_SCHEMA = T.StructType([

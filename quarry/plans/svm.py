@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quarry.operators import bandit
 from quarry.operators import svm as ops
 from quarry.operators.learners import DIM, ProductMargin
-from quarry.operators.replay import decide
+from quarry.operators.replay import decide, frozen_counters
 from quarry.plans.common import catalogue, catalogue_df, replay_log
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
@@ -124,6 +124,25 @@ def svm_choose(spark: SparkSession, data_dir: str) -> DataFrame:
     return bandit.replay_ctr(decide(spark, test, cat, model), 0)
 
 
+def svm_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay CTR of the SVM policy for every (lam, eta) of the grid.
+
+    The policy's quality depends on lam and eta more than the classifier's
+    accuracy does, so the grid is scored by replay on the later days.  One
+    training pass fits every setting on the first day's shows, and one
+    replay pass scores all of the resulting models.
+    """
+    log = replay_log(spark, data_dir)
+    train, test = bandit.training_split(log, FIRST_DAY)
+    cat = catalogue(spark, data_dir)
+    settings = [(lam, eta) for lam in GRID_LAMS for eta in GRID_ETAS]
+    W, _ = ops.train(product_points(train, catalogue_df(spark, data_dir)), settings, 0, DIM * DIM, epochs=EPOCHS)
+    models = [ProductMargin(W[i, :DIM * DIM], W[i, DIM * DIM], cat.features) for i in range(len(settings))]
+    grid = spark.createDataFrame([(i, lam, eta) for i, (lam, eta) in enumerate(settings)], "model INT, lam DOUBLE, eta DOUBLE")
+    return (grid.join(frozen_counters(spark, test, cat, models), "model")
+            .select("lam", "eta", "lines", "evaluations", "clicks", "ctr"))
+
+
 SVM_PREDICT_SQL = """
 SELECT point_id, margin, CASE WHEN margin >= 0 THEN 1 WHEN margin IS NOT NULL THEN -1 END AS prediction FROM (
   SELECT point_id,

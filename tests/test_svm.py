@@ -67,3 +67,37 @@ def test_svm_policy_vs_random(spark, sf001):
     rnd = bandit.replay_ctr(bandit.random_choose(test, 42), 0).first()
     assert r.lines == test.count()
     assert r.ctr >= 0.8 * rnd.ctr
+
+
+def test_svm_policy_sweep_laws(spark, sf001):
+    rows = {(r.lam, r.eta): r for r in plans.svm_policy_sweep(spark, sf001).collect()}
+    assert set(rows) == {(lam, eta) for lam in plans.GRID_LAMS for eta in plans.GRID_ETAS}
+    one = plans.svm_choose(spark, sf001).first()
+    s = rows[(plans.LAM, plans.ETA)]
+    assert (s.lines, s.evaluations, s.clicks) == (one.lines, one.evaluations, one.clicks)
+    for r in rows.values():
+        assert r.clicks <= r.evaluations <= r.lines == one.lines
+
+
+def test_frozen_counters_equal_single_replays(spark, sf001):
+    from quarry.operators import bandit
+    from quarry.operators.learners import TableScores
+    from quarry.operators.replay import decide, frozen_counters
+    from quarry.plans import clicks
+
+    log = clicks.replay_log(spark, sf001)
+    cat = clicks.catalogue(spark, sf001)
+    rng = np.random.default_rng(3)
+    models = [TableScores(rng.random(len(cat.ids)).tolist()) for _ in range(3)]
+    got = {r.model: (r.lines, r.evaluations, r.clicks) for r in frozen_counters(spark, log, cat, models).collect()}
+    for i, m in enumerate(models):
+        r = bandit.replay_ctr(decide(spark, log, cat, m), 0).first()
+        assert got[i] == (r.lines, r.evaluations, r.clicks)
+    empty = frozen_counters(spark, log.limit(0), cat, models).collect()
+    assert sorted((r.model, r.lines, r.ctr) for r in empty) == [(0, 0, None), (1, 0, None), (2, 0, None)]
+
+
+def test_svm_policy_sweep_on_odd_rows(spark, odd):
+    rows = plans.svm_policy_sweep(spark, odd).collect()
+    assert len(rows) == len(plans.GRID_LAMS) * len(plans.GRID_ETAS)
+    assert all(r.clicks <= r.evaluations <= r.lines for r in rows)
