@@ -7,12 +7,13 @@ from quarry.plans import similarity as plans
 
 
 @pytest.mark.parametrize("name", ["corpus_shingle_sets", "minhash_signatures", "lsh_candidates", "near_duplicates_exact",
-                                  "identical_sets", "signature_similarity", "lsh_sweep"])
+                                  "identical_sets", "signature_similarity", "lsh_sweep", "near_duplicate_clusters"])
 def test_similarity_oracles(spark, sf001, name):
     assert_matches_sql(getattr(plans, name)(spark, sf001), sf001, getattr(plans, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["minhash_signatures", "lsh_candidates", "near_duplicates_exact", "identical_sets"])
+@pytest.mark.parametrize("name", ["minhash_signatures", "lsh_candidates", "near_duplicates_exact", "identical_sets",
+                                  "near_duplicate_clusters"])
 def test_similarity_oracles_odd(spark, odd, name):
     assert_matches_sql(getattr(plans, name)(spark, odd), odd, getattr(plans, name.upper() + "_SQL"))
 
