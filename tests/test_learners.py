@@ -287,3 +287,20 @@ def test_chunked_and_per_step_replays_agree(spark, sf001, monkeypatch):
     assert run() == chunked
     monkeypatch.setattr(replay, "CHUNK_EVENTS", 2500)
     assert run() == chunked
+
+
+def test_exploration_weight_changes_the_pick(spark):
+    from helpers import articles_df, log_from_lines
+    from quarry.operators.linucb import fit_disjoint
+    from quarry.operators.replay import decide, load_catalogue
+    from quarry.sources.click_log import scan_articles
+
+    # Made-up log: article 1 shown and clicked six times, article 2 shown once without a click,
+    # then one event offering both.  With x = (1, .2, .2, .2, .2, .2), alpha 0 scores them 0.88
+    # and 0, while alpha 10 scores them 4.71 and 7.39.
+    shown = ["100 1 0.2 0.2 0.2 0.2 0.2 1 1 1 2"] * 6 + ["100 1 0.2 0.2 0.2 0.2 0.2 2 0 1 2"]
+    log, _ = log_from_lines(spark, shown + ["200 1 0.2 0.2 0.2 0.2 0.2 1 0 1 2"])
+    cat = load_catalogue(scan_articles(articles_df(spark, [1, 2])))
+    train, test = log.where("seq <= 7"), log.where("seq = 8")
+    picks = {a: decide(spark, test, cat, fit_disjoint(train, cat, a).freeze()).first()["chosen"] for a in (0.0, 10.0)}
+    assert picks == {0.0: 1, 10.0: 2}
