@@ -390,9 +390,10 @@ def policy_regret_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     log = replay_log(spark, data_dir)
     cat = catalogue(spark, data_dir)
     configs = _sweep_configs(cat)
+    step = math.gcd(*[b for _, _, b, _ in configs])
+    if CURVE_BLOCK % step:
+        raise ValueError(f"curve spacing {CURVE_BLOCK} is not a multiple of the refresh step {step}")
     run = replay_batched(spark, log, cat, [(lrn, b) for _, _, b, lrn in configs], keep_steps=True)
-    if CURVE_BLOCK % run.step:
-        raise ValueError(f"curve spacing {CURVE_BLOCK} is not a multiple of the refresh step {run.step}")
     rows = [(p, a, b, n, e, c, c / e if e else None)
             for i, (p, a, b, _) in enumerate(configs)
             for n, e, c in curve_points(run.step_counts[i], run.step, CURVE_BLOCK)]
