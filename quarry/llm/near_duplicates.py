@@ -138,12 +138,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
 
     Documents are linked when 100 * |intersection| >= percent * |union| of their shingle sets;
     ``component_id`` is the smallest document id reachable over links and ``kept`` marks that document.
-    Null texts and texts without words have no shingles and stand alone.  Document ids must be unique.
+    Null texts and texts without words have no shingles and stand alone.  Rows that repeat an id are in one group.
     """
     signed = checkpointed(shingle_signatures(docs, shingle_words))
     copies = signed.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first"))
     named = checkpointed(signed.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
-                         .join(copies, ["n_shingles", "digest"]).select("doc_id", "first"))
+                         .join(copies, ["n_shingles", "digest"]).groupBy("doc_id").agg(F.min("first").alias("first")))
     distinct = signed.join(named.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
     regions = checkpointed(_regions(distinct))
     wanted = regions.select("doc_id").distinct()

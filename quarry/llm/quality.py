@@ -26,10 +26,14 @@ def _hashed_words(docs: DataFrame) -> DataFrame:
 
 
 def _grams() -> Column:
-    """Buckets of the text's words and pairs of neighbouring words."""
-    pairs = F.zip_with("hashed", F.slice("hashed", 2, F.greatest(F.size("hashed") - 1, F.lit(0))),
-                       lambda a, b: F.when(b.isNotNull(), F.pmod(F.xxhash64(a, b), F.lit(BUCKETS))))
-    return F.concat(F.transform("hashed", lambda h: F.pmod(h, F.lit(BUCKETS))), F.slice(pairs, 1, F.greatest(F.size("hashed") - 1, F.lit(0))))
+    """Hashes of the text's words and pairs of neighbouring words."""
+    rest = F.greatest(F.size("hashed") - 1, F.lit(0))
+    pairs = F.zip_with("hashed", F.slice("hashed", 2, rest), lambda a, b: F.xxhash64(a, b))
+    return F.concat("hashed", F.slice(pairs, 1, rest))
+
+
+def _bucket(gram: Column) -> Column:
+    return gram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def gram_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -41,8 +45,8 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     ids = (trusted.select("doc_id").where("doc_id is not null").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED).withColumn("trusted", F.lit(1)))
     counts = (_hashed_words(docs).select("doc_id", _grams().alias("grams")).join(F.broadcast(ids), "doc_id", "left")
-              .select("trusted", F.explode("grams").alias("bucket"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("good")).collect())
+              .select("trusted", F.explode("grams").alias("gram"))
+              .groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("good")).collect())
     n, good = np.ones(BUCKETS), np.ones(BUCKETS)
     for row in counts:
         n[row["bucket"]] += row["n"]
@@ -75,7 +79,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
         "doc_id", "hashed", size.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), symbols.cast("long").alias("n_symbols"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]")).alias("lines"),
-        F.aggregate(_grams(), F.lit(0.0), lambda total, g: total + F.get(ratios, g.cast("int"))).alias("total"),
+        F.aggregate(_grams(), F.lit(0.0), lambda total, g: total + F.get(ratios, _bucket(g))).alias("total"),
         F.when(size >= 5, F.transform(F.sequence(F.lit(0), size - 5), lambda i: F.xxhash64(*[F.get("hashed", i + k) for k in range(5)])))
         .otherwise(F.array().cast("array<long>")).alias("windows"))
     placed = F.array_sort(F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.language import identify_language
+from quarry.llm.language_model import language_model_scores
+from quarry.llm.mixing import mixing_rates
 from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import judge_quality
+from quarry.llm.sharding import shard_documents
 from quarry.llm.toxicity import score_toxicity
+from quarry.llm.vectors import near_duplicate_vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +42,35 @@ def quality_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdict on all documents; those labelled as good are the trusted ones."""
     trusted = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
     return judge_quality(_documents(spark, data_dir), trusted)
+
+
+def language_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of all documents, learned outside one held-out quarter."""
+    docs = _documents(spark, data_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    return identify_language(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mixture_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that small languages get more weight."""
+    docs = _documents(spark, data_dir)
+    return mixing_rates(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")))
+
+
+def shards_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight even shards, copies of a text together."""
+    return shard_documents(_documents(spark, data_dir))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings that share a label: cosine 0.98 or more."""
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def language_model_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log chance of all documents under a model learned outside one held-out tenth."""
+    docs = _documents(spark, data_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
+    scores = language_model_scores(docs, docs.where(~held_out))
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
