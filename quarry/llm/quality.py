@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 BUCKETS = 8192
 LEAST_SCORE = -0.12
 MOST_TRUSTED = 10_000
@@ -88,10 +90,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     again = F.filter("placed", lambda x, i: F.coalesce(same(x, i + 1), F.lit(False)) | F.coalesce((i > 0) & same(x, F.greatest(i - 1, F.lit(0))), F.lit(False)))
     counted = counted.withColumn("again", F.array_sort(F.transform(again, lambda x: x["i"])))
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
-    return (counted.select(
+    # Written out, so that a filter on the verdict is not pushed down into the array functions.
+    return checkpointed(counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_repeated_words(), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.coalesce(F.try_divide("total", F.greatest(2 * F.col("n_words") - 1, F.lit(1))), F.lit(0.0)).alias("score"))
-        .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"))
+    ).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
