@@ -27,13 +27,15 @@ from quarry.session import checkpointed, ship_package
 
 _CACHED_CHUNKS = 1_000_000
 _LONGEST_CACHED = 64
+_MARKS = (".", ",")
+_LATIN_END = "\u0250"
 _SALTS = 64
 
 
 def chunk_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
-    """Token ids of a text as little-endian 32-bit bytes, for tokenizers that drop white space.
+    """Token ids of a text as little-endian 32-bit bytes, for tokenizers that drop white space and case.
 
-    Such a tokenizer never joins characters across a space or line end, so the ids of the chunks
+    Such a tokenizer never joins characters across a space or line end, nor letters with the mark after them, so the ids of the chunks
     between them, remembered for the next time, give the ids of the whole text.
     """
     from tokenizers import Tokenizer
@@ -42,7 +44,13 @@ def chunk_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
 
     class Chunks(dict):
         def __missing__(self, chunk: str) -> bytes:
-            ids = np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes() if chunk else b""
+            word, last = chunk[:-1], chunk[-1:]
+            if word.isalpha() and last in _MARKS and max(word) < _LATIN_END:  # letters and marks are never joined
+                ids = self[word] + self[last]
+            elif chunk.isascii() and chunk.isalpha() and not chunk.islower():
+                ids = self[chunk.lower()]
+            else:
+                ids = np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes() if chunk else b""
             if len(chunk) <= _LONGEST_CACHED:
                 if len(self) >= _CACHED_CHUNKS:
                     self.clear()
