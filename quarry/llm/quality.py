@@ -16,22 +16,27 @@ from quarry.session import checkpointed
 BUCKETS = 8192
 LEAST_SCORE = -0.12
 MOST_TRUSTED = 10_000
-_SPACE = r"[ \t\n\x0B\f\r]+"
 
 
 def _hashed_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, words, hashed): words are longest runs without ASCII white space; a null text has none."""
+    """(doc_id, text, spaced, hashed, pairs): hashes of the text's words and of neighbouring words.
+
+    Words are longest runs without ASCII white space, all of which is a plain space in ``spaced``; a null
+    text has none.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return (docs.select(F.col("doc_id"), text.alias("text"))
-            .withColumn("words", F.array_remove(F.split("text", _SPACE), ""))
-            .withColumn("hashed", F.transform("words", lambda w: F.xxhash64(w))))
+    spaced = text
+    for white in "\t\n\x0b\f\r":
+        spaced = F.replace(spaced, F.lit(white), F.lit(" "))
+    return (docs.select("doc_id", text.alias("text"), spaced.alias("spaced"))
+            .withColumn("hashed", F.transform(F.array_remove(F.split("spaced", " "), ""), lambda w: F.xxhash64(w)))
+            .withColumn("pairs", _joined("hashed", "hashed", 1)))
 
 
-def _grams() -> Column:
-    """Hashes of the text's words and pairs of neighbouring words."""
-    rest = F.greatest(F.size("hashed") - 1, F.lit(0))
-    pairs = F.zip_with("hashed", F.slice("hashed", 2, rest), lambda a, b: F.xxhash64(a, b))
-    return F.concat("hashed", F.slice(pairs, 1, rest))
+def _joined(left: str | Column, right: str, ahead: int) -> Column:
+    """Hashes of each element of ``left`` with the element of ``right`` that stands ``ahead`` places on."""
+    rest = F.greatest(F.size(right) - ahead, F.lit(0))
+    return F.slice(F.zip_with(left, F.slice(right, ahead + 1, rest), lambda a, b: F.xxhash64(a, b)), 1, rest)
 
 
 def _bucket(gram: Column) -> Column:
@@ -46,7 +51,7 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     ids = (trusted.select("doc_id").where("doc_id is not null").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED).withColumn("trusted", F.lit(1)))
-    counts = (_hashed_words(docs).select("doc_id", _grams().alias("grams")).join(F.broadcast(ids), "doc_id", "left")
+    counts = (_hashed_words(docs).select("doc_id", F.concat("hashed", "pairs").alias("grams")).join(F.broadcast(ids), "doc_id", "left")
               .select("trusted", F.explode("grams").alias("gram"))
               .groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("good")).collect())
     n, good = np.ones(BUCKETS), np.ones(BUCKETS)
@@ -79,11 +84,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     symbols = F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", ""))
     counted = _hashed_words(docs).select(
         "doc_id", "hashed", size.cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"), symbols.cast("long").alias("n_symbols"),
+        F.length(F.replace("spaced", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"), symbols.cast("long").alias("n_symbols"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]")).alias("lines"),
-        F.aggregate(_grams(), F.lit(0.0), lambda total, g: total + F.get(ratios, _bucket(g))).alias("total"),
-        F.when(size >= 5, F.transform(F.sequence(F.lit(0), size - 5), lambda i: F.xxhash64(*[F.get("hashed", i + k) for k in range(5)])))
-        .otherwise(F.array().cast("array<long>")).alias("windows"))
+        F.aggregate(F.concat("hashed", "pairs"), F.lit(0.0), lambda total, g: total + F.get(ratios, _bucket(g))).alias("total"),
+        _joined(_joined("pairs", "pairs", 2), "hashed", 4).alias("windows"))
     placed = F.array_sort(F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     counted = counted.withColumn("placed", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed))
     same = lambda x, i: x["w"] == F.get("placed", i)["w"]
