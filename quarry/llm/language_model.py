@@ -229,7 +229,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame, sample: int = 15
                 ends_at = np.searchsorted(words.row[rare], np.arange(rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array(np.bincount(words.row, minlength=rows) + 1), pa.array(per_text(there)),
-                    pa.array(per_text(there, logs)), pa.array(per_text(there & (ids > listed), logs)),
+                    pa.array(per_text(there, logs).astype(float)), pa.array(per_text(there & (ids > listed), logs).astype(float)),
                     pa.array(per_text(ids > listed)), pa.array(chances),
                     pa.ListArray.from_arrays(pa.array(ends_at), pa.array(hashes[rare]))],
                     names=["doc_id", "n_tokens", "known", "logs", "other_logs", "others", "chance", "rare"])

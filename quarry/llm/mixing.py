@@ -69,7 +69,7 @@ def domain_posteriors(docs: DataFrame, names: list[str], chances: np.ndarray) ->
             for batch, texts in slices(whole, "text"):
                 bucket, row = _word_buckets(texts)
                 n = np.bincount(row, minlength=len(texts))
-                logs = np.stack([np.bincount(row, c[bucket], len(texts)) for c in shared.value.T], 1)
+                logs = np.stack([np.bincount(row, c[bucket], len(texts)) for c in shared.value.T], 1).astype(float)
                 logs *= (np.minimum(n, _EVIDENCE) / np.maximum(n, 1))[:, None]
                 posterior = np.exp(logs - logs.max(1, keepdims=True))
                 posterior /= posterior.sum(1, keepdims=True)
