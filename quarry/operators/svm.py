@@ -25,6 +25,8 @@ from quarry.session import ship_package
 
 N_FEATURES = 32
 
+SHARDS = 16
+
 
 def finite_vector(features: Column, dim: int) -> Column:
     """True when ``features`` holds exactly ``dim`` finite values."""
@@ -48,7 +50,7 @@ def margin_expr(features: Column, w: list[float], b: float) -> Column:
     return total
 
 
-def _shard_kernel(bc, dim):
+def _shard_kernel(bc, dim, view):
     def run(batches):
         lam, eta, excl, W0, mu, sd = bc.value
         W = W0.copy()
@@ -57,16 +59,16 @@ def _shard_kernel(bc, dim):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            X = np.ones((len(pdf), dim + 1))
-            X[:, :dim] = (np.stack([np.asarray(f, dtype=np.float64) for f in pdf["features"]]) - mu) / sd
+            X = np.ones((len(mu), len(pdf), dim + 1))
+            X[:, :, :dim] = (np.stack([np.asarray(f, dtype=np.float64) for f in pdf["features"]]) - mu[:, None]) / sd[:, None]
             y = pdf["label"].to_numpy(dtype=np.float64)
             fold = pdf["fold"].to_numpy(dtype=np.int64)
             for i in range(len(pdf)):
                 active = excl != fold[i]
-                x, yi = X[i], y[i]
-                viol = active & (yi * (W @ x) < 1.0)
+                x, yi = X[view, i], y[i]
+                viol = active & (yi * (W * x).sum(axis=1) < 1.0)
                 if viol.any():
-                    W[viol] += (eta[viol] * yi)[:, None] * x[None, :]
+                    W[viol] += (eta[viol] * yi)[:, None] * x[viol]
                     norms = np.sqrt((W[viol] ** 2).sum(axis=1))
                     r = radius[viol]
                     W[viol] *= np.where(norms > r, r / np.maximum(norms, 1e-300), 1.0)[:, None]
@@ -76,19 +78,25 @@ def _shard_kernel(bc, dim):
     return run
 
 
-def column_moments(points: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and standard deviation of each feature (one aggregate pass; zero spread becomes 1)."""
-    rows = (points.select(F.posexplode("features").alias("i", "v")).groupBy("i")
-            .agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect())
-    mu, sd = np.zeros(dim), np.ones(dim)
-    for r in rows:
-        mu[r["i"]] = r["m"] or 0.0
-        sd[r["i"]] = r["s"] if r["s"] else 1.0
-    return mu, sd
+def training_moments(points: DataFrame, folds: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and spread of each feature without fold 0, without fold 1 and so on; over all points when ``folds`` = 0.
+
+    One pass takes the moments of every fold, which are then combined.  No spread counts as 1.
+    """
+    n, mean, square = (np.zeros((max(1, folds), dim)) for _ in range(3))
+    for r in (points.select("fold", F.posexplode("features").alias("i", "v")).groupBy("fold", "i")
+              .agg(F.count("v").alias("n"), F.avg("v").alias("m"), F.var_pop("v").alias("s")).collect()):
+        at = (max(0, r["fold"]), r["i"])
+        n[at], mean[at], square[at] = r["n"], r["m"], r["n"] * r["s"]
+    used = 1.0 - np.eye(folds) if folds else np.ones((1, 1))
+    total = np.maximum(used @ n, 1.0)
+    mu = used @ (n * mean) / total
+    spread = np.sqrt(np.maximum(used @ (square + n * mean ** 2) / total - mu ** 2, 0.0))
+    return mu, np.where(spread > 0, spread, 1.0)
 
 
 def train(points: DataFrame, settings: list[tuple[float, float]], folds: int = 0, dim: int = N_FEATURES,
-          shards: int | None = None, epochs: int = 2, seed: int = 7) -> tuple[np.ndarray, list[tuple]]:
+          shards: int = SHARDS, epochs: int = 2, seed: int = 7) -> tuple[np.ndarray, list[tuple]]:
     """Train one model per (setting, left-out fold); returns (W, specs).
 
     ``points`` has (point_id, features, label) of valid points.  With
@@ -97,7 +105,9 @@ def train(points: DataFrame, settings: list[tuple[float, float]], folds: int = 0
     (lam, eta, left_out_fold), over the raw features.
 
     Features are standardized for the updates, because a few wide columns
-    otherwise dominate the steps; the result is mapped back to raw features
+    otherwise dominate the steps, by the moments of each model's own training
+    folds.  The number of shards is fixed, so the model does not depend on the
+    cluster.  The result is mapped back to raw features
     and scaled into the ball, which keeps the sign of every margin.
     """
     spark = points.sparkSession
@@ -107,21 +117,20 @@ def train(points: DataFrame, settings: list[tuple[float, float]], folds: int = 0
     eta = np.array([s[1] for s in specs], dtype=np.float64)
     excl = np.array([s[2] for s in specs], dtype=np.int64)
     fold = F.pmod(F.col("point_id"), F.lit(folds)).cast("int") if folds else F.lit(-2)
-    if shards is None:
-        shards = max(1, spark.sparkContext.defaultParallelism)
     data = (points.select("point_id", "features", "label", fold.alias("fold"),
                           F.xxhash64(F.col("point_id"), F.lit(seed)).alias("_order"))
-            .repartition(shards, F.pmod(F.col("_order"), F.lit(shards)))
+            .repartition(shards, "_order")
             .sortWithinPartitions("_order")
             .drop("_order")
             .cache())
-    mu, sd = column_moments(points, dim)
+    mu, sd = training_moments(data, folds, dim)
+    view = excl if folds else np.zeros(len(specs), dtype=np.int64)
     W = np.zeros((len(specs), dim + 1))
     schema = "model INT, n DOUBLE, w ARRAY<DOUBLE>"
     try:
         for _ in range(epochs):
             bc = spark.sparkContext.broadcast((lam, eta, excl, W, mu, sd))
-            parts = data.mapInPandas(_shard_kernel(bc, dim), schema)
+            parts = data.mapInPandas(_shard_kernel(bc, dim, view), schema)
             # Weighted average of the shard models, reduced by Spark before it reaches the driver.
             avg = (parts.where(F.col("n") > 0)
                    .select("model", "n", F.posexplode("w").alias("i", "v"))
@@ -135,6 +144,7 @@ def train(points: DataFrame, settings: list[tuple[float, float]], folds: int = 0
     finally:
         data.unpersist()
     raw = np.empty_like(W)
+    mu, sd = mu[view], sd[view]
     raw[:, :dim] = W[:, :dim] / sd
     raw[:, dim] = W[:, dim] - (W[:, :dim] * (mu / sd)).sum(axis=1)
     return project(raw, lam), specs

@@ -101,3 +101,15 @@ def test_svm_policy_sweep_on_odd_rows(spark, odd):
     rows = plans.svm_policy_sweep(spark, odd).collect()
     assert len(rows) == len(plans.GRID_LAMS) * len(plans.GRID_ETAS)
     assert all(r.clicks <= r.evaluations <= r.lines for r in rows)
+
+
+def test_held_out_fold_does_not_shape_its_model(spark):
+    import numpy as np
+    from quarry.operators import svm
+    rng = np.random.default_rng(2)
+    points = [(i, rng.normal(size=4).tolist(), 1 if rng.random() < 0.5 else -1) for i in range(200)]
+    changed = [(i, [100 * v + 7 for v in x] if i % 5 == 2 else x, y) for i, x, y in points]
+    a, b = (svm.train(spark.createDataFrame(p, "point_id long, features array<double>, label int"), [(0.1, 0.1)], folds=5, dim=4, epochs=1)[0]
+            for p in (points, changed))
+    same = [np.allclose(x, y) for x, y in zip(a, b)]
+    assert same == [False, False, True, False, False]
