@@ -8,11 +8,10 @@ so a changed input is normalized again.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.learners import Catalogue, list_buffers
@@ -24,17 +23,15 @@ from quarry.sources.tables import read_table, table_path
 _WRITTEN: dict[tuple, str] = {}
 
 
-def _stamp(path: str):
-    try:
-        st = os.stat(path)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return None
+def _stamp(spark: SparkSession, path: str) -> tuple:
+    """Number, size and last change of a table's files, on any file system that Spark reads."""
+    files = spark.read.format("binaryFile").load(path)
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime")).first())
 
 
 def written_table(spark: SparkSession, name: str, source: str, build) -> DataFrame:
     """Write ``build()`` once per session and source, then read it back."""
-    key = (spark.sparkContext.applicationId, name, source, _stamp(source))
+    key = (spark.sparkContext.applicationId, name, source, _stamp(spark, source))
     path = _WRITTEN.get(key)
     if path is None:
         path = scratch_path(spark, name)

@@ -36,7 +36,8 @@ def scratch_root(spark: SparkSession) -> str:
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``), which
     a cluster points at shared storage.  Only when the session has none, as in
-    a local test run, a fresh local folder is created and registered.
+    a local test run, a fresh local folder is created and registered; a cluster
+    without one is an error, since executors could not read each other's tables.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +45,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

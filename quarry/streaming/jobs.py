@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,9 +51,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The batches written so far; none when the first one has not made the folder yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
