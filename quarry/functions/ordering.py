@@ -76,17 +76,3 @@ def number_in_file_order(df: DataFrame, file_col: str, line_col: str, seq_col: s
     return (local.join(offsets, [file_col, blk], "inner")
             .withColumn(seq_col, (F.col("_before__n") + F.col("_r")).cast("bigint"))
             .drop(blk, "_r", "_before__n"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy row work over all cores when the input has fewer partitions.
-
-    A small table stored as one file is read as one partition; parsing it
-    would then use one core.  Inputs already split into at least as many
-    partitions as the cluster has cores are returned unchanged, so on large
-    inputs this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

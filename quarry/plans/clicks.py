@@ -230,8 +230,7 @@ def ucb1_batched_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_result(counters: DataFrame, with_total: bool) -> DataFrame:
     final = counters.where(F.col("final")).select("segment", "lines", "evaluations", "clicks")
     if with_total:
-        total = final.agg(F.sum("lines").alias("lines"), F.sum("evaluations").alias("evaluations"),
-                          F.sum("clicks").alias("clicks")).select(F.lit(None).cast("int").alias("segment"), "*")
+        total = final.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "evaluations", "clicks")]).select(F.lit(None).cast("int").alias("segment"), "*")
         final = final.unionByName(total)
     return final.select("segment", F.col("lines").cast("bigint").alias("lines"),
                         F.col("evaluations").cast("bigint").alias("evaluations"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.ordering import number_in_file_order, spread
+from quarry.functions.ordering import number_in_file_order
 from quarry.functions.text import is_decimal, is_int32, is_int64
 
 LOG_COLUMNS = ["seq", "log_file", "line_no", "ts", "features", "action", "clicked", "candidates"]
@@ -23,7 +23,8 @@ MIN_TOKENS = 9
 _INT = r"[+-]?[0-9]+"
 _DEC = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 # Shape of a valid trimmed line: ts, six decimals, action, any click token, candidates.
-LINE_PATTERN = rf"^{_INT}(\s+{_DEC}){{{N_FEATURES}}}\s+{_INT}\s+\S+(\s+{_INT})*$"
+# The candidates are matched possessively, which takes no stack however many there are.
+LINE_PATTERN = rf"^{_INT}(\s+{_DEC}){{{N_FEATURES}}}\s+{_INT}\s+\S+(?:\s+{_INT})*+$"
 
 
 def _trimmed(line: Column) -> Column:
@@ -68,9 +69,9 @@ def parse_flagged(lines: DataFrame) -> DataFrame:
     null on valid ones.
     """
     # Tokens come out of a one-row generator: filters on them then stay above it,
-    # so each line is split once and only after the rows are spread over the cores.
+    # so each line is split once.
     trimmed = _trimmed(F.col("line"))
-    tok = (spread(lines).select("log_file", "line_no", "line",
+    tok = (lines.select("log_file", "line_no", "line",
                                 F.inline(F.array(F.struct(trimmed.alias("_s"), _tokens(trimmed).alias("_t")))))
            .withColumn("ok", _is_valid(F.col("_s"), F.col("_t"))))
     t = F.col("_t")

@@ -185,11 +185,11 @@ def test_log_files_round_trip_through_ingest(spark, sf001):
     assert sorted(map(repr, back.select(*cols).collect())) == sorted(map(repr, log.select(*cols).collect()))
     # a catalogue file in the original layout: id, a tab and a space, six numbers, trailing space
     art = scratch_path(spark, "articles-file-test")
-    rows = ["109498\t 1 0.3 0.2 0.1 0.2 0.2 ", "109509\t 1 0.1 0.1 0.1 0.1 0.6 ", "109498\t 0.5 0.9 0.0 0.0 0.1 0.0 ",
-            "109510\t 1 0.2 x 0.1 0.1 0.6 "]
+    rows = ["700001\t 1 0.3 0.2 0.1 0.2 0.2 ", "700002\t 1 0.1 0.1 0.1 0.1 0.6 ", "700001\t 0.5 0.9 0.0 0.0 0.1 0.0 ",
+            "700003\t 1 0.2 x 0.1 0.1 0.6 "]
     spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(art)
     cat = {r.article_id: r.features for r in scan_articles(read_article_file(spark, art)).collect()}
-    assert cat == {109498: [1.0, 0.9, 0.0, 0.0, 0.1, 0.0], 109509: [1.0, 0.1, 0.1, 0.1, 0.1, 0.6]}
+    assert cat == {700001: [1.0, 0.9, 0.0, 0.0, 0.1, 0.0], 700002: [1.0, 0.1, 0.1, 0.1, 0.1, 0.6]}
 
 
 def test_alpha_from_delta():
@@ -268,3 +268,16 @@ def test_policy_regret_curve_on_odd_rows(spark, odd):
         key = (r.policy, r.alpha, r.batch_size)
         finals[key] = max(finals.get(key, 0), r.lines)
     assert len(finals) == 8 and set(finals.values()) == {n}
+
+
+@pytest.mark.parametrize("last,valid", [("7", True), ("x", False)])
+def test_very_long_candidate_list(spark, last, valid):
+    line = "100 1 0.2 0.2 0.2 0.2 0.2 1 1 " + "123456 " * 100_000 + last
+    log, rejects = log_from_lines(spark, [line])
+    assert (log.count(), rejects.count()) == ((1, 0) if valid else (0, 1))
+
+
+def test_overall_row_without_events(spark):
+    """All events of a log may fall into the skipped prefix."""
+    none = spark.createDataFrame([], "segment int, lines long, evaluations long, clicks long, final boolean")
+    assert [tuple(r) for r in plans.segment_result(none, True).collect()] == [(None, 0, 0, 0, None)]

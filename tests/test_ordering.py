@@ -48,12 +48,3 @@ def test_running_totals_match_window(spark, rows, block):
     assert got == {r.seq: (r.n, r.cl) for r in want.collect()}
     glob = running_totals(df, [], "seq", {"i": F.lit(1)}, block=block)
     assert {r.seq: r.i for r in glob.collect()} == {s: s for s, _, _ in data}
-
-
-def test_spread_only_splits_small_inputs(spark):
-    from quarry.functions.ordering import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores + 3)
-    assert spread(many) is many
