@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.language import identify_language
 from quarry.llm.language_model import language_model_scores
+from quarry.llm.licenses import scan_licenses
 from quarry.llm.mixing import mixing_rates
 from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.packing import pack_documents
@@ -38,6 +39,11 @@ def toxicity_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
 
 
+def licenses_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their places."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
 def quality_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdict on all documents; those labelled as good are the trusted ones."""
     trusted = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")

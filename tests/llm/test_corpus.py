@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import language, packing, quality, sharding, toxicity, vectors
 from quarry.llm.language_model import language_model_scores
+from quarry.llm.licenses import RULES, SENTENCES, scan_licenses
 from quarry.llm.mixing import mix_documents, mixing_rates
 from quarry.llm.near_duplicates import near_duplicate_groups
 
@@ -112,6 +113,31 @@ def test_toxicity_finds_invented_insults(spark, odd_docs):
     assert {r["score"] for r in none.collect()} == {0.0}
 
 
+# Invented documents around real licence sentences: wrapped comment lines, a list, notices in prose, and near misses.
+LICENSED = {
+    "Some prose without a stop\nReleased under the MIT License.\nMore prose": ["MIT"],
+    "# " + "\n# ".join(re.findall(r".{1,60}(?:\s|$)", " ".join(SENTENCES[k] for k in ("mit-grant", "mit-notice")))): ["MIT"],
+    "\n".join(f"{i}. {SENTENCES[k]}" for i, k in enumerate(("bsd-grant", "bsd-source", "bsd-binary"))): ["BSD-2-Clause"],
+    "\n".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")): ["BSD-3-Clause"],
+    SENTENCES["bsd-grant"] + " Something else. " + SENTENCES["bsd-source"] + SENTENCES["bsd-binary"]: [],
+    "// SPDX-License-Identifier: GPL-3.0-or-later\ncode\nLicensed under CC BY-NC 4.0. Licensed under CC BY 4.0!": ["CC-BY-4.0", "CC-BY-NC-4.0", "GPL-3.0-or-later"],
+    "She was released under the bridge. A driving license costs money.": [],
+}
+
+
+def test_licenses_follow_the_rules(spark, docs, odd_docs):
+    table = spark.createDataFrame(list(enumerate(LICENSED)), "doc_id long, text string")
+    got = rows(scan_licenses(table))
+    assert [got[i]["licenses"] for i in range(len(LICENSED))] == list(LICENSED.values())
+    notice, text = got[0]["notices"][0], list(LICENSED)[0]
+    assert text[notice["start"]:notice["start"] + notice["length"]] == "Released under the MIT License"
+    assert {licence for licence, _ in RULES} >= {name for found in LICENSED.values() for name in found}
+    assert all(r["licenses"] == [] and r["notices"] == [] for r in scan_licenses(odd_docs).collect())
+    assert scan_licenses(odd_docs.limit(0)).count() == 0
+    named = docs.where("text rlike '(?m)^(Released under the MIT License|Licensed under CC BY-NC 4.0|Licensed under the Apache License, Version 2.0)[.]$'")
+    assert scan_licenses(named).where("size(licenses) = 0").count() == 0
+
+
 def test_language_on_held_out_documents(docs, odd_docs):
     got = language.identify_language(docs.where("doc_id % 4 = 0"), docs.where("doc_id % 4 <> 0"))
     assert got.join(docs, "doc_id").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
