@@ -191,10 +191,6 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
     frozen = [lrn.freeze() for lrn, _ in learners]
     block_models = [frozen[0]] if keep_models else []
     per_step = [np.zeros((n_steps, 3), dtype=np.int64) for _ in range(n)] if keep_steps else []
-    if 0 < step < CHUNK_EVENTS:
-        run = _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps, per_step)
-        run.step, run.step_counts = step, per_step
-        return run
     for j in range(n_steps):
         bc = spark.sparkContext.broadcast((catalogue, [(type(l), m) for (l, _), m in zip(learners, frozen)]))
         chunk = steps.where(F.col("_step") == j).drop("_step")
@@ -226,49 +222,6 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
     return BatchedRun(lines, evals, clicks, block_models, step, per_step)
 
 
-def _replay_chunks(spark, steps, catalogue, learners, frozen, block_models, step, n_steps, per_step) -> BatchedRun:
-    """Small steps: replay chunks of consecutive steps, each learner's chunk sequentially in one task.
-
-    A chunk holds about ``CHUNK_EVENTS`` events, so a task's input stays
-    bounded.  Learners are independent, so a chunk's rows are copied once per
-    learner (a generator, no join) and partitioned by learner: each task
-    carries only its own learners, which travel to the task and back between
-    chunks, so a block may span chunks.  This replaces one Spark job per
-    small step by one per chunk.
-    """
-    import pickle
-
-    learners = [(lrn, b) for lrn, b in learners]
-    for lrn, _ in learners:
-        lrn.pending = []
-    n = len(learners)
-    counters = np.zeros((n, 3))
-    per_chunk = max(1, CHUNK_EVENTS // step)
-    for c0 in range(0, n_steps, per_chunk):
-        c1 = min(n_steps, c0 + per_chunk)
-        bc = spark.sparkContext.broadcast((catalogue, learners, frozen, n_steps))
-        chunk = (steps.where((F.col("_step") >= c0) & (F.col("_step") < c1)).drop("_step")
-                 .withColumn("_learner", F.explode(F.array(*[F.lit(i) for i in range(n)])))
-                 .repartition(n, "_learner").sortWithinPartitions("_learner", "seq"))
-        out = chunk.mapInArrow(_chunk_kernel(bc, step), "learner INT, state BINARY").collect()
-        bc.unpersist()
-        learners, frozen = list(learners), list(frozen)
-        for row in out:
-            i = row["learner"]
-            lrn_b, fz, c, models, step_rows = pickle.loads(row["state"])
-            learners[i], frozen[i] = lrn_b, fz
-            counters[i] += c
-            if per_step:
-                for j, counts in step_rows:
-                    per_step[i][j] += counts
-            if i == 0:
-                block_models.extend(m for _, m in models)
-    for lrn, _ in learners:
-        lrn.pending = []
-    return BatchedRun([int(x) for x in counters[:, 0]], [int(x) for x in counters[:, 1]],
-                      [int(x) for x in counters[:, 2]], block_models)
-
-
 # Task rows a step may send straight to the driver before Spark sums them.
 MAX_DIRECT_PARTIALS = 64
 
@@ -357,72 +310,6 @@ def _step_kernel(bc):
     return run
 
 
-# Events one sequential task replays when refresh steps are small (see replay_batched).
-CHUNK_EVENTS = 100_000
-
-
-def _chunk_kernel(bc, step: int):
-    """Replay one chunk for the learners whose rows reach this task, refreshing at their block ends."""
-    import pickle
-
-    def replay_one(cat, lrn, b, frozen, n_steps, table):
-        counters = np.zeros(3)
-        models, step_rows = [], []
-        seq = table.column("seq").to_numpy()
-        steps = (seq - 1) // step
-        bounds = np.flatnonzero(np.r_[True, steps[1:] != steps[:-1], True])
-        for a, z in zip(bounds[:-1], bounds[1:]):
-            j = int(steps[a])
-            rb = table.slice(a, z - a).combine_chunks().to_batches()[0]
-            X = features_from_arrow(rb.column(rb.schema.get_field_index("features")))
-            prep = prepare(*list_buffers(rb.column(rb.schema.get_field_index("candidates"))), cat)
-            action = rb.column(rb.schema.get_field_index("action")).to_numpy(zero_copy_only=False).astype(np.int64)
-            reward = rb.column(rb.schema.get_field_index("clicked")).to_numpy(zero_copy_only=False).astype(np.float64)
-            has, chosen, _ = choose_prepared(prep, X, frozen)
-            m = has & (chosen == action)
-            counts = np.array([rb.num_rows, m.sum(), (m & (reward > 0)).sum()], dtype=np.int64)
-            counters += counts
-            step_rows.append((j, counts))
-            if m.any():
-                idx = cat.lookup(chosen[m])
-                lrn.pending.append(grouped_stats(type(lrn), cat, idx, X[m], reward[m]))
-            if ((j + 1) * step) % b == 0 and j + 1 < n_steps:
-                _absorb_groups(lrn, lrn.pending)
-                lrn.pending = []
-                frozen = lrn.freeze()
-                models.append((j + 1, frozen))
-        return frozen, counters, models, step_rows
-
-    def run(batches):
-        cat, learners, frozen, n_steps = bc.value
-        tables: dict[int, list] = {}
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            ids = rb.column(rb.schema.get_field_index("_learner")).to_numpy(zero_copy_only=False)
-            for li in np.unique(ids):
-                part = rb.filter(pa.array(ids == li)) if len(np.unique(ids)) > 1 else rb
-                tables.setdefault(int(li), []).append(part)
-        for li, parts in sorted(tables.items()):
-            lrn, b = learners[li]
-            table = pa.Table.from_batches(parts)
-            fz, counters, models, step_rows = replay_one(cat, lrn, b, frozen[li], n_steps, table)
-            payload = pickle.dumps(((lrn, b), fz, counters, models, step_rows))
-            yield pa.RecordBatch.from_arrays([pa.array([li], type=pa.int32()), pa.array([payload], type=pa.binary())],
-                                             names=["learner", "state"])
-    return run
-
-
-def _absorb_groups(learner, groups):
-    if not groups:
-        return
-    keys = np.concatenate([g[0] for g in groups])
-    sums = np.concatenate([g[1] for g in groups])
-    shared = [g[2] for g in groups if g[2] is not None]
-    uniq, tot = _sum_by_index(keys, sums)
-    learner.absorb(uniq, tot, np.sum(shared, axis=0) if shared else None)
-
-
 def batched_picks(spark: SparkSession, log: DataFrame, catalogue: Catalogue, block_models: list,
                   batch_size: int) -> DataFrame:
     """Per-event picks (seq, chosen, matched) of a batched replay, from the model of each block.

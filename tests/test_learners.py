@@ -267,26 +267,21 @@ def test_hybrid_batched_matches_loop(spark, sf001, events):
     assert (got.lines, got.evaluations, got.clicks) == (len(rows), ev, cl)
 
 
-def test_chunked_and_per_step_replays_agree(spark, sf001, monkeypatch):
+def test_learners_replayed_together_equal_each_alone(spark, sf001):
+    """Together they advance in steps of 1000 events; alone, each in steps of its own block."""
     from quarry.operators import replay
     log = plans.replay_log(spark, sf001)
     cat = plans.catalogue(spark, sf001)
-
-    def run():
-        r = replay.replay_batched(spark, log, cat, [(UCB1Learner(cat), 3000), (LinUCBLearner(cat, 0.835), 2000),
-                                                     (HybridLearner(cat, 0.835), 5000)], keep_models=True,
-                                  keep_steps=True)
-        picks = batched_picks(spark, log, cat, r.block_models, 3000)
-        for i, counts in enumerate(r.step_counts):
-            assert tuple(counts.sum(axis=0)) == (r.lines[i], r.evaluations[i], r.clicks[i])
-        steps = [c.tolist() for c in r.step_counts]
-        return r.lines, r.evaluations, r.clicks, sorted(map(tuple, picks.collect())), steps
-
-    chunked = run()
-    monkeypatch.setattr(replay, "CHUNK_EVENTS", 0)
-    assert run() == chunked
-    monkeypatch.setattr(replay, "CHUNK_EVENTS", 2500)
-    assert run() == chunked
+    made = [(lambda: UCB1Learner(cat), 3000), (lambda: LinUCBLearner(cat, 0.835), 2000), (lambda: HybridLearner(cat, 0.835), 5000)]
+    together = replay.replay_batched(spark, log, cat, [(make(), b) for make, b in made], keep_models=True, keep_steps=True)
+    for i, (make, b) in enumerate(made):
+        alone = replay.replay_batched(spark, log, cat, [(make(), b)], keep_models=True)
+        counters = (alone.lines[0], alone.evaluations[0], alone.clicks[0])
+        assert counters == (together.lines[i], together.evaluations[i], together.clicks[i])
+        assert tuple(together.step_counts[i].sum(axis=0)) == counters
+        if i == 0:
+            picks = [sorted(map(tuple, batched_picks(spark, log, cat, r.block_models, b).collect())) for r in (alone, together)]
+            assert picks[0] == picks[1] and sum(matched for _, _, matched in picks[0]) == counters[1]
 
 
 def test_exploration_weight_changes_the_pick(spark):
