@@ -55,18 +55,52 @@ def candidate_positions(log: DataFrame) -> DataFrame:
             .select("seq", (F.col("_p") + 1).cast("int").alias("pos"), "article_id"))
 
 
+# Rows of a per-article table that may be sent to every task.
+MAX_BROADCAST_ROWS = 1 << 20
+
+
+def _per_article(table: DataFrame) -> DataFrame:
+    """A per-article table to join candidates with: sent to every task up to ``MAX_BROADCAST_ROWS`` rows, shuffled beyond.
+
+    One article may be a candidate of every event, so a shuffle of the candidates by article is worth avoiding.
+    """
+    table = checkpointed(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def candidate_scores(log: DataFrame, scores: DataFrame) -> DataFrame:
     """(seq, pos, article_id, score) for candidates that have a score."""
-    return candidate_positions(log).join(scores.select("article_id", "score"), "article_id", "inner") \
+    return candidate_positions(log).join(_per_article(scores.select("article_id", "score")), "article_id", "inner") \
         .select("seq", "pos", "article_id", "score")
 
 
 def unknown_candidates(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     """(seq, pos, article_id) for candidates missing from the catalogue."""
-    return candidate_positions(log).join(catalogue.select("article_id"), "article_id", "left_anti") \
+    return candidate_positions(log).join(_per_article(catalogue.select("article_id")), "article_id", "left_anti") \
         .select("seq", "pos", "article_id")
 
 
+def exposure(log: DataFrame) -> DataFrame:
+    """(article_id, offered, shown, expected, ratio, z): how often each candidate was shown against a uniform choice.
+
+    Replay gives unbiased click rates only if the log chose uniformly among the candidates.  Events whose
+    action is not a candidate are left out.  An article in k of an event's m positions is expected there k / m
+    times; ``z`` is the distance from the expected number in standard deviations, null where none is possible.
+    """
+    usable = log.where(F.array_contains("candidates", F.col("action")))
+    once = F.array_distinct("candidates")
+    # Positions are counted only where a list holds an article twice, which keeps long lists cheap.
+    each = F.when(F.size(once) == F.size("candidates"), F.transform(once, lambda a: F.struct(a.alias("id"), F.lit(1).alias("k")))) \
+        .otherwise(F.transform(once, lambda a: F.struct(a.alias("id"), F.size(F.filter("candidates", lambda c: c == a)).alias("k"))))
+    offers = usable.select("action", F.size("candidates").alias("_m"), F.explode(each).alias("_c")).select(
+        F.col("_c.id").alias("article_id"), (F.col("_c.id") == F.col("action")).alias("_shown"), (F.col("_c.k") / F.col("_m")).alias("_p"))
+    sums = offers.where(F.col("article_id").isNotNull()).groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("offered"), F.count_if("_shown").alias("shown"), F.sum("_p").alias("expected"),
+        F.sum(F.col("_p") * (1 - F.col("_p"))).alias("_var"))
+    return sums.select("article_id", "offered", "shown", "expected", (F.col("shown") / F.col("expected")).alias("ratio"),
+                       F.when(F.col("_var") > 0, F.round((F.col("shown") - F.col("expected")) / F.sqrt("_var"), 6)).alias("z"))
+
+
 def log_skip(log: DataFrame, n: int) -> DataFrame:
     """Drop the first n events entirely and renumber the rest from 1."""
     return log.where(F.col("seq") > n).withColumn("seq", F.col("seq") - F.lit(n))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ascii_words, first_char
+from quarry.session import checkpointed
 
 
 def tokenize(lines: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -67,3 +68,23 @@ def letter_preview(counts: DataFrame, lower: int, upper: int) -> DataFrame:
     return (first_two.groupBy("letter")
             .agg(F.min_by("entry", "_r").alias("_e1"), F.max_by("entry", "_r").alias("_e2"), F.count(F.lit(1)).alias("_n"))
             .select("letter", F.concat(F.col("_e1"), F.when(F.col("_n") > 1, F.col("_e2")).otherwise(F.lit("FALSE"))).alias("preview")))
+
+
+def file_keywords(lines: DataFrame, n_files: int, k: int = 10) -> DataFrame:
+    """(path, words, distinct_words, keywords) of every file with words.
+
+    ``keywords`` are the k words that set a file apart, best first: a word that occurs c times weighs
+    c ln(n_files / files with the word), and words found in every file are none.  Weights equal to nine
+    decimals are ordered by word.
+    """
+    counts = checkpointed(lines.select("path", F.explode(ascii_words(F.col("text"))).alias("word"))
+                          .groupBy("path", "word").agg(F.count(F.lit(1)).alias("cnt")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < n_files)
+    weight = F.round(F.col("cnt") * F.log(F.lit(n_files) / F.col("files")), 9)
+    best = Window.partitionBy("path").orderBy(F.desc("_weight"), F.asc("word"))
+    top = (counts.join(spread, "word").withColumn("_weight", weight)
+           .withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
+           .groupBy("path").agg(F.array_sort(F.collect_list(F.struct("_r", "word"))).alias("_top")))
+    totals = counts.groupBy("path").agg(F.sum("cnt").alias("words"), F.count(F.lit(1)).alias("distinct_words"))
+    return totals.join(top, "path", "left").select(
+        "path", "words", "distinct_words", F.coalesce(F.col("_top.word"), F.array().cast("array<string>")).alias("keywords"))

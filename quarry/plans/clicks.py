@@ -19,6 +19,7 @@ from quarry.session import scratch_path
 from quarry.sources.click_log import (LOG_COLUMNS, export_log, number_log, parse_flagged, parse_log_lines,
                                      scan_articles, split_flagged)
 from quarry.sources.tables import read_table
+from quarry.sources.text_files import line_counts, read_article_file, read_log_files
 
 # Parameters of the project's evaluations.
 FIRST_DAY = "/2026-06-01/"     # training events come from the first day's log files
@@ -109,6 +110,11 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return bandit.candidate_scores(log, bandit.ucb1_scores(log, catalogue_df(spark, data_dir)))
 
 
+def replay_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per article, how often the log showed it against a uniform choice among the candidates."""
+    return bandit.exposure(replay_log(spark, data_dir))
+
+
 def log_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without its first 1000 events, renumbered from 1."""
     return bandit.log_skip(replay_log(spark, data_dir), SKIP).select(*LOG_COLUMNS)
@@ -136,6 +142,26 @@ def random_replay_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return bandit.replay_ctr(bandit.random_choose(replay_log(spark, data_dir), SEED), BURN_IN)
 
 
+def describe_log_files(spark: SparkSession, log_path: str, articles_path: str, out_path: str) -> DataFrame:
+    """The condition of every log file in a folder of text logs, and its click rate under the random baseline.
+
+    Returns (log_file, lines, events, outside, unknown, evaluations, clicks, ctr): ``events`` are the valid
+    lines, ``outside`` those whose action is not a candidate and ``unknown`` those with a candidate that the
+    catalogue file lacks.  Events and rejected lines are written under ``out_path``.
+    """
+    log = run_ingest(spark, read_log_files(spark, log_path), out_path)
+    cat = catalogue_from(read_article_file(spark, articles_path))
+    picks = bandit.random_choose(with_known(spark, log, cat, ("seq", "log_file", "action", "clicked", "candidates")), SEED)
+    inside = F.coalesce(F.array_contains("candidates", F.col("action")), F.lit(False))
+    counted = picks.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(~inside).alias("outside"),
+        F.count_if(F.size("known") < F.size("candidates")).alias("unknown"), F.count_if("matched").alias("evaluations"),
+        F.count_if(F.col("matched") & F.col("clicked")).alias("clicks"))
+    return (line_counts(spark, log_path, "log_file").join(counted, "log_file", "left")
+            .na.fill(0, ["events", "outside", "unknown", "evaluations", "clicks"])
+            .withColumn("ctr", bandit.ctr(F.col("clicks"), F.col("evaluations"))))
+
+
 # ---- the shipped UCB1 program ---------------------------------------------------
 
 def shipped_decisions(spark: SparkSession, log: DataFrame, cat) -> DataFrame:
@@ -505,6 +531,18 @@ SELECT seq, chosen, candidates FROM decisions
 WHERE chosen IS NULL OR NOT coalesce(list_contains(candidates, chosen), false)
 """
 
+REPLAY_BIAS_CHECK_SQL = LOG_CTES + """
+, usable AS (SELECT * FROM log WHERE list_contains(candidates, action))
+, offers AS (
+  SELECT seq, article_id, any_value(action) = article_id AS shown, count(*)::DOUBLE / any_value(len(candidates)) AS p
+  FROM (SELECT seq, action, candidates, unnest(candidates) AS article_id FROM usable)
+  WHERE article_id IS NOT NULL GROUP BY seq, article_id)
+SELECT article_id, count(*)::BIGINT AS offered, count(*) FILTER (WHERE shown)::BIGINT AS shown, sum(p) AS expected,
+       count(*) FILTER (WHERE shown) / sum(p) AS ratio,
+       CASE WHEN sum(p * (1 - p)) > 0 THEN round((count(*) FILTER (WHERE shown) - sum(p)) / sqrt(sum(p * (1 - p))), 6) END AS z
+FROM offers GROUP BY article_id
+"""
+
 REPLAY_MATCHES_SQL = LOG_CTES + _RANDOM + """
 SELECT seq, log_file, line_no, ts, features, action, clicked, candidates FROM decisions WHERE chosen = action
 """

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
-from quarry.session import scratch_path
+from quarry.session import checkpointed, scratch_path
 from quarry.sources.counts import parse_count_lines, read_count_files, write_counts
 from quarry.sources.tables import read_table
+from quarry.sources.text_files import line_counts
 
 # Bounds and size of the concise dictionary as the project runs it.
 LOWER, UPPER, TOP_K = 5, 500, 20
@@ -24,6 +25,20 @@ def run_word_count(spark: SparkSession, lines: DataFrame, out_path: str) -> Data
     return spark.read.schema("word STRING, cnt BIGINT").option("sep", "\t").csv(out_path)
 
 
+def describe_text_files(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    """(path, lines, words, distinct_words, keywords) for every plain text file under ``path``.
+
+    A first look at a folder of documents: how long each is and which words set it apart from the others.
+    """
+    files = checkpointed(line_counts(spark, path))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    found = ops.file_keywords(lines, files.count(), k)
+    return files.join(found, "path", "left").select(
+        "path", "lines", F.coalesce("words", F.lit(0)).cast("bigint").alias("words"),
+        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
+        F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"))
+
+
 def run_concise_dictionary(count_lines: DataFrame, out_path: str, lower: int, upper: int, k: int) -> DataFrame:
     """Build the concise dictionary from count-file lines and write it.
 

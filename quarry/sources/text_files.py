@@ -34,6 +34,12 @@ def text_scan(spark: SparkSession, path: str, file_col: str = "path", line_col:
             .select(file_col, (F.col("_before") + F.col("_r")).cast("bigint").alias("line_no"), line_col))
 
 
+def line_counts(spark: SparkSession, path: str, file_col: str = "path") -> DataFrame:
+    """(file, lines) for every file under ``path``; Spark passes over files without a byte."""
+    return (spark.read.text(path).groupBy(F.col("_metadata.file_path").alias(file_col))
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw click-log text files as (log_file, line_no, line), ready for the click-log ingest."""
     return text_scan(spark, path, "log_file", "line")

@@ -1,4 +1,5 @@
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,7 +122,7 @@ def test_partitioning_does_not_change_seq(spark, odd):
 
 ORACLES = [
     "click_log_normalize", "article_scan", "unknown_candidates", "arm_stats", "ucb1_scores", "candidate_scores",
-    "log_skip", "random_choose", "illegal_choices", "replay_matches", "random_replay_ctr", "replay_last_eligible",
+    "log_skip", "replay_bias_check", "random_choose", "illegal_choices", "replay_matches", "random_replay_ctr", "replay_last_eligible",
     "ctr_curve", "arm_history", "shipped_replay_skips", "ucb1_frozen_replay", "click_log_ingest", "shipped_replay_job",
 ]
 
@@ -281,3 +282,56 @@ def test_overall_row_without_events(spark):
     """All events of a log may fall into the skipped prefix."""
     none = spark.createDataFrame([], "segment int, lines long, evaluations long, clicks long, final boolean")
     assert [tuple(r) for r in plans.segment_result(none, True).collect()] == [(None, 0, 0, 0, None)]
+
+
+def test_condition_of_log_files(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    v = "1 0.2 0.2 0.2 0.2 0.2"
+    # Made-up log lines: one candidate, so the random pick is known.
+    (logs / "a.log").write_text(f"100 {v} 1 1 1\n100 {v} 1 0 2\nnot a line\n101 {v} 9 0 9\n")
+    (logs / "b.log").write_text("broken\n")
+    (logs / "c.log").write_text("\n")
+    (tmp_path / "articles.txt").write_text(f"1\t {v} \n2\t {v} \n")
+    found = plans.describe_log_files(spark, str(logs), str(tmp_path / "articles.txt"), scratch_path(spark, "log-files-test"))
+    rows = {r.log_file.split("/")[-1]: tuple(r)[1:] for r in found.collect()}
+    assert rows == {"a.log": (4, 3, 1, 1, 2, 1, 0.5), "b.log": (1, 0, 0, 0, 0, 0, None), "c.log": (1, 0, 0, 0, 0, 0, None)}
+
+
+def test_exposure_counts_repeated_candidates(spark):
+    log = spark.createDataFrame([(1, [1, 1, 2]), (2, [1, 2]), (3, [3]), (9, [1, 2])], "action int, candidates array<int>")
+    rows = {r.article_id: tuple(r)[1:] for r in bandit.exposure(log).collect()}
+    assert set(rows) == {1, 2, 3}
+    assert rows[1][:2] == (2, 1) and rows[1][2] == pytest.approx(2 / 3 + 1 / 2)
+    assert rows[2][:2] == (2, 1) and rows[2][2] == pytest.approx(1 / 3 + 1 / 2)
+    assert rows[3] == (1, 1, 1.0, 1.0, None)
+
+
+def _scores_by_hand(cat, seen, alpha, x):
+    """LinUCB scores from the plain formula; ``seen`` maps an article to its (features, clicked) rows."""
+    out = {}
+    for a in cat.ids:
+        A, b = np.eye(6), np.zeros(6)
+        for f, clicked in seen.get(int(a), []):
+            A += np.outer(f, f)
+            b += clicked * np.asarray(f)
+        inverse = np.linalg.inv(A)
+        out[int(a)] = x @ inverse @ b + alpha * np.sqrt(x @ inverse @ x)
+    return out
+
+
+def test_linucb_picks_against_the_formula(spark, sf001):
+    cat = plans.catalogue(spark, sf001)
+    rows = plans.replay_log(spark, sf001).orderBy("seq").collect()
+    seen = {}
+    for r in rows:
+        if plans.FIRST_DAY in r.log_file:
+            seen.setdefault(r.action, []).append((r.features, r.clicked))
+    picks = {r.seq: r for r in plans.linucb_choose(spark, sf001).collect()}
+    later = [r for r in rows if plans.FIRST_DAY not in r.log_file]
+    assert len(picks) == len(later)
+    for r in later[::97]:
+        scores = _scores_by_hand(cat, seen, plans.ALPHA, np.asarray(r.features))
+        known = [c for c in r.candidates if c in scores]
+        want = max(known, key=lambda c: round(scores[c], 9)) if known else None
+        assert picks[r.seq].chosen == want and picks[r.seq].matched == (want == r.action)

@@ -7,7 +7,7 @@ from quarry.plans import similarity as plans
 
 
 @pytest.mark.parametrize("name", ["corpus_shingle_sets", "minhash_signatures", "lsh_candidates", "near_duplicates_exact",
-                                  "identical_sets", "signature_similarity", "lsh_sweep", "near_duplicate_clusters"])
+                                  "identical_sets", "signature_similarity", "lsh_sweep", "near_duplicate_group_recall", "near_duplicate_clusters"])
 def test_similarity_oracles(spark, sf001, name):
     assert_matches_sql(getattr(plans, name)(spark, sf001), sf001, getattr(plans, name.upper() + "_SQL"))
 
@@ -76,6 +76,19 @@ def test_corpus_near_duplicates_law(spark, sf001):
     assert pairs.where(F.col("jaccard") < 0.8).count() == 0
 
 
+def test_corpus_near_duplicates_are_found(spark, tmp_path):
+    def word(*at):
+        return "".join(chr(97 + i) for i in at)
+
+    # Ten documents of 26 words; each has a copy in other letter case with one word changed.
+    docs = {f"d{i}": [word(i, j, j) for j in range(26)] for i in range(10)}
+    docs |= {f"e{i}": [w.upper() for w in docs[f"d{i}"][1:]] + ["other"] for i in range(10)}
+    rows = [(p, k + 1, " ".join(ws[k * 13:k * 13 + 13])) for p, ws in docs.items() for k in range(2)]
+    spark.createDataFrame(rows, "path string, line_no bigint, text string").write.parquet(str(tmp_path / "corpus_lines.parquet"))
+    found = {(r.path_a, r.path_b): r.jaccard for r in plans.corpus_near_duplicates(spark, str(tmp_path)).collect()}
+    assert found == {(f"d{i}", f"e{i}"): pytest.approx(25 / 27) for i in range(10)}
+
+
 @pytest.mark.parametrize("bucket_rows", [1, 2, 3, 1000])
 def test_salted_pairs_make_every_pair_once(spark, bucket_rows):
     from itertools import combinations

@@ -144,3 +144,20 @@ def test_command_line_lists_jobs():
     jobs = available_jobs()
     assert {"word_count_job", "policy_sweep", "near_duplicates", "svm_train", "stream_replay"} <= set(jobs)
     assert len(jobs) >= 58
+
+
+def test_text_files_in_a_folder(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"Oak oak pine\r\n\rbirch\n")
+    (tmp_path / "b.txt").write_bytes(b"pine OAK oak elm elm")
+    (tmp_path / "c.txt").write_bytes(b"pine\n\n12\n")
+    (tmp_path / "d.txt").write_bytes(b"\n")
+    (tmp_path / "empty.txt").write_bytes(b"")
+    rows = {r.path.split("/")[-1]: tuple(r)[1:] for r in plans.describe_text_files(spark, str(tmp_path)).collect()}
+    assert rows == {"a.txt": (3, 4, 3, ["birch", "oak", "pine"]), "b.txt": (1, 5, 3, ["elm", "oak", "pine"]),
+                    "c.txt": (3, 1, 1, ["pine"]), "d.txt": (1, 0, 0, [])}
+
+
+def test_words_of_every_file_are_no_keywords(spark):
+    lines = spark.createDataFrame([("x", "fir ash ash"), ("y", "fir"), ("y", None)], "path string, text string")
+    rows = {r.path: (r.words, r.distinct_words, r.keywords) for r in ops.file_keywords(lines, 2, k=1).collect()}
+    assert rows == {"x": (3, 2, ["ash"]), "y": (1, 1, [])}
