@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpointed
 
-BUCKETS = 8192
-LEAST_SCORE = -0.12
+BUCKETS = 1 << 18
+LEAST_SCORE = -0.2
+PRIOR = 3
 MOST_TRUSTED = 10_000
 
 
@@ -44,8 +45,10 @@ def _bucket(gram: Column) -> Column:
 
 
 def gram_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """For each bucket, the log ratio of its share among trusted documents to its share in the corpus.
+    """For each bucket, the log ratio of its count among trusted documents to the count expected from the corpus.
 
+    PRIOR is added to both, so that a rare n-gram says little and the scores of good texts stay near 0 in small
+    and large corpora.
     The corpus counts cover every document; of ``trusted`` (doc_id), the MOST_TRUSTED ids with the smallest
     hash are used, so the list sent to the executors is bounded.  Without trusted documents all ratios are 0.
     """
@@ -53,14 +56,13 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED).withColumn("trusted", F.lit(1)))
     counts = (_hashed_words(docs).select("doc_id", F.concat("hashed", "pairs").alias("grams")).join(F.broadcast(ids), "doc_id", "left")
               .select("trusted", F.explode("grams").alias("gram"))
-              .groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("good")).collect())
-    n, good = np.ones(BUCKETS), np.ones(BUCKETS)
-    for row in counts:
-        n[row["bucket"]] += row["n"]
-        good[row["bucket"]] += row["good"]
-    if good.sum() == BUCKETS:
+              .groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("good")).toArrow())
+    n, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    bucket = counts["bucket"].to_numpy()
+    n[bucket], good[bucket] = counts["n"].to_numpy(), counts["good"].to_numpy()
+    if not good.any():
         return [0.0] * BUCKETS
-    return (np.log(good / good.sum()) - np.log(n / n.sum())).round(6).tolist()
+    return np.log((good + PRIOR) / (n * (good.sum() / n.sum()) + PRIOR)).round(4).tolist()
 
 
 def _repeated_words() -> Column:

@@ -99,6 +99,16 @@ def test_quality_counts_equal_plain_ones(docs, odd_docs, spark, sf001):
     assert good > 0.97
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_rejects_poor_documents_at_any_size(spark, data_root, size):
+    """Half of the good labels are trusted; the other half and the poor ones are judged."""
+    table, labels = (spark.read.parquet(f"{data_root}/{size}/{name}.parquet") for name in ("documents", "labels"))
+    trusted = labels.where("quality = 1 and doc_id % 2 = 0")
+    got = quality.judge_quality(table, trusted).where("not base_failed").join(labels, "doc_id").join(trusted, "doc_id", "left_anti")
+    kept = {r["quality"]: r["kept"] for r in got.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.1 and kept[1] > 0.97
+
+
 def test_toxicity_finds_invented_insults(spark, odd_docs):
     """Made-up texts: those with a word beginning in "zork" are marked as toxic."""
     rng = np.random.default_rng(5)
