@@ -80,16 +80,16 @@ def domain_posteriors(docs: DataFrame, names: list[str], chances: np.ndarray) ->
         run, "doc_id long, words long, posterior array<double>")
 
 
-def _rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Rates after the given steps from 1, never below 0."""
+def _rates(posterior: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
+    """Rates after the given steps from 1, never below ``least``."""
     rate = np.ones(len(posterior))
     for step in steps:
-        rate = np.maximum(0.0, rate + posterior @ step)
+        rate = np.maximum(least, rate + posterior @ step)
     return rate
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, rounds: int = 20, close: float = 1e-4) -> list[np.ndarray]:
-    """Gradient steps after which the expected words per domain match ``targets``.
+def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, rounds: int = 20, close: float = 1e-4) -> list[np.ndarray]:
+    """Gradient steps after which the expected words per domain match ``targets``, with no rate below ``least``.
 
     Every round sums words over all documents in Spark and returns one small vector; the steps replay a
     document's rate from its posterior, so no table of rates is rewritten.
@@ -101,7 +101,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray, rounds: int = 20, close:
         for b in batches:
             if len(b):
                 p, n = np.stack(b["posterior"]), b["words"].to_numpy(float)
-                total += (n * _rates(p, steps)) @ p
+                total += (n * _rates(p, steps, least)) @ p
                 square += (p * n[:, None]).T @ p
         yield pd.DataFrame({"at": range(k + k * k), "x": np.concatenate([total, square.ravel()])})
 
@@ -120,7 +120,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
 
     ``weights`` names each domain's share of the words; by default, a domain gets its present share raised to
     ``flatten``, which lifts small domains.  The total is the least at which no domain has to lose words, so
-    documents are repeated rather than dropped.  ``copies`` is the rate rounded up or down by a hash of the
+    documents are repeated rather than dropped: unless a domain is given no weight, no rate is below 1.  ``copies`` is the rate rounded up or down by a hash of the
     id, so that it is right on average.  Without labelled documents, every rate is 1.
     """
     ship_package(docs.sparkSession)
@@ -132,14 +132,15 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     now = np.array([x or 0.0 for x in now])
     share = np.array([weights.get(n, 0.0) for n in names]) if weights else now ** flatten
     wanted = share > 0
-    steps = []
+    steps, least = [], 0.0
     if now.sum() and wanted.any():
         targets = share * (now[wanted] / share[wanted]).max()
-        steps = fit_rates(members, targets)
+        least = float((targets >= now * (1 - 1e-9)).all())
+        steps = fit_rates(members, targets, least)
 
     @F.pandas_udf("double")
     def rate(posterior: pd.Series) -> pd.Series:
-        return pd.Series(_rates(np.stack(posterior), steps).round(3) if len(posterior) else [], dtype=float)
+        return pd.Series(_rates(np.stack(posterior), steps, least).round(3) if len(posterior) else [], dtype=float)
 
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return members.withColumn("rate", rate("posterior")).withColumn("copies", F.floor(F.col("rate") + part).cast("int"))

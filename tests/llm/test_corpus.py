@@ -165,6 +165,18 @@ def test_mixing_meets_its_targets(docs, odd_docs):
     assert mix_documents(odd_docs, labelled.limit(0)).count() == odd_docs.count()
 
 
+def test_mixing_keeps_every_document_of_mixed_language(docs):
+    """Made-up bilingual texts: half of the documents in small languages go on in English."""
+    english = docs.where("lang = 'en' and length(text) > 300").orderBy("doc_id").first()["text"]
+    half = F.substring("text", 1, 300)
+    mixed = docs.withColumn("text", F.when(F.expr("lang <> 'en' and doc_id % 2 = 0"), F.concat(half, F.lit(" " + english[:300]))).otherwise(F.col("text")))
+    got = mixing_rates(mixed, docs.select("doc_id", "text", F.col("lang").alias("domain")))
+    assert got.agg(F.min("rate")).first()[0] >= 1 and got.agg(F.min("copies")).first()[0] >= 1
+    words = np.array(got.select(*[F.sum(F.col("words") * F.col("posterior")[i]) for i in range(4)]).first())
+    mix = np.array(got.select(*[F.sum(F.col("words") * F.col("rate") * F.col("posterior")[i]) for i in range(4)]).first())
+    assert np.allclose(mix / mix.sum(), words ** 0.7 / (words ** 0.7).sum(), atol=0.005)
+
+
 def test_shards_are_even_and_keep_copies_together(docs, odd_docs):
     for table in (docs, odd_docs, docs.limit(0)):
         got = sharding.shard_documents(table).toPandas()
