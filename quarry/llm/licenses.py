@@ -1,7 +1,7 @@
 """Licence notices in documents, recognised by their sentences.
 
 Every sentence is normalised (lower case, words and numbers only) and looked up among known licence
-sentences.  The identifiers found, in reading order, are then matched against ordered rules: a full
+sentences, some of which leave the holder, subject or version open.  The identifiers found, in reading order, are then matched against ordered rules: a full
 licence text is a row of several identifiers, a short notice is one.  Earlier rules win, so the longest
 texts come first (German, Manabe and Inoue, 2010).
 """
@@ -75,11 +75,17 @@ TEXT_RULES = [
     ("GPL-3.0-or-later", ["gpl-terms-3"]),
     ("MPL-2.0", ["mpl-header"]),
 ]
-LICENCES = sorted({*NAMES, *(licence for licence, _ in TEXT_RULES)})
+_GNU = [f"{name}-{use}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for use in ("only", "or-later")]
+LICENCES = sorted({*NAMES, *_GNU, *(licence for licence, _ in TEXT_RULES)})
 RULES = TEXT_RULES + [(licence, [f"notice-{licence}"]) for licence in LICENCES]
 
 _PIECE = re.compile(r"(?:[^\n.!?;:]++|[.!?;:](?!\s|$))++")
 _WORD = re.compile(r"[^\W_]+")
+_ANCHOR = re.compile(r"\b(?:is\s+free\s+software|(?:licensed|released|distributed|available|published)\s+under)\b", re.I)
+_STOP = re.compile(r"[.!?;:]\s|\n\s*\n")
+# What a further condition of a licence speaks of.
+_CONDITION = re.compile(r"\b(?:endorse|promote|advertising|acknowledge?ment|prior\s+written)\b", re.I)
+UNKNOWN = "unknown"
 
 
 def normalised(sentence: str) -> tuple[str, ...]:
@@ -101,6 +107,33 @@ def known_sentences() -> dict[tuple[str, ...], str]:
     return known
 
 
+def _sentence_patterns() -> list[tuple[re.Pattern[str], str | None]]:
+    """Normalised sentences with a variable holder, subject or version; None where the groups name the licence."""
+    names = "|".join(sorted({" ".join(normalised(n)) for found in NAMES.values() for n in found}, key=len, reverse=True))
+    endorse = "be used to endorse or promote products derived from this software without (?:specific )?prior written permission"
+    version = r"version (\d(?: \d)?)"
+    return [(re.compile(pattern), name) for pattern, name in [
+        (rf"neither the names? of (?:\S+ ){{1,25}}?may {endorse}", "bsd-names"),
+        (rf"the names? of (?:\S+ ){{1,25}}?may not {endorse}", "bsd-names"),
+        (r"(?:\S+ ){1,8}?is free software you can redistribute it and or modify it under the terms of the gnu "
+         rf"(?:(?P<kind>lesser|library|affero) )?general public license(?: {version})? as published by the free software foundation"
+         rf"(?: (?:either )?{version} of the license)?(?P<later> or at your option any later version)?", None),
+        (rf"(?:(?:\S+ ){{1,8}}?(?:is|are) )?(?:{'|'.join(_VERBS)}) (?:the |a )?(?:terms of the )?(?P<name>{names})"
+         r"(?: see (?:the )?(?:file )?(?:license|licence|copying)(?: (?:md|txt|rst))?(?: file)?(?: for (?:more )?(?:details|information))?)?", None),
+    ]]
+
+
+def _named(match: re.Match[str]) -> str:
+    """Identifier of the licence that the groups of a matched notice name."""
+    groups = match.groupdict()
+    if "name" in groups:
+        return next(f"notice-{licence}" for licence, names in NAMES.items() if groups["name"] in {" ".join(normalised(n)) for n in names})
+    version = (match[3] or match[2] or "").replace(" ", ".")
+    kind = {"lesser": "LGPL", "library": "LGPL", "affero": "AGPL"}.get(groups["kind"], "GPL")
+    licence = f"{kind}-{version if '.' in version else version + '.0'}-{'or-later' if groups['later'] else 'only'}"
+    return f"notice-{licence}" if licence in LICENCES else UNKNOWN
+
+
 class LicenceScanner:
     """Finds licences in single texts; built once per task."""
 
@@ -109,6 +142,21 @@ class LicenceScanner:
         self.longest: dict[str, int] = {}
         for words in self.known:
             self.longest[words[0]] = max(self.longest.get(words[0], 0), len(words))
+        self.longest |= {"neither": 60, "the": max(60, self.longest.get("the", 0))}
+        self.patterns = _sentence_patterns()
+
+    def identified(self, words: tuple[str, ...], text: str, start: int) -> str | None:
+        """Identifier of a sentence with these normalised words that begins at ``start``."""
+        if words in self.known:
+            return self.known[words]
+        if words[-1:] == ("permission",):
+            joined = " ".join(words)
+            return next((name for pattern, name in self.patterns if name and pattern.fullmatch(joined)), None)
+        anchor = _ANCHOR.search(text, start, start + 200)
+        if not anchor or _STOP.search(text, start, anchor.start()):
+            return None
+        joined = " ".join(words)
+        return next((_named(m) for pattern, name in self.patterns if not name and (m := pattern.fullmatch(joined))), None)
 
     def sentences(self, text: str) -> list[tuple[int, int, str | None]]:
         """(start, end, identifier) of the known sentences in reading order, and None where others lie between.
@@ -124,13 +172,15 @@ class LicenceScanner:
             start, end = pieces[i]
             first = _WORD.search(text, start, end)
             most = self.longest.get(first[0].lower(), 0) if first else 0
+            if first and _ANCHOR.search(text, start, end):
+                most = max(most, 80)
             words: tuple[str, ...] = ()
             best, j = None, i
             while j < len(pieces) and len(words) < most:
                 words += normalised(text[pieces[j][0]:pieces[j][1]])
                 j += 1
-                if words in self.known:
-                    best = (first.start(), pieces[j - 1][1], self.known[words]), j
+                if name := self.identified(words, text, first.start()):
+                    best = (first.start(), pieces[j - 1][1], name), j
             if best:
                 found.append(best[0])
                 i = best[1]
@@ -141,15 +191,23 @@ class LicenceScanner:
         return found
 
     def licences(self, text: str) -> list[tuple[str, int, int]]:
-        """(licence, start, end) in reading order; every known sentence is used by one rule at most."""
+        """(licence, start, end) in reading order; every known sentence is used by one rule at most.
+
+        Known sentences that no rule takes, and a text that goes on with a condition no rule knows, are UNKNOWN.
+        """
         found = self.sentences(text)
         names = [name for _, _, name in found]
         out, i = [], 0
         while i < len(found):
             match = next(((licence, len(rule)) for licence, rule in RULES if names[i:i + len(rule)] == rule), None)
+            size = match[1] if match else 1
+            end = found[i + size - 1][1]
             if match:
-                out.append((match[0], found[i][0], found[i + match[1] - 1][1]))
-            i += match[1] if match else 1
+                more = match[0].startswith("BSD") and size > 1 and _CONDITION.search(text, end, end + 300)
+                out.append((UNKNOWN if more else match[0], found[i][0], end))
+            elif names[i]:
+                out.append((UNKNOWN, found[i][0], end))
+            i += size
         return out
 
 
@@ -157,7 +215,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, licenses, notices): one row per document, from the whole text.
 
     ``notices`` lists every licence found with its place in characters (license, start, length), in reading
-    order; ``licenses`` holds their distinct names, sorted.  Null and empty texts, and texts without a known
+    order, with incomplete or altered texts as "unknown"; ``licenses`` holds the distinct names of the others, sorted.  Null and empty texts, and texts without a known
     notice, give two empty lists; repeated rows are reported each time.
     """
     ship_package(docs.sparkSession)
@@ -173,4 +231,4 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id long, notices array<struct<license string, start long, length long>>").select(
-        "doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
+        "doc_id", F.array_sort(F.array_remove(F.array_distinct("notices.license"), UNKNOWN)).alias("licenses"), "notices")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import language, packing, quality, sharding, toxicity, vectors
 from quarry.llm.language_model import language_model_scores
-from quarry.llm.licenses import RULES, SENTENCES, scan_licenses
+from quarry.llm.licenses import RULES, SENTENCES, LicenceScanner, scan_licenses
 from quarry.llm.mixing import mix_documents, mixing_rates
 from quarry.llm.near_duplicates import near_duplicate_groups
 
@@ -148,6 +148,26 @@ def test_licenses_follow_the_rules(spark, docs, odd_docs):
     assert scan_licenses(named).where("size(licenses) = 0").count() == 0
 
 
+BSD = "\n".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+GNU = ("This {} is free software{} you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public License as published by\n"
+       "the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+
+
+@pytest.mark.parametrize("text, expected", [
+    (BSD + "\n" + SENTENCES["bsd-names"].replace("the copyright holder", "Example Inc."), ["BSD-3-Clause"]),
+    (BSD + "\nNobody may use the name of Example Inc. to promote what they made.", ["unknown"]),
+    (BSD + "\nTHIS SOFTWARE IS PROVIDED AS IS.", ["BSD-2-Clause"]),
+    (SENTENCES["mit-grant"] + "\nSomething else.", ["unknown"]),
+    ("The sun shone. This code is licensed under the MIT License - see the LICENSE.md file for details.", ["MIT"]),
+    ("This code is not licensed under the MIT License.", []),
+    (GNU.format("library", ";", "Lesser", ";", "2.1"), ["LGPL-2.1-or-later"]),
+    (GNU.format("program", ":", "Affero", ",", "3"), ["AGPL-3.0-or-later"]),
+])
+def test_licence_sentences_have_variable_parts(text, expected):
+    """Made-up holders and subjects in real licence sentences."""
+    assert [name for name, _, _ in LicenceScanner().licences(text)] == expected
+
+
 def test_language_on_held_out_documents(docs, odd_docs):
     got = language.identify_language(docs.where("doc_id % 4 = 0"), docs.where("doc_id % 4 <> 0"))
     assert got.join(docs, "doc_id").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
