@@ -1,7 +1,7 @@
-"""Groups of near-duplicate documents by a forest of sorted MinHash signatures.
+"""Groups of near-duplicate documents by MinHash bands of two depths.
 
-Each tree orders the documents by its own MinHash values.  Documents that share a prefix of that order
-form a region; a crowded region is cut at a longer prefix.  Neighbours in a region are candidates, and
+Each tree has its own MinHash values.  Documents that share the first few of them form a region; a crowded
+region is cut once, at a longer prefix.  Neighbours in a region are candidates, and
 every link is confirmed on the full shingle sets.  Work on a region is done in blocks of bounded size:
 first within blocks, then between blocks for the documents that their region's largest group has not
 taken in yet, so a crowd of near copies costs few comparisons and no list of all its pairs.
