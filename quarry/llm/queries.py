@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.hard_negatives import hard_negatives
+from quarry.llm.importance import resample
 from quarry.llm.language import identify_language
 from quarry.llm.language_model import language_model_scores
 from quarry.llm.licenses import scan_licenses
 from quarry.llm.mixing import mixing_rates
 from quarry.llm.near_duplicates import near_duplicate_groups
+from quarry.llm.nearest import nearest_neighbours
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import judge_quality
 from quarry.llm.sharding import shard_documents
@@ -80,3 +83,20 @@ def language_model_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = language_model_scores(docs, docs.where(~held_out))
     return scores.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def hard_negative_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, after every seventh has moved on to the next label."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth embedding, among all embeddings."""
+    return nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def resample_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of all documents, drawn towards the benchmark's texts."""
+    return resample(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
