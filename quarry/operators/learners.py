@@ -153,6 +153,7 @@ class UCB1Learner:
     """UCB1 over the catalogue: score = clicks/n + sqrt(2 ln t / n), infinite when n = 0."""
 
     name = "ucb1"
+    ignores_visitor = True
 
     def __init__(self, catalogue: Catalogue):
         self.cat = catalogue
@@ -208,6 +209,7 @@ class LinUCBLearner:
     """
 
     name = "linucb"
+    ignores_visitor = False
 
     def __init__(self, catalogue: Catalogue, alpha: float, refresh_every: int = 0):
         k = len(catalogue)
@@ -267,6 +269,7 @@ class HybridLearner:
     """
 
     name = "hybrid"
+    ignores_visitor = False
 
     def __init__(self, catalogue: Catalogue, alpha: float):
         k = len(catalogue)

@@ -7,9 +7,11 @@ depend on earlier picks, three execution forms are offered:
 
 * ``decide``: a policy that does not learn during the run, fully parallel.
 * ``replay_batched``: one global learner refreshed between blocks of events.
-  Each refresh step is one Spark job over that step's rows; the learner's
-  state is a few numbers per catalogue article and lives on the driver.
-  Keep blocks large on big logs.
+  The learner's state is a few numbers per catalogue article and lives on the
+  driver.  A learner that ignores the visitor picks the same article for all
+  events of a block with the same candidates, so it is replayed over counts of
+  such events, without a job per refresh.  For others each refresh step is one
+  Spark job over that step's rows; keep their blocks large on big logs.
 * ``replay_by_segment``: one independent learner per segment, updated after
   every event.  Rows are hash-partitioned by segment and sorted by ``seq``
   inside the partition; the task streams through them in Arrow batches, so
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import scratch_path, ship_package
+from quarry.session import checkpointed, scratch_path, ship_package
 from quarry.operators.learners import (TIE_DECIMALS, Catalogue, Prepared, choose_prepared, features_from_arrow,
                                       features_matrix, list_buffers, prepare)
 
@@ -140,30 +142,88 @@ def sum_vectors(df: DataFrame, keys: Sequence[str], vec: str = "vec") -> DataFra
 
 @dataclass
 class BatchedRun:
-    """Result of ``replay_batched``: counters per learner and, for learner 0, the model of each block.
+    """Result of ``replay_batched``: per learner its counters and, if asked for, the model of each block.
 
-    With ``keep_steps``, ``step_counts[i]`` holds learner i's (events, matches,
-    clicked matches) of every refresh step, in step order.
+    ``step_counts[i]`` holds learner i's (events, matches, clicked matches) of
+    every ``steps[i]`` events, in order.
     """
     lines: list[int]
     evaluations: list[int]
     clicks: list[int]
-    block_models: list = field(default_factory=list)
-    step: int = 0
+    block_models: list[list] = field(default_factory=list)
+    steps: list[int] = field(default_factory=list)
     step_counts: list = field(default_factory=list)
 
 
 def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
-                   learners: Sequence[tuple[object, int]], keep_models: bool = False,
-                   keep_steps: bool = False) -> BatchedRun:
+                   learners: Sequence[tuple[object, int]], keep_models: bool = False) -> BatchedRun:
     """Replay several learners, each refreshed every ``batch_size`` events.
 
     Block k of a learner holds seq in ((k-1) B, k B]; its picks use only
-    matches of earlier blocks.  All learners share one pass per step of
-    gcd(B) events; a learner folds the matches it gathered into its state
-    at each of its own block ends.
-
-    The log is written once, range-partitioned on seq and split into one
+    matches of earlier blocks.  Learners that ignore the visitor are replayed
+    over counted events if these are few enough for the driver; all others
+    share one pass over the log.
+    """
+    counted = [i for i, (lrn, _) in enumerate(learners) if lrn.ignores_visitor]
+    step = math.gcd(*[int(learners[i][1]) for i in counted])
+    pools = pool_counts(log, step) if counted else None
+    if pools is None:
+        counted = []
+    rest = [i for i in range(len(learners)) if i not in counted]
+    runs = {}
+    if counted:
+        runs |= zip(counted, _replay_pools(pools, catalogue, [learners[i] for i in counted], step, keep_models))
+    if rest:
+        runs |= zip(rest, _replay_steps(spark, log, catalogue, [learners[i] for i in rest], keep_models))
+    runs = [runs[i] for i in range(len(learners))]
+    totals = [counts.sum(axis=0).tolist() for _, counts, _ in runs]
+    return BatchedRun(*[[t[c] for t in totals] for c in range(3)], block_models=[models for *_, models in runs],
+                      steps=[step for step, *_ in runs], step_counts=[counts for _, counts, _ in runs])
+
+
+# Most rows of counted events that the driver holds.
+MAX_POOL_ROWS = 1 << 22
+
+
+def pool_counts(log: DataFrame, step: int) -> pa.Table | None:
+    """(block, candidates, action, events, clicks) of every ``step`` events in block order; None if these are too many."""
+    pools = checkpointed(log.groupBy(F.floor((F.col("seq") - 1) / step).alias("block"), "candidates", "action")
+                         .agg(F.count(F.lit(1)).alias("events"), F.count_if("clicked").alias("clicks")))
+    return pools.toArrow().sort_by("block") if pools.count() <= MAX_POOL_ROWS else None
+
+
+def _replay_pools(pools: pa.Table, cat: Catalogue, learners: Sequence[tuple[object, int]], step: int, keep_models: bool) -> list[tuple]:
+    """(step, counts per step, models) of each learner, from counted events."""
+    block, action, events, clicks = (pools[c].to_numpy().astype(np.int64) for c in ("block", "action", "events", "clicks"))
+    offsets, values, present = list_buffers(pools["candidates"])
+    p = prepare(offsets, values, present, cat)
+    n_steps = int(block[-1]) + 1 if len(block) else 0
+    nobody = np.zeros((len(block), 0))
+    out = []
+    for lrn, batch_size in learners:
+        counts, models = np.zeros((n_steps, 3), dtype=np.int64), [lrn.freeze()]
+        np.add.at(counts[:, 0], block, events)
+        per_batch = int(batch_size) // step
+        for first in range(0, n_steps, per_batch):
+            if first:
+                models.append(lrn.freeze())
+            a, b = np.searchsorted(block, [first, first + per_batch])
+            lo, hi = np.searchsorted(p.row, [a, b])
+            part = Prepared(b - a, p.row[lo:hi] - a, p.pos[lo:hi], p.values[lo:hi], p.idx[lo:hi])
+            has, chosen, _ = choose_prepared(part, nobody, models[-1])
+            match = a + np.flatnonzero(has & (chosen == action[a:b]))
+            np.add.at(counts, (block[match, None], [1, 2]), np.stack([events[match], clicks[match]], axis=1))
+            lrn.absorb(*_sum_by_index(cat.lookup(action[match]), np.stack([events[match], clicks[match]], axis=1)))
+        out.append((step, counts, models if keep_models else []))
+    return out
+
+
+def _replay_steps(spark: SparkSession, log: DataFrame, catalogue: Catalogue, learners: Sequence[tuple[object, int]],
+                  keep_models: bool) -> list[tuple]:
+    """(step, counts per step, models) of each learner, by one job for every gcd(B) events.
+
+    A learner folds the matches it gathered into its state at each of its own
+    block ends.  The log is written once, range-partitioned on seq and split into one
     folder per step, so the job of a step reads only that step's files.
     Each task sums its matches per article and sends one row per learner;
     when a step spans many files these rows are summed by Spark first.
@@ -187,10 +247,9 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
         files_per_step[int(key)] = files_per_step.get(int(key), 0) + 1
     n = len(learners)
     pending: list[list] = [[] for _ in range(n)]
-    lines, evals, clicks = [0] * n, [0] * n, [0] * n
     frozen = [lrn.freeze() for lrn, _ in learners]
-    block_models = [frozen[0]] if keep_models else []
-    per_step = [np.zeros((n_steps, 3), dtype=np.int64) for _ in range(n)] if keep_steps else []
+    models = [[m] for m in frozen]
+    counts = np.zeros((n, n_steps, 3), dtype=np.int64)
     for j in range(n_steps):
         bc = spark.sparkContext.broadcast((catalogue, [(type(l), m) for (l, _), m in zip(learners, frozen)]))
         chunk = steps.where(F.col("_step") == j).drop("_step")
@@ -201,11 +260,7 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
         bc.unpersist()
         for r in rows:
             i = r["learner"]
-            lines[i] += int(r["counters"][0])
-            evals[i] += int(r["counters"][1])
-            clicks[i] += int(r["counters"][2])
-            if keep_steps:
-                per_step[i][j] += np.asarray(r["counters"][:3], dtype=np.int64)
+            counts[i, j] += np.asarray(r["counters"], dtype=np.int64)
             if r["keys"]:
                 sums = np.asarray(r["sums"], dtype=np.float64).reshape(len(r["keys"]), -1)
                 pending[i].extend(zip(r["keys"], sums))
@@ -217,9 +272,9 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
                 _absorb(lrn, pending[i])
                 pending[i] = []
                 frozen[i] = lrn.freeze()
-                if i == 0 and keep_models:
-                    block_models.append(frozen[0])
-    return BatchedRun(lines, evals, clicks, block_models, step, per_step)
+                if keep_models:
+                    models[i].append(frozen[i])
+    return [(step, counts[i], models[i] if keep_models else []) for i in range(n)]
 
 
 # Task rows a step may send straight to the driver before Spark sums them.

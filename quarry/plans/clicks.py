@@ -250,7 +250,7 @@ def ucb1_batched_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     log = replay_log(spark, data_dir)
     cat = catalogue(spark, data_dir)
     run = replay_batched(spark, log, cat, [(UCB1Learner(cat), BATCH_SIZE)], keep_models=True)
-    return batched_picks(spark, log, cat, run.block_models, BATCH_SIZE)
+    return batched_picks(spark, log, cat, run.block_models[0], BATCH_SIZE)
 
 
 def segment_result(counters: DataFrame, with_total: bool) -> DataFrame:
@@ -368,7 +368,7 @@ SWEEP_LINUCB_ALPHAS = (0.5, 0.835, 1.5, 2.358)
 def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay CTR of the random baseline, UCB1 at three refresh intervals and LinUCB at four alphas.
 
-    All learning configurations share one pass over the log per refresh step.
+    UCB1 is replayed over counted events; the LinUCB configurations share one job per refresh step.
     """
     log = replay_log(spark, data_dir)
     cat = catalogue(spark, data_dir)
@@ -408,20 +408,19 @@ def policy_regret_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     The final CTR of a sweep hides how fast a policy learns; this job keeps,
     for every configuration of ``policy_sweep``, the counters after each 5000
     events and after the last event, whose row equals the sweep's.  The
-    learners share one replay pass and report their counts per refresh step;
+    learners report their counts per refresh step;
     the random baseline's curve is an aggregation of its picks per block with
     running totals.
     """
     log = replay_log(spark, data_dir)
     cat = catalogue(spark, data_dir)
     configs = _sweep_configs(cat)
-    step = math.gcd(*[b for _, _, b, _ in configs])
-    if CURVE_BLOCK % step:
-        raise ValueError(f"curve spacing {CURVE_BLOCK} is not a multiple of the refresh step {step}")
-    run = replay_batched(spark, log, cat, [(lrn, b) for _, _, b, lrn in configs], keep_steps=True)
+    run = replay_batched(spark, log, cat, [(lrn, b) for _, _, b, lrn in configs])
+    if any(CURVE_BLOCK % step for step in run.steps):
+        raise ValueError(f"curve spacing {CURVE_BLOCK} is not a multiple of the refresh steps {run.steps}")
     rows = [(p, a, b, n, e, c, c / e if e else None)
             for i, (p, a, b, _) in enumerate(configs)
-            for n, e, c in curve_points(run.step_counts[i], run.step, CURVE_BLOCK)]
+            for n, e, c in curve_points(run.step_counts[i], run.steps[i], CURVE_BLOCK)]
     learned = spark.createDataFrame(rows, SWEEP_SCHEMA)
     rnd = bandit.cumulative_counters(bandit.random_choose(log, SEED), CURVE_BLOCK).select(
         F.lit("random").alias("policy"), F.lit(None).cast("double").alias("alpha"),

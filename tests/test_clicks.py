@@ -51,7 +51,7 @@ def test_traced_corrected_ucb1(spark, traced):
     log, cat = traced
     run = replay_batched(spark, log, cat, [(UCB1Learner(cat), 1)], keep_models=True)
     assert (run.lines[0], run.evaluations[0], run.clicks[0]) == (8, 5, 3)
-    picks = batched_picks(spark, log, cat, run.block_models, 1)
+    picks = batched_picks(spark, log, cat, run.block_models[0], 1)
     assert [r.chosen for r in picks.orderBy("seq").collect()] == [1, 2, 2, 3, 1, 1, 3, 3]
     seg = replay_by_segment(spark, log.withColumn("segment", F.lit(1)), cat, UCB1Learner)
     final = seg.where("final").first()
@@ -168,7 +168,7 @@ def test_no_leakage_of_rewards(spark, sf001):
     log = plans.replay_log(spark, sf001)
     cat = plans.catalogue(spark, sf001)
     run = replay_batched(spark, log, cat, [(UCB1Learner(cat), 5000)], keep_models=True)
-    picks = batched_picks(spark, log, cat, run.block_models, 5000).select("seq", "matched")
+    picks = batched_picks(spark, log, cat, run.block_models[0], 5000).select("seq", "matched")
     flipped = (log.join(picks, "seq").withColumn("clicked", F.when(F.col("matched"), F.col("clicked"))
                                                     .otherwise(~F.col("clicked"))).drop("matched"))
     run2 = replay_batched(spark, flipped, cat, [(UCB1Learner(cat), 5000)], keep_models=True)

@@ -273,17 +273,31 @@ def test_learners_replayed_together_equal_each_alone(spark, sf001):
     log = plans.replay_log(spark, sf001)
     cat = plans.catalogue(spark, sf001)
     made = [(lambda: UCB1Learner(cat), 3000), (lambda: LinUCBLearner(cat, 0.835), 2000), (lambda: HybridLearner(cat, 0.835), 5000)]
-    together = replay.replay_batched(spark, log, cat, [(make(), b) for make, b in made], keep_models=True, keep_steps=True)
+    together = replay.replay_batched(spark, log, cat, [(make(), b) for make, b in made], keep_models=True)
     for i, (make, b) in enumerate(made):
         alone = replay.replay_batched(spark, log, cat, [(make(), b)], keep_models=True)
         counters = (alone.lines[0], alone.evaluations[0], alone.clicks[0])
         assert counters == (together.lines[i], together.evaluations[i], together.clicks[i])
         assert tuple(together.step_counts[i].sum(axis=0)) == counters
         if i == 0:
-            picks = [sorted(map(tuple, batched_picks(spark, log, cat, r.block_models, b).collect())) for r in (alone, together)]
+            picks = [sorted(map(tuple, batched_picks(spark, log, cat, r.block_models[0], b).collect())) for r in (alone, together)]
             assert picks[0] == picks[1] and sum(matched for _, _, matched in picks[0]) == counters[1]
 
 
+def test_counted_events_replay_like_single_ones(spark, sf001, odd, monkeypatch):
+    from quarry.operators import replay
+    for folder in (sf001, odd):
+        log, cat = plans.replay_log(spark, folder), plans.catalogue(spark, folder)
+        runs = []
+        for most in (1 << 22, 0):
+            monkeypatch.setattr(replay, "MAX_POOL_ROWS", most)
+            run = replay.replay_batched(spark, log, cat, [(UCB1Learner(cat), 1000), (UCB1Learner(cat), 3000)], keep_models=True)
+            runs.append(([c.tolist() for c in run.step_counts], [[m.scores.tolist() for m in models] for models in run.block_models]))
+        assert runs[0] == runs[1]
+    empty = replay.replay_batched(spark, log.limit(0), cat, [(UCB1Learner(cat), 1000)])
+    assert (empty.lines, empty.evaluations, empty.clicks) == ([0], [0], [0])
+
+
 def test_exploration_weight_changes_the_pick(spark):
     from helpers import articles_df, log_from_lines
     from quarry.operators.linucb import fit_disjoint
