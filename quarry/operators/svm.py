@@ -16,6 +16,8 @@ one scan of the data per epoch.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,7 @@ from quarry.session import ship_package
 N_FEATURES = 32
 
 SHARDS = 16
+PART_POINTS = 1 << 14   # points of an arriving part that one shard learns from
 
 
 def finite_vector(features: Column, dim: int) -> Column:
@@ -78,16 +81,22 @@ def _shard_kernel(bc, dim, view):
     return run
 
 
-def training_moments(points: DataFrame, folds: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and spread of each feature without fold 0, without fold 1 and so on; over all points when ``folds`` = 0.
-
-    One pass takes the moments of every fold, which are then combined.  No spread counts as 1.
-    """
+def fold_moments(points: DataFrame, folds: int, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(count, mean, sum of squared distances from it) of each feature in each fold; one row when ``folds`` = 0."""
     n, mean, square = (np.zeros((max(1, folds), dim)) for _ in range(3))
     for r in (points.select("fold", F.posexplode("features").alias("i", "v")).groupBy("fold", "i")
               .agg(F.count("v").alias("n"), F.avg("v").alias("m"), F.var_pop("v").alias("s")).collect()):
         at = (max(0, r["fold"]), r["i"])
         n[at], mean[at], square[at] = r["n"], r["m"], r["n"] * r["s"]
+    return n, mean, square
+
+
+def training_moments(points: DataFrame, folds: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and spread of each feature without fold 0, without fold 1 and so on; over all points when ``folds`` = 0.
+
+    One pass takes the moments of every fold, which are then combined.  No spread counts as 1.
+    """
+    n, mean, square = fold_moments(points, folds, dim)
     used = 1.0 - np.eye(folds) if folds else np.ones((1, 1))
     total = np.maximum(used @ n, 1.0)
     mu = used @ (n * mean) / total
@@ -116,38 +125,81 @@ def train(points: DataFrame, settings: list[tuple[float, float]], folds: int = 0
     lam = np.array([s[0] for s in specs], dtype=np.float64)
     eta = np.array([s[1] for s in specs], dtype=np.float64)
     excl = np.array([s[2] for s in specs], dtype=np.int64)
-    fold = F.pmod(F.col("point_id"), F.lit(folds)).cast("int") if folds else F.lit(-2)
-    data = (points.select("point_id", "features", "label", fold.alias("fold"),
-                          F.xxhash64(F.col("point_id"), F.lit(seed)).alias("_order"))
-            .repartition(shards, "_order")
-            .sortWithinPartitions("_order")
-            .drop("_order")
-            .cache())
+    data = _in_shards(points, shards, folds, seed).cache()
     mu, sd = training_moments(data, folds, dim)
     view = excl if folds else np.zeros(len(specs), dtype=np.int64)
     W = np.zeros((len(specs), dim + 1))
-    schema = "model INT, n DOUBLE, w ARRAY<DOUBLE>"
     try:
         for _ in range(epochs):
-            bc = spark.sparkContext.broadcast((lam, eta, excl, W, mu, sd))
-            parts = data.mapInPandas(_shard_kernel(bc, dim, view), schema)
-            # Weighted average of the shard models, reduced by Spark before it reaches the driver.
-            avg = (parts.where(F.col("n") > 0)
-                   .select("model", "n", F.posexplode("w").alias("i", "v"))
-                   .groupBy("model", "i").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v"))
-                   .collect())
-            bc.unpersist()
-            newW = W.copy()
-            for r in avg:
-                newW[r["model"], r["i"]] = r["v"]
-            W = project(newW, lam)
+            W = _averaged_pass(data, lam, eta, excl, W, mu, sd, view)
     finally:
         data.unpersist()
-    raw = np.empty_like(W)
-    mu, sd = mu[view], sd[view]
-    raw[:, :dim] = W[:, :dim] / sd
-    raw[:, dim] = W[:, dim] - (W[:, :dim] * (mu / sd)).sum(axis=1)
-    return project(raw, lam), specs
+    return project(_raw_weights(W, mu[view], sd[view]), lam), specs
+
+
+def _in_shards(points: DataFrame, shards: int, folds: int = 0, seed: int = 7) -> DataFrame:
+    """(point_id, features, label, fold), dealt into shards and ordered by a hash of the id."""
+    fold = F.pmod(F.col("point_id"), F.lit(folds)).cast("int") if folds else F.lit(-2)
+    return (points.select("point_id", "features", "label", fold.alias("fold"),
+                          F.xxhash64(F.col("point_id"), F.lit(seed)).alias("_order"))
+            .repartition(shards, "_order").sortWithinPartitions("_order").drop("_order"))
+
+
+def _averaged_pass(data: DataFrame, lam: np.ndarray, eta: np.ndarray, excl: np.ndarray, W: np.ndarray,
+                   mu: np.ndarray, sd: np.ndarray, view: np.ndarray) -> np.ndarray:
+    """The models after every shard has learned from its points once, starting from ``W``."""
+    bc = data.sparkSession.sparkContext.broadcast((lam, eta, excl, W, mu, sd))
+    parts = data.mapInPandas(_shard_kernel(bc, mu.shape[1], view), "model INT, n DOUBLE, w ARRAY<DOUBLE>")
+    # Weighted average of the shard models, reduced by Spark before it reaches the driver.
+    avg = (parts.where(F.col("n") > 0)
+           .select("model", "n", F.posexplode("w").alias("i", "v"))
+           .groupBy("model", "i").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v"))
+           .collect())
+    bc.unpersist()
+    W = W.copy()
+    for r in avg:
+        W[r["model"], r["i"]] = r["v"]
+    return project(W, lam)
+
+
+def _raw_weights(W: np.ndarray, mu: np.ndarray, sd: np.ndarray) -> np.ndarray:
+    """Weights over standardized features as weights over raw ones."""
+    w = W[:, :-1] / sd
+    return np.concatenate([w, W[:, -1:] - (w * mu).sum(axis=1, keepdims=True)], axis=1)
+
+
+@dataclass
+class OnlineModel:
+    """One linear SVM over raw features that is updated part by part, and the feature moments seen so far."""
+
+    w: np.ndarray
+    n: float
+    mean: np.ndarray
+    square: np.ndarray
+
+    @classmethod
+    def empty(cls, dim: int = N_FEATURES) -> OnlineModel:
+        return cls(np.zeros(dim + 1), 0.0, np.zeros(dim), np.zeros(dim))
+
+    def learn(self, points: DataFrame, n_points: int, lam: float, eta: float) -> OnlineModel:
+        """The model after learning from each of ``n_points`` valid points once, without going back to earlier ones.
+
+        Features are standardized by the moments of all points so far.  Large parts are learned in shards of
+        PART_POINTS, whose models are averaged.
+        """
+        dim = len(self.mean)
+        ship_package(points.sparkSession)
+        _, mean, square = (m[0] for m in fold_moments(points.withColumn("fold", F.lit(0)), 0, dim))
+        total = self.n + n_points
+        square = self.square + square + (mean - self.mean) ** 2 * self.n * n_points / max(total, 1)
+        mean = self.mean + (mean - self.mean) * n_points / max(total, 1)
+        sd = np.sqrt(square / max(total, 1))
+        sd = np.where(sd > 0, sd, 1.0)
+        start = np.append(self.w[:-1] * sd, self.w[-1] + self.w[:-1] @ mean)[None]
+        one = np.zeros(1, dtype=np.int64)
+        W = _averaged_pass(_in_shards(points, -(-n_points // PART_POINTS) or 1), np.array([lam]), np.array([eta]), one - 1,
+                           project(start, np.array([lam])), mean[None], sd[None], one)
+        return OnlineModel(_raw_weights(W, mean, sd)[0], total, mean, square)
 
 
 def project(W: np.ndarray, lam: np.ndarray) -> np.ndarray:
