@@ -324,13 +324,40 @@ def _absorb(learner, items):
         learner.absorb(np.zeros(0, dtype=np.int64), None, np.sum(shared, axis=0))
 
 
+class _MatchSums:
+    """What several learners take from their matches in one task: sums per article and shared ones."""
+
+    def __init__(self, n: int):
+        self.articles: list[dict] = [{} for _ in range(n)]
+        self.shared: list = [None] * n
+        self.counters = np.zeros((n, 3))
+
+    def add(self, i: int, cls, cat: Catalogue, actions: np.ndarray, X: np.ndarray, reward: np.ndarray) -> None:
+        if not len(actions):
+            return
+        uniq, sums, shared = grouped_stats(cls, cat, cat.lookup(actions), X, reward)
+        for k, v in zip(uniq.tolist(), sums):
+            self.articles[i][k] = self.articles[i][k] + v if k in self.articles[i] else v
+        if shared is not None:
+            self.shared[i] = shared if self.shared[i] is None else self.shared[i] + shared
+
+    def batch(self) -> pa.RecordBatch:
+        """One row of STEP_SCHEMA per learner."""
+        keys = [sorted(a) for a in self.articles]
+        numbers = pa.list_(pa.float64())
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.arange(len(keys), dtype=np.int32)),
+            pa.array(self.counters.tolist(), type=numbers),
+            pa.array(keys, type=pa.list_(pa.int32())),
+            pa.array([np.concatenate([a[k] for k in ks]).tolist() if ks else [] for a, ks in zip(self.articles, keys)], type=numbers),
+            pa.array([[] if s is None else s.tolist() for s in self.shared], type=numbers),
+        ], names=["learner", "counters", "keys", "sums", "shared"])
+
+
 def _step_kernel(bc):
     def run(batches):
         cat, specs = bc.value
-        n = len(specs)
-        counters = np.zeros((n, 3))
-        acc = [dict() for _ in range(n)]
-        shared = [None] * n
+        sums = _MatchSums(len(specs))
         for rb in batches:
             if rb.num_rows == 0:
                 continue
@@ -341,30 +368,58 @@ def _step_kernel(bc):
             for li, (cls, model) in enumerate(specs):
                 has, chosen, _ = choose_prepared(prep, X, model)
                 m = has & (chosen == action)
-                counters[li] += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
-                if not m.any():
-                    continue
-                idx = cat.lookup(chosen[m])
-                uniq, sums, sh = grouped_stats(cls, cat, idx, X[m], reward[m])
-                for k, v in zip(uniq, sums):
-                    prev = acc[li].get(int(k))
-                    acc[li][int(k)] = v if prev is None else prev + v
-                if sh is not None:
-                    shared[li] = sh if shared[li] is None else shared[li] + sh
-        if counters[:, 0].sum() == 0:
-            return
-        keys = [sorted(a) for a in acc]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.arange(n, dtype=np.int32)),
-            pa.array([c.tolist() for c in counters], type=pa.list_(pa.float64())),
-            pa.array(keys, type=pa.list_(pa.int32())),
-            pa.array([np.concatenate([acc[i][k] for k in keys[i]]).tolist() if keys[i] else [] for i in range(n)],
-                     type=pa.list_(pa.float64())),
-            pa.array([shared[i].tolist() if shared[i] is not None else [] for i in range(n)], type=pa.list_(pa.float64())),
-        ], names=["learner", "counters", "keys", "sums", "shared"])
+                sums.counters[li] += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
+                sums.add(li, cls, cat, chosen[m], X[m], reward[m])
+        if sums.counters[:, 0].sum():
+            yield sums.batch()
     return run
 
 
+def decide_all(log: DataFrame, catalogue: Catalogue, models: dict[str, object], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and, named after each frozen model, the candidate that it picks (null without a known one)."""
+    ship_package(log.sparkSession)
+    bc = log.sparkSession.sparkContext.broadcast((catalogue, models))
+    keep = list(keep)
+
+    def run(batches):
+        cat, named = bc.value
+        for rb in batches:
+            X = features_from_arrow(_col(rb, "features"))
+            prep = prepare(*list_buffers(_col(rb, "candidates")), cat)
+            picks = [choose_prepared(prep, X, model) for model in named.values()]
+            yield pa.RecordBatch.from_arrays(
+                [_col(rb, c) for c in keep] + [pa.array(chosen.astype(np.int32), mask=~has) for has, chosen, _ in picks], names=keep + list(named))
+
+    schema = T.StructType([log.schema[c] for c in keep] + [T.StructField(name, T.IntegerType()) for name in models])
+    return log.select(*dict.fromkeys([*keep, "features", "candidates"])).mapInArrow(run, schema)
+
+
+def learn_matches(picks: DataFrame, catalogue: Catalogue, learners: dict[str, object]) -> None:
+    """Teach each learner, in one pass, the events of ``picks`` whose action is in the column of its name."""
+    ship_package(picks.sparkSession)
+    bc = picks.sparkSession.sparkContext.broadcast((catalogue, {name: type(lrn) for name, lrn in learners.items()}))
+
+    def run(batches):
+        cat, classes = bc.value
+        sums = _MatchSums(len(classes))
+        for rb in batches:
+            X = features_from_arrow(_col(rb, "features"))
+            action = _col(rb, "action").to_numpy(zero_copy_only=False).astype(np.int64)
+            reward = _col(rb, "clicked").to_numpy(zero_copy_only=False).astype(np.float64)
+            for i, (name, cls) in enumerate(classes.items()):
+                m = _col(rb, name).is_valid().to_numpy(zero_copy_only=False) & (_col(rb, name).fill_null(0).to_numpy(zero_copy_only=False) == action)
+                sums.add(i, cls, cat, action[m], X[m], reward[m])
+        yield sums.batch()
+
+    partial = picks.select("features", "action", "clicked", *learners).mapInArrow(run, STEP_SCHEMA)
+    many = len(picks.inputFiles()) > MAX_DIRECT_PARTIALS
+    made = list(learners.values())
+    for r in (_reduce_partials(partial) if many else partial).collect():
+        found = list(zip(r["keys"], np.reshape(r["sums"], (len(r["keys"]), -1)))) if r["keys"] else []
+        _absorb(made[r["learner"]], found + ([(SHARED_KEY, np.asarray(r["shared"]))] if r["shared"] else []))
+    bc.unpersist()
+
+
 def batched_picks(spark: SparkSession, log: DataFrame, catalogue: Catalogue, block_models: list,
                   batch_size: int) -> DataFrame:
     """Per-event picks (seq, chosen, matched) of a batched replay, from the model of each block.

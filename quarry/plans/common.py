@@ -40,11 +40,10 @@ def written_table(spark: SparkSession, name: str, source: str, build) -> DataFra
     return spark.read.parquet(path)
 
 
-def replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of the click events table: deduplicated, validated, numbered in file order."""
-    src = table_path(data_dir, "click_events")
-    return written_table(spark, "click-log", src,
-                         lambda: normalize_click_events(read_table(spark, data_dir, "click_events")))
+def replay_log(spark: SparkSession, data_dir: str, table: str = "click_events") -> DataFrame:
+    """The log of a table of click events: deduplicated, validated, numbered in file order."""
+    src = table_path(data_dir, table)
+    return written_table(spark, "click-log", src, lambda: normalize_click_events(read_table(spark, data_dir, table)))
 
 
 def catalogue_df(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ TRAINING_POINTS = T.StructType([
 
 SCHEMAS = {
     "click_events": CLICK_EVENTS,
+    "dense_clicks": CLICK_EVENTS,
     "log_lines": LOG_LINES,
     "articles": ARTICLES,
     "corpus_lines": CORPUS_LINES,

@@ -222,6 +222,29 @@ def test_hybrid_reduced_score_equals_formula():
     np.testing.assert_allclose(got, want, rtol=1e-10, atol=1e-10)
 
 
+def _hybrid_model(matches, v):
+    """The hybrid model of (article index, visitor, reward) rows, straight from the algorithm."""
+    k = len(v)
+    A = np.tile(np.eye(6), (k, 1, 1))
+    Bm = np.zeros((k, 6, 36))
+    b = np.zeros((k, 6))
+    A0, b0 = np.eye(36), np.zeros(36)
+    for j, x, r in matches:
+        z = np.outer(x, v[j]).ravel()
+        A[j] += np.outer(x, x)
+        Bm[j] += np.outer(x, z)
+        b[j] += r * x
+        A0 += np.outer(z, z)
+        b0 += r * z
+    a_inv = np.linalg.inv(A)
+    bt_a_inv = np.einsum("kjz,kji->kzi", Bm, a_inv)
+    A0 = A0 - np.einsum("kzi,kiy->zy", bt_a_inv, Bm)
+    b0 = b0 - np.einsum("kzi,ki->z", bt_a_inv, b)
+    beta = np.linalg.solve(A0, b0)
+    theta = np.stack([a_inv[j] @ (b[j] - Bm[j] @ beta) for j in range(k)])
+    return a_inv, theta, bt_a_inv, beta, np.linalg.inv(A0)
+
+
 def test_hybrid_batched_matches_loop(spark, sf001, events):
     from quarry.operators.learners import hybrid_score_direct
     rows, cat = events
@@ -229,33 +252,12 @@ def test_hybrid_batched_matches_loop(spark, sf001, events):
     pos = {a: i for i, a in enumerate(ids)}
     v = cat.features
     alpha, B = 0.835, 5000
-    k = len(ids)
-
-    def fit(matches):
-        A = np.tile(np.eye(6), (k, 1, 1))
-        Bm = np.zeros((k, 6, 36))
-        b = np.zeros((k, 6))
-        A0, b0 = np.eye(36), np.zeros(36)
-        for j, x, r in matches:
-            z = np.outer(x, v[j]).ravel()
-            A[j] += np.outer(x, x)
-            Bm[j] += np.outer(x, z)
-            b[j] += r * x
-            A0 += np.outer(z, z)
-            b0 += r * z
-        a_inv = np.linalg.inv(A)
-        bt_a_inv = np.einsum("kjz,kji->kzi", Bm, a_inv)
-        A0 = A0 - np.einsum("kzi,kiy->zy", bt_a_inv, Bm)
-        b0 = b0 - np.einsum("kzi,ki->z", bt_a_inv, b)
-        beta = np.linalg.solve(A0, b0)
-        theta = np.stack([a_inv[j] @ (b[j] - Bm[j] @ beta) for j in range(k)])
-        return a_inv, theta, bt_a_inv, beta, np.linalg.inv(A0)
-
-    matches, model = [], fit([])
+
+    matches, model = [], _hybrid_model([], v)
     ev = cl = 0
     for i, r in enumerate(rows):
         if i % B == 0 and i:
-            model = fit(matches)
+            model = _hybrid_model(matches, v)
         x = np.array(r.features)
         pick = _best(r.candidates, lambda a: hybrid_score_direct(x, pos[a], model[0], model[1], model[2], model[3],
                                                                   model[4], v, alpha), set(ids))
@@ -313,3 +315,48 @@ def test_exploration_weight_changes_the_pick(spark):
     train, test = log.where("seq <= 7"), log.where("seq = 8")
     picks = {a: decide(spark, test, cat, fit_disjoint(train, cat, a).freeze()).first()["chosen"] for a in (0.0, 10.0)}
     assert picks == {0.0: 1, 10.0: 2}
+
+
+def test_nightly_policies_match_loops(spark, data_root, odd, tmp_path):
+    """Every policy picks with its own matches of earlier days; the rows equal plain loops over the log."""
+    from quarry.operators.learners import hybrid_score_direct
+    from quarry.plans.policies import POLICIES, run_daily_comparison
+    log, table = plans.replay_log(spark, f"{data_root}/sf0.001", "dense_clicks"), plans.catalogue_df(spark, odd)
+    cat = plans.load_catalogue(table)
+    pos = {int(a): i for i, a in enumerate(cat.ids)}
+    got = {(r.policy, str(r.day) if r.day else None): (r.lines, r.evaluations, r.clicks)
+           for r in run_daily_comparison(spark, log, table, str(tmp_path / "out")).collect()}
+    want, matches = {}, {p: [] for p in ("ucb1", "linucb", "hybrid")}
+    days = {}
+    for r in log.orderBy("seq").collect():
+        days.setdefault(r.log_file.split("/")[1], []).append(r)
+    assert len(days) == 10
+    for day, rows in sorted(days.items()):
+        n, c = {}, {}
+        for a, _, reward in matches["ucb1"]:
+            n[a], c[a] = n.get(a, 0) + 1, c.get(a, 0) + reward
+        A, b = {a: np.eye(6) for a in pos}, {a: np.zeros(6) for a in pos}
+        for a, x, reward in matches["linucb"]:
+            A[a], b[a] = A[a] + np.outer(x, x), b[a] + reward * x
+        inv = {a: np.linalg.inv(m) for a, m in A.items()}
+        hybrid = _hybrid_model([(pos[a], x, reward) for a, x, reward in matches["hybrid"]], cat.features)
+        ucb1 = _ucb1_score(n, c, len(matches["ucb1"]))
+        for r in rows:
+            x = np.array(r.features)
+            scores = {"ucb1": ucb1, "linucb": lambda a: float(inv[a] @ b[a] @ x + 0.835 * math.sqrt(x @ inv[a] @ x)),
+                      "hybrid": lambda a: hybrid_score_direct(x, pos[a], *hybrid, cat.features, 0.835)}
+            for policy, score in scores.items():
+                hit = _best(r.candidates, score, pos) == r.action
+                for key in ((policy, day), (policy, None)):
+                    lines, evaluations, clicks = want.get(key, (0, 0, 0))
+                    want[key] = lines + 1, evaluations + hit, clicks + (hit and r.clicked)
+                if hit:
+                    matches[policy].append((r.action, x, float(r.clicked)))
+    assert {k: v for k, v in got.items() if k[0] in matches} == want
+    assert set(got) == {(p, d) for p in POLICIES for d in [*days, None]}
+    first = min(days)
+    assert got["svm", first][1] == sum(next((a for a in r.candidates if a in pos), None) == r.action for r in days[first])
+    random = plans.bandit.replay_ctr(plans.bandit.random_choose(log, 42)).first()
+    assert got["random", None] == (random.lines, random.evaluations, random.clicks)
+    assert spark.read.parquet(str(tmp_path / "out" / "picks")).count() == random.lines
+    assert run_daily_comparison(spark, log.limit(0), table, str(tmp_path / "none")).count() == 0
