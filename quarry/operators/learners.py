@@ -184,20 +184,21 @@ class UCB1Learner:
     def freeze(self):
         return TableScores(self.scores())
 
-    # sequential use: pick for one event, update after a match
-    def choose_one(self, cand_idx, x):
-        n = self.n[cand_idx]
-        t = self.total
-        if t <= 0:
+    # sequential use: score candidates now, learn from one match
+    def score(self, rows, idx, X):
+        n = self.n[idx]
+        if self.total <= 0:
             return np.full(len(n), np.inf)
         with np.errstate(divide="ignore", invalid="ignore"):
-            s = self.clicks[cand_idx] / n + np.sqrt(2.0 * math.log(t) / n)
+            s = self.clicks[idx] / n + np.sqrt(2.0 * math.log(self.total) / n)
         return np.where(n > 0, s, np.inf)
 
     def update_one(self, j, x, r):
+        """Learn from a match; true if scores change."""
         self.n[j] += 1
         self.clicks[j] += r
         self.total += 1.0
+        return True
 
 
 class LinUCBLearner:
@@ -247,17 +248,18 @@ class LinUCBLearner:
         self._refresh()
         return LinUCBScores(self.a_inv.copy(), self.theta.copy(), self.alpha)
 
-    def choose_one(self, cand_idx, x):
-        ai = self.a_inv[cand_idx]
-        quad = np.einsum("i,nij,j->n", x, ai, x)
-        return self.theta[cand_idx] @ x + self.alpha * np.sqrt(np.maximum(quad, 0.0))
+    def score(self, rows, idx, X):
+        return LinUCBScores(self.a_inv, self.theta, self.alpha).score(rows, idx, X)
 
     def update_one(self, j, x, r):
+        """Learn from a match; true if scores change."""
         self.A[j] += np.outer(x, x)
         self.b[j] += r * x
         self.m[j] += 1
-        if self.refresh_every <= 0 or self.m[j] % self.refresh_every == 0:
-            self._refresh(j)
+        if self.refresh_every > 0 and self.m[j] % self.refresh_every:
+            return False
+        self._refresh(j)
+        return True
 
 
 class HybridLearner:

@@ -501,59 +501,62 @@ def replay_by_segment(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
     return stream.mapInArrow(_segment_kernel(bc, every), SEGMENT_COUNTERS)
 
 
-class SegmentState:
-    """Learner and counters of one segment."""
-
-    def __init__(self, learner):
-        self.learner = learner
-        self.lines = self.evaluations = self.clicks = 0
-
-
-def step_event(state: SegmentState, idx: np.ndarray, x: np.ndarray, action: int, clicked: bool, cat: Catalogue):
-    """Pick for one event with the segment's learner, score it and learn on a match."""
-    state.lines += 1
-    if len(idx) == 0:
-        return None
-    s = state.learner.choose_one(idx, x)
-    r = np.where(np.isfinite(s), np.round(s, TIE_DECIMALS), s)
-    j = idx[int(np.argmax(r))]
-    chosen = int(cat.ids[j])
-    if chosen == action:
-        state.evaluations += 1
-        state.clicks += int(bool(clicked))
-        state.learner.update_one(j, x, 1.0 if clicked else 0.0)
-    return chosen
+# Events that are scored in one call while a learner waits for its next match.
+RUN = 64
+
+
+def replay_events(learner, p: Prepared, X: np.ndarray, action: np.ndarray, clicked: np.ndarray, cat: Catalogue) -> np.ndarray:
+    """Which events a learner matches when it learns from each match before it picks again.
+
+    Its scores change only when it learns, so a run of events is scored at once and holds up to the first match
+    that changes them.
+    """
+    hits = np.zeros(len(action), dtype=bool)
+    bounds = np.searchsorted(p.row, np.arange(len(action) + 1))
+    at = cat.lookup(action)
+    first = 0
+    while first < len(action):
+        last = min(len(action), first + RUN)
+        lo, hi = bounds[first], bounds[last]
+        part = Prepared(last - first, p.row[lo:hi] - first, p.pos[lo:hi], p.values[lo:hi], p.idx[lo:hi])
+        has, chosen, _ = choose_prepared(part, X[first:last], learner)
+        for i in (first + np.flatnonzero(has & (chosen == action[first:last]))).tolist():
+            hits[i] = True
+            if learner.update_one(at[i], X[i], float(clicked[i])):
+                last = i + 1
+                break
+        first = last
+    return hits
 
 
 def _segment_kernel(bc, every):
     def run(batches):
         cat, make = bc.value
-        states: dict[int, SegmentState] = {}
-        out = []
+        learners: dict[int, object] = {}
+        totals: dict[int, np.ndarray] = {}
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            offsets, values, present = list_buffers(_col(rb, "candidates"))
-            idx_all = cat.lookup(np.asarray(values, dtype=np.int64))
-            idx_all[~present] = -1
+            p = prepare(*list_buffers(_col(rb, "candidates")), cat)
             X = features_from_arrow(_col(rb, "features"))
-            seg = _col(rb, "segment").to_numpy(zero_copy_only=False)
+            segment = _col(rb, "segment").to_numpy(zero_copy_only=False)
             action = _col(rb, "action").to_numpy(zero_copy_only=False).astype(np.int64)
             clicked = _col(rb, "clicked").to_numpy(zero_copy_only=False).astype(bool)
-            for i in range(rb.num_rows):
-                st = states.get(seg[i])
-                if st is None:
-                    st = states[seg[i]] = SegmentState(make(cat))
-                idx = idx_all[offsets[i]:offsets[i + 1]]
-                step_event(st, idx[idx >= 0], X[i], int(action[i]), clicked[i], cat)
-                if st.lines % every == 0:
-                    out.append((int(seg[i]), st.lines, st.evaluations, st.clicks, False))
-            if out:
-                yield _counter_batch(out)
-                out = []
-        final = [(int(s), st.lines, st.evaluations, st.clicks, True) for s, st in states.items()]
-        if final:
-            yield _counter_batch(final)
+            cuts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1], True])
+            for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+                s = int(segment[a])
+                if s not in learners:
+                    learners[s], totals[s] = make(cat), np.zeros(3, dtype=np.int64)
+                lo, hi = np.searchsorted(p.row, [a, b])
+                part = Prepared(b - a, p.row[lo:hi] - a, p.pos[lo:hi], p.values[lo:hi], p.idx[lo:hi])
+                hits = replay_events(learners[s], part, X[a:b], action[a:b], clicked[a:b], cat)
+                counts = totals[s] + np.cumsum(np.stack([np.ones(b - a, dtype=np.int64), hits, hits & clicked[a:b]], axis=1), axis=0)
+                totals[s] = counts[-1]
+                points = counts[counts[:, 0] % every == 0]
+                if len(points):
+                    yield _counter_batch([(s, *row, False) for row in points.tolist()])
+        if totals:
+            yield _counter_batch([(s, *t.tolist(), True) for s, t in totals.items()])
     return run
 
 

@@ -9,6 +9,9 @@ folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quarry.operators.learners import Catalogue, UCB1Learner
-from quarry.operators.replay import SegmentState, segment_of, step_event
+from quarry.operators.learners import Catalogue, UCB1Learner, features_matrix, prepare
+from quarry.operators.replay import replay_events, segment_of
 from quarry.plans.common import catalogue
 from quarry.session import scratch_path, ship_package
 from quarry.sources.click_log import parse_log_lines, valid_click_events
@@ -27,6 +30,27 @@ from quarry.sources.tables import CLICK_EVENTS, LOG_LINES
 EVENT_COLUMNS = ["log_file", "line_no", "ts", "features", "action", "clicked", "candidates"]
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on the executors' disks instead of in their memory.
+
+    A stream that goes on from a checkpoint keeps the store that it began with.
+    """
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True, max_batches: int | None = None):
     """Start a stream and wait for it; ``max_batches`` stops it early (used to test restarts)."""
     writer = query_builder.option("checkpointLocation", checkpoint)
@@ -135,8 +159,8 @@ def run_stream_arm_stats(spark: SparkSession, source_dir: str, out_path: str, fi
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_path}/changes", batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(handle), f"{out_path}/_checkpoint",
-         max_batches=max_batches)
+    with _state_on_disk(spark):
+        _run(counts.writeStream.outputMode("update").foreachBatch(handle), f"{out_path}/_checkpoint", max_batches=max_batches)
     return current_arm_stats(spark, f"{out_path}/changes")
 
 
@@ -171,31 +195,30 @@ def _replay_fn(bc):
     def fn(key, batches, state):
         cat: Catalogue = bc.value
         learner = UCB1Learner(cat)
-        st = SegmentState(learner)
-        late, last_file, last_line = 0, None, None
+        lines, evals, clicks, late, last = 0, 0, 0, 0, None
         if state.exists:
-            ids, n, hits, lines, evals, clicks, late, last_file, last_line = state.get
+            ids, n, hits, lines, evals, clicks, late, *last = state.get
             # Map stored statistics onto the current catalogue order by article id.
             idx = cat.lookup(np.asarray(ids, dtype=np.int64))
             ok = idx >= 0
             learner.n[idx[ok]] = np.asarray(n)[ok]
             learner.clicks[idx[ok]] = np.asarray(hits)[ok]
             learner.total = float(learner.n.sum())
-            st.lines, st.evaluations, st.clicks = lines, evals, clicks
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["log_file", "line_no"], kind="mergesort")
-        for row in pdf.itertuples(index=False):
-            if last_file is not None and (row.log_file, row.line_no) <= (last_file, last_line):
-                late += 1
-                continue
-            cands = np.asarray(row.candidates if row.candidates is not None else [], dtype=np.int64)
-            idx = cat.lookup(cands)
-            step_event(st, idx[idx >= 0], np.asarray(row.features, dtype=np.float64), int(row.action),
-                       bool(row.clicked), cat)
-            last_file, last_line = row.log_file, row.line_no
-        state.update((cat.ids.tolist(), learner.n.tolist(), learner.clicks.tolist(), st.lines, st.evaluations,
-                      st.clicks, late, last_file, last_line))
-        yield pd.DataFrame([(int(key[0]), st.lines, st.evaluations, st.clicks, late)],
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["log_file", "line_no"], kind="mergesort")
+        if last is not None:
+            past = (pdf["log_file"] < last[0]) | ((pdf["log_file"] == last[0]) & (pdf["line_no"] <= last[1]))
+            late += int(past.sum())
+            pdf = pdf[~past]
+        if len(pdf):
+            lens = pdf["candidates"].map(len).to_numpy()
+            values = np.concatenate(pdf["candidates"].to_list()).astype(np.int64)
+            p = prepare(np.concatenate([[0], np.cumsum(lens)]), values, np.ones(len(values), dtype=bool), cat)
+            clicked = pdf["clicked"].to_numpy(dtype=bool)
+            hits = replay_events(learner, p, features_matrix(pdf["features"]), pdf["action"].to_numpy(dtype=np.int64), clicked, cat)
+            lines, evals, clicks = lines + len(pdf), evals + int(hits.sum()), clicks + int((hits & clicked).sum())
+            last = pdf["log_file"].iloc[-1], int(pdf["line_no"].iloc[-1])
+        state.update((cat.ids.tolist(), learner.n.tolist(), learner.clicks.tolist(), lines, evals, clicks, late, *last))
+        yield pd.DataFrame([(int(key[0]), lines, evals, clicks, late)],
                            columns=["segment", "lines", "evaluations", "clicks", "late"])
     return fn
 
@@ -222,8 +245,8 @@ def run_stream_replay(spark: SparkSession, source_dir: str, cat: Catalogue, out_
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_path}/counters", batch_id)
 
-    _run(counters.writeStream.outputMode("update").foreachBatch(handle), f"{out_path}/_checkpoint",
-         max_batches=max_batches)
+    with _state_on_disk(spark):
+        _run(counters.writeStream.outputMode("update").foreachBatch(handle), f"{out_path}/_checkpoint", max_batches=max_batches)
     return current_replay_counters(spark, f"{out_path}/counters")
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs fed with files that arrive over several micro-batches, stopped and restarted."""
 
+import glob
 import os
 import tempfile
 
@@ -39,6 +40,7 @@ def test_arm_stats_stream_equals_batch(spark, sf001):
     out = scratch_path(spark, "stream-stats-test")
     jobs.run_stream_arm_stats(spark, src, out, max_files_per_trigger=1, max_batches=2)
     got = jobs.run_stream_arm_stats(spark, src, out, max_files_per_trigger=1)
+    assert glob.glob(out.removeprefix("file:") + "/_checkpoint/state/**/*.zip", recursive=True), "state is not kept by RocksDB"
     want = clicks.arm_stats(spark, sf001).where("n > 0")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
 
