@@ -169,3 +169,13 @@ def test_near_duplicate_clusters_on_odd_rows(spark, odd):
     pairs = [(r.id_a, r.id_b) for r in plans.near_duplicates(spark, odd).collect()]
     rows = plans.near_duplicate_clusters(spark, odd).collect()
     assert {r.doc_id: r.group_id for r in rows} == _union_find(pairs)
+
+
+def test_pairs_of_much_copied_sets_are_dealt_out(spark, monkeypatch):
+    from quarry.operators import similarity as ops
+    monkeypatch.setattr(ops, "PAIR_BUCKET_ROWS", 8)
+    members = spark.createDataFrame([(1, i) for i in range(1, 60)] + [(100, 100), (100, 101), (200, 200)], "rep long, id long")
+    pairs = spark.createDataFrame([(1, 100, 0.9), (100, 200, 0.8)], "id_a long, id_b long, jaccard double")
+    got = ops.expand_pairs(pairs, members, ("jaccard",))
+    want = [(i, j, 0.9) for i in range(1, 60) for j in (100, 101)] + [(100, 200, 0.8), (101, 200, 0.8)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
