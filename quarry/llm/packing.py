@@ -9,8 +9,10 @@ pieces of each length and hands every one the place that the plan holds for its
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -19,6 +21,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,30 +30,44 @@ from quarry.session import checkpointed, ship_package
 
 _CACHED_CHUNKS = 1_000_000
 _LONGEST_CACHED = 64
-_MARKS = (".", ",")
-_LATIN_END = "\u0250"
+_LATIN_END = "\u024F"
+_DOTTED_I = "\u0130"      # its lower case has two characters
 _SALTS = 64
 
 
 def chunk_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     """Token ids of a text as little-endian 32-bit bytes, for tokenizers that drop white space and case.
 
-    Such a tokenizer never joins characters across a space or line end, nor letters with the mark after them, so the ids of the chunks
-    between them, remembered for the next time, give the ids of the whole text.
+    Such a tokenizer never joins characters across a space or line end, so the ids of the chunks between them,
+    remembered for the next time, give the ids of the whole text.  Plain Latin chunks are first cut where the
+    tokenizer itself cuts them, so that a word is encoded once whatever marks stand next to it.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    cuts = _cutting_pattern(json.loads(tokenizer.to_str()))
+
+    uncut = regex.compile("|".join(map(regex.escape, [*special, _DOTTED_I])) + f"|[^\\x20-\\x7E\\xA1-\\xAC\\xAE-{_LATIN_END}]").search
+    model, byte_signs = tokenizer.model, _byte_signs()
+
+    class Words(dict):
+        def __missing__(self, word: str) -> bytes:
+            signs = word if word.isascii() else word.encode().decode("latin-1").translate(byte_signs)
+            ids = array("I", [token.id for token in model.tokenize(signs)]).tobytes()
+            if len(self) >= _CACHED_CHUNKS:
+                self.clear()
+            self[word] = ids
+            return ids
+
+    words = Words()
 
     class Chunks(dict):
         def __missing__(self, chunk: str) -> bytes:
-            word, last = chunk[:-1], chunk[-1:]
-            if word.isalpha() and last in _MARKS and max(word) < _LATIN_END:  # letters and marks are never joined
-                ids = self[word] + self[last]
-            elif chunk.isascii() and chunk.isalpha() and not chunk.islower():
-                ids = self[chunk.lower()]
+            if cuts and not uncut(chunk):  # lower case and normal form change single letters only
+                ids = b"".join([words[word] for word in cuts.findall(chunk.lower())])
             else:
-                ids = np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes() if chunk else b""
+                ids = array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
             if len(chunk) <= _LONGEST_CACHED:
                 if len(self) >= _CACHED_CHUNKS:
                     self.clear()
@@ -61,6 +78,22 @@ def chunk_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     return lambda text: b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+def _byte_signs() -> dict[int, int]:
+    """The printable sign that byte-level tokenizers write for each byte: itself, or one after U+00FF for the others."""
+    hidden = [b for b in range(256) if b <= 0x20 or 0x7F <= b <= 0xA0 or b == 0xAD]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+def _cutting_pattern(tokenizer: dict) -> regex.Pattern | None:
+    """The pattern of the words that a tokenizer cuts lower-cased text into, if it cuts by a pattern alone."""
+    steps = tokenizer["pre_tokenizer"] or {}
+    steps = steps.get("pretokenizers", [steps])
+    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+    if len(steps) != 2 or steps[0].get("type") != "Split" or not steps[0]["invert"] or not byte_level.items() <= steps[1].items():
+        return None
+    return regex.compile(steps[0]["pattern"]["Regex"]) if "Regex" in steps[0]["pattern"] else None
+
+
 _encoders: dict[str, Callable[[str], bytes]] = {}
 
 

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,24 @@ def test_packing_places_every_token_once(odd_docs):
     assert packing.pack_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_token_ids_equal_plain_calls(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Invented texts whose case, normal form, white space, marks or special tokens change how words are cut.
+    signs = "aAbZéÉßİıŉſ.,'’-_0129²½ªº\t\xa0\u0301\u200bΣσ漢ﬁ \n\x1c\x85<|>sst"
+    rng = np.random.default_rng(6)
+    texts = ["ALİ. ALİ, İ", "x<|endoftext|>,y", "it'S don'T 'tis ''s", "naïve." * 3000] + ["".join(rng.choice(list(signs), 9)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"]) for r in packing.pack_documents(docs).collect()}
+    want = {}
+    for i, text in enumerate(texts):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids + [0]
+        for k, start in enumerate(range(0, len(ids), 2048)):
+            part = np.array(ids[start:start + 2048], "<u4")
+            want[i, k] = start, len(part), zlib.crc32(part.tobytes())
+    assert got == want
+
+
 def test_packing_plan_is_near_the_lower_bound():
     sizes = np.minimum(2048, np.random.default_rng(3).lognormal(6.3, 1, 3000).astype(int) + 1)
     plan = packing.plan_sequences(Counter(sizes.tolist()), 2048).sort_values(["length", "first"])
