@@ -168,6 +168,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     an id has no score and is never drawn.  An empty table gives an empty result.
     """
     scored = importance_weights(docs, target).withColumn("score", (F.col("weight") + _gumbel(F.col("doc_id"), seed)).cast("long"))
+    # Written first: sorting reads the rows twice, and the texts need not be read again for it.
+    scored = checkpointed(scored)
     fits = (F.col("n_words") >= least_words) & F.col("score").isNotNull()
     # Sorted over many partitions and written; a row's place is its place in its partition after all earlier partitions.
     placed = checkpointed(scored.withColumn("fits", fits).repartitionByRange(F.desc("fits"), F.desc("score"), "doc_id", "n_features")
