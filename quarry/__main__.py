@@ -10,14 +10,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from quarry.plans import clicks, policies, similarity, svm, text
+from quarry.plans import clicks, policies, similarity, svm, text, visitors
 from quarry.session import build_session
 from quarry.streaming import jobs as streaming
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (text, clicks, policies, similarity, svm, streaming):
+    for module in (text, clicks, policies, visitors, similarity, svm, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

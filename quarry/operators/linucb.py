@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import ship_package
-from quarry.operators.learners import DIM, HYB, Catalogue, HybridLearner, LinUCBLearner
+from quarry.operators.learners import DIM, HYB, TIE_DECIMALS, Catalogue, HybridLearner, LinUCBLearner, features_from_arrow
+
+# Scores of visitors and articles that a task holds at a time.
+SCORED = 1 << 18
 
 FIT_SCHEMA = "article_id INT, n BIGINT, a ARRAY<DOUBLE>, b ARRAY<DOUBLE>, theta ARRAY<DOUBLE>"
 
@@ -109,3 +113,32 @@ def fit_hybrid(spark, events: DataFrame, catalogue: Catalogue, alpha: float) ->
     lrn = HybridLearner(catalogue, alpha)
     _absorb(lrn, [(r["key"], np.asarray(r["vec"])) for r in rows])
     return lrn
+
+
+def recommend(visitors: DataFrame, learner: LinUCBLearner, offers: np.ndarray, k: int = 5) -> DataFrame:
+    """(visitor_id, rnk, article_id, score): the ``k`` of the articles on offer that score highest for each visitor.
+
+    ``visitors`` is (visitor_id, features) and ``offers`` holds article ids.  Scores equal to 9 decimal places tie, and
+    the smaller id comes first.  With fewer than ``k`` articles on offer, all are listed.
+    """
+    ship_package(visitors.sparkSession)
+    at = learner.cat.lookup(np.unique(offers))
+    at = at[at >= 0]
+    bc = visitors.sparkSession.sparkContext.broadcast((learner.cat.ids[at], learner.freeze(), at))
+
+    def run(batches):
+        ids, model, at = bc.value
+        top = min(k, len(ids))
+        for rb in batches:
+            # Some rows at a time, so that memory does not grow with the number of offers.
+            for start in range(0, rb.num_rows if top else 0, step := max(1, SCORED // max(1, len(ids)))):
+                part = rb.slice(start, step)
+                X = features_from_arrow(part.column(1))
+                scores = model.score(np.repeat(np.arange(len(X)), len(at)), np.tile(at, len(X)), X).reshape(len(X), -1)
+                best = np.argsort(-np.round(scores, TIE_DECIMALS), axis=1, kind="stable")[:, :top]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column(0).to_numpy(), top)), pa.array(np.tile(np.arange(1, top + 1, dtype=np.int32), len(X))),
+                     pa.array(ids[best].ravel().astype(np.int32)), pa.array(np.take_along_axis(scores, best, 1).ravel())],
+                    names=["visitor_id", "rnk", "article_id", "score"])
+
+    return visitors.select("visitor_id", "features").mapInArrow(run, "visitor_id BIGINT, rnk INT, article_id INT, score DOUBLE")

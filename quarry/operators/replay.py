@@ -476,7 +476,8 @@ def _block_pick_kernel(bc, batch_size):
 
 # ---- one learner per segment, updated after every event ------------------------------
 
-SEGMENT_COUNTERS = "segment INT, lines BIGINT, evaluations BIGINT, clicks BIGINT, final BOOLEAN"
+# Arrow types of segment numbers, by the name of their Spark type.
+_SEGMENTS = {"int": pa.int32(), "bigint": pa.int64()}
 
 
 def segment_of(features) -> "F.Column":
@@ -492,13 +493,16 @@ def replay_by_segment(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
 
     Returns (segment, lines, evaluations, clicks, final): a cumulative row
     after every ``every`` events of a segment and one final row per segment.
+    A task holds one learner at a time, so there may be as many segments as visitors.
     """
     ship_package(spark)
     bc = spark.sparkContext.broadcast((catalogue, make_learner))
     order_cols = list(order_cols)
     stream = (log.select(F.col(segment_col).alias("segment"), *order_cols, "features", "action", "clicked", "candidates")
               .repartition("segment").sortWithinPartitions("segment", *order_cols))
-    return stream.mapInArrow(_segment_kernel(bc, every), SEGMENT_COUNTERS)
+    kind = stream.schema["segment"].dataType.simpleString()
+    return stream.mapInArrow(_segment_kernel(bc, every, _SEGMENTS[kind]),
+                             f"segment {kind}, lines BIGINT, evaluations BIGINT, clicks BIGINT, final BOOLEAN")
 
 
 # Events that are scored in one call while a learner waits for its next match.
@@ -529,14 +533,14 @@ def replay_events(learner, p: Prepared, X: np.ndarray, action: np.ndarray, click
     return hits
 
 
-def _segment_kernel(bc, every):
+def _segment_kernel(bc, every, kind):
     def run(batches):
         cat, make = bc.value
-        learners: dict[int, object] = {}
-        totals: dict[int, np.ndarray] = {}
+        now, learner, total = None, None, None
         for rb in batches:
             if rb.num_rows == 0:
                 continue
+            out = []
             p = prepare(*list_buffers(_col(rb, "candidates")), cat)
             X = features_from_arrow(_col(rb, "features"))
             segment = _col(rb, "segment").to_numpy(zero_copy_only=False)
@@ -544,25 +548,25 @@ def _segment_kernel(bc, every):
             clicked = _col(rb, "clicked").to_numpy(zero_copy_only=False).astype(bool)
             cuts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1], True])
             for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
-                s = int(segment[a])
-                if s not in learners:
-                    learners[s], totals[s] = make(cat), np.zeros(3, dtype=np.int64)
+                if segment[a] != now:
+                    if now is not None:
+                        out.append((now, *total.tolist(), True))
+                    now, learner, total = int(segment[a]), make(cat), np.zeros(3, dtype=np.int64)
                 lo, hi = np.searchsorted(p.row, [a, b])
                 part = Prepared(b - a, p.row[lo:hi] - a, p.pos[lo:hi], p.values[lo:hi], p.idx[lo:hi])
-                hits = replay_events(learners[s], part, X[a:b], action[a:b], clicked[a:b], cat)
-                counts = totals[s] + np.cumsum(np.stack([np.ones(b - a, dtype=np.int64), hits, hits & clicked[a:b]], axis=1), axis=0)
-                totals[s] = counts[-1]
-                points = counts[counts[:, 0] % every == 0]
-                if len(points):
-                    yield _counter_batch([(s, *row, False) for row in points.tolist()])
-        if totals:
-            yield _counter_batch([(s, *t.tolist(), True) for s, t in totals.items()])
+                hits = replay_events(learner, part, X[a:b], action[a:b], clicked[a:b], cat)
+                counts = total + np.cumsum(np.stack([np.ones(b - a, dtype=np.int64), hits, hits & clicked[a:b]], axis=1), axis=0)
+                total = counts[-1]
+                out += [(now, *row, False) for row in counts[counts[:, 0] % every == 0].tolist()]
+            if out:
+                yield _counter_batch(out, kind)
+        if now is not None:
+            yield _counter_batch([(now, *total.tolist(), True)], kind)
     return run
 
 
-def _counter_batch(rows):
+def _counter_batch(rows, kind):
     cols = list(zip(*rows))
     return pa.RecordBatch.from_arrays(
-        [pa.array(cols[0], type=pa.int32()), pa.array(cols[1], type=pa.int64()), pa.array(cols[2], type=pa.int64()),
-         pa.array(cols[3], type=pa.int64()), pa.array(cols[4], type=pa.bool_())],
+        [pa.array(cols[0], type=kind), *[pa.array(c, type=pa.int64()) for c in cols[1:4]], pa.array(cols[4], type=pa.bool_())],
         names=["segment", "lines", "evaluations", "clicks", "final"])

@@ -18,7 +18,7 @@ from quarry.operators.learners import Catalogue, list_buffers
 from quarry.operators.replay import load_catalogue
 from quarry.session import scratch_path, ship_package
 from quarry.sources.click_log import normalize_click_events, scan_articles
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import SCHEMAS, read_table, table_path
 
 _WRITTEN: dict[tuple, str] = {}
 
@@ -41,9 +41,10 @@ def written_table(spark: SparkSession, name: str, source: str, build) -> DataFra
 
 
 def replay_log(spark: SparkSession, data_dir: str, table: str = "click_events") -> DataFrame:
-    """The log of a table of click events: deduplicated, validated, numbered in file order."""
+    """The log of a table of click events: deduplicated, validated, numbered in file order; with visitor_id if the table has it."""
+    extra = tuple(c for c in SCHEMAS[table].names if c == "visitor_id")
     src = table_path(data_dir, table)
-    return written_table(spark, "click-log", src, lambda: normalize_click_events(read_table(spark, data_dir, table)))
+    return written_table(spark, "click-log", src, lambda: normalize_click_events(read_table(spark, data_dir, table), extra))
 
 
 def catalogue_df(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,23 +124,23 @@ def valid_click_events(click_events: DataFrame) -> Column:
             & F.coalesce(_finite_six(F.col("user_features")), F.lit(False)))
 
 
-def typed_events(click_events: DataFrame) -> DataFrame:
-    """Valid typed events in the log's column names (no seq; repeated deliveries still present)."""
+def typed_events(click_events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid typed events in the log's column names (no seq; repeated deliveries still present) and the ``extra`` columns."""
     return (click_events.where(valid_click_events(click_events))
             .select("log_file", "line_no", "ts", F.col("user_features").alias("features"),
-                    F.col("shown_article").alias("action"), "clicked", "candidates"))
+                    F.col("shown_article").alias("action"), "clicked", "candidates", *extra))
 
 
-def normalize_click_events(click_events: DataFrame) -> DataFrame:
-    """click_events to the log.
+def normalize_click_events(click_events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """click_events to the log, with the ``extra`` columns after its own.
 
     Rows delivered more than once (same log_file and line_no) are kept once;
     a row is valid when ts, shown_article and candidates are present and the
     features hold exactly six finite values.  Valid rows are numbered in file
     order.
     """
-    numbered = number_in_file_order(typed_events(click_events), "log_file", "line_no", dedup=True)
-    return numbered.select(*LOG_COLUMNS)
+    numbered = number_in_file_order(typed_events(click_events, extra), "log_file", "line_no", dedup=True)
+    return numbered.select(*LOG_COLUMNS, *extra)
 
 
 def scan_articles(articles: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ CLICK_EVENTS = T.StructType([
     T.StructField("candidates", T.ArrayType(T.IntegerType())),
 ])
 
+VISITOR_CLICKS = T.StructType(CLICK_EVENTS.fields + [T.StructField("visitor_id", T.LongType())])
+
 LOG_LINES = T.StructType([
     T.StructField("log_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -53,6 +55,7 @@ TRAINING_POINTS = T.StructType([
 SCHEMAS = {
     "click_events": CLICK_EVENTS,
     "dense_clicks": CLICK_EVENTS,
+    "visitor_clicks": VISITOR_CLICKS,
     "log_lines": LOG_LINES,
     "articles": ARTICLES,
     "corpus_lines": CORPUS_LINES,

@@ -360,3 +360,41 @@ def test_nightly_policies_match_loops(spark, data_root, odd, tmp_path):
     assert got["random", None] == (random.lines, random.evaluations, random.clicks)
     assert spark.read.parquet(str(tmp_path / "out" / "picks")).count() == random.lines
     assert run_daily_comparison(spark, log.limit(0), table, str(tmp_path / "none")).count() == 0
+
+
+def test_visitor_replay_and_recommendations_match_loops(spark, sf001, monkeypatch):
+    from quarry.operators import linucb
+    from quarry.plans import visitors
+    monkeypatch.setattr(linucb, "SCORED", 100)
+    log, table = plans.replay_log(spark, sf001, "visitor_clicks"), plans.catalogue_df(spark, sf001)
+    known = {int(a) for a in plans.load_catalogue(table).ids}
+    rows = log.orderBy("seq").collect()
+    state, last = {}, {}
+    A, b = {a: np.eye(6) for a in known}, {a: np.zeros(6) for a in known}
+    for r in rows:
+        x = np.array(r.features)
+        if r.action in known:
+            A[r.action], b[r.action] = A[r.action] + np.outer(x, x), b[r.action] + float(r.clicked) * x
+        if r.visitor_id is None:
+            continue
+        last[r.visitor_id] = x
+        n, c, counts = state.setdefault(r.visitor_id, ({}, {}, [0, 0, 0]))
+        counts[0] += 1
+        if _best(r.candidates, _ucb1_score(n, c, sum(n.values())), known) == r.action:
+            n[r.action], c[r.action] = n.get(r.action, 0) + 1, c.get(r.action, 0) + int(r.clicked)
+            counts[1:] = [counts[1] + 1, counts[2] + int(r.clicked)]
+    want = {v: tuple(counts) for v, (_, _, counts) in state.items()}
+    want[None] = tuple(map(sum, zip(*want.values())))
+    assert {r.visitor_id: (r.lines, r.evaluations, r.clicks) for r in visitors.ucb1_visitor_replay(spark, sf001).collect()} == want
+
+    latest = max(r.log_file.split("/")[1] for r in rows)
+    offers = sorted({a for r in rows if r.log_file.split("/")[1] == latest for a in r.candidates} & known)
+    got = {}
+    for r in visitors.visitor_recommendations_job(spark, sf001).orderBy("visitor_id", "rnk").collect():
+        got.setdefault(r.visitor_id, []).append((r.rnk, r.article_id, round(r.score, 8)))
+    inverse = {a: np.linalg.inv(A[a]) for a in offers}
+    for v, x in last.items():
+        scores = {a: inverse[a] @ b[a] @ x + 0.835 * math.sqrt(x @ inverse[a] @ x) for a in offers}
+        best = sorted(offers, key=lambda a: (-round(scores[a], 9), a))[:5]
+        assert got[v] == [(i + 1, a, round(scores[a], 8)) for i, a in enumerate(best)]
+    assert set(got) == set(last)
