@@ -101,6 +101,33 @@ def exposure(log: DataFrame) -> DataFrame:
                        F.when(F.col("_var") > 0, F.round((F.col("shown") - F.col("expected")) / F.sqrt("_var"), 6)).alias("z"))
 
 
+def exposure_weights(log: DataFrame, ratios: DataFrame) -> DataFrame:
+    """(seq, clicked, weight): one over the chance that each event's action was shown, for events whose candidates hold it.
+
+    An article is shown in proportion to its ``ratio`` in ``ratios`` (article_id, ratio) and to the positions it holds.
+    """
+    ratio = F.coalesce("ratio", F.lit(0.0))
+    offers = log.where(F.array_contains("candidates", F.col("action"))).select("seq", "clicked", "action", F.explode("candidates").alias("article_id"))
+    return (offers.join(ratios.select("article_id", "ratio"), "article_id", "left").groupBy("seq", "clicked")
+            .agg((F.sum(ratio) / F.sum(F.when(F.col("article_id") == F.col("action"), ratio))).alias("weight")))
+
+
+def weighted_ctr(matches: DataFrame, key: str, lines: int) -> DataFrame:
+    """Click rates of weighted matches (key, clicked, weight) out of ``lines`` events, with the plain rates beside them.
+
+    ``weighted_ctr`` is the weighted mean of the clicks and ``std_error`` its standard error.  ``weight_check`` is near 1
+    when the weights are right, since weights then sum to the number of events.
+    """
+    w, r = F.col("weight"), F.col("clicked").cast("int")
+    v = F.col("_wr") / F.col("_w")
+    # r is 0 or 1, so the squared distances from v come from sums that need no second pass.
+    spread = F.greatest((1 - 2 * v) * F.col("_wwr") + v * v * F.col("_ww"), F.lit(0.0))
+    sums = matches.groupBy(key).agg(F.count(F.lit(1)).alias("evaluations"), F.sum(r).alias("clicks"), F.sum(w).alias("_w"),
+                                    F.sum(w * r).alias("_wr"), F.sum(w * w).alias("_ww"), F.sum(w * w * r).alias("_wwr"))
+    return sums.select(key, F.lit(lines).cast("bigint").alias("lines"), "evaluations", "clicks", ctr(F.col("clicks"), F.col("evaluations")).alias("ctr"),
+                       v.alias("weighted_ctr"), (F.sqrt(spread) / F.col("_w")).alias("std_error"), (F.col("_w") / lines).alias("weight_check"))
+
+
 def log_skip(log: DataFrame, n: int) -> DataFrame:
     """Drop the first n events entirely and renumber the rest from 1."""
     return log.where(F.col("seq") > n).withColumn("seq", F.col("seq") - F.lit(n))

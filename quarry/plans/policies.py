@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from quarry.operators import bandit
 from quarry.operators.learners import HYB, HybridLearner, LinUCBLearner, ProductMargin, UCB1Learner
 from quarry.operators.replay import decide_all, learn_matches, load_catalogue
 from quarry.operators.svm import OnlineModel
-from quarry.plans.clicks import ALPHA, SEED
+from quarry.plans.clicks import ALPHA, FIRST_DAY, SEED, linucb_choose, shipped_decisions, ucb1_frozen_replay
 from quarry.plans.common import catalogue_df, replay_log
 from quarry.plans.svm import ETA, LAM, product_points
-from quarry.session import scratch_path
+from quarry.session import checkpointed, scratch_path
 
 POLICIES = ("random", "ucb1", "linucb", "hybrid", "svm")
 
@@ -67,3 +69,21 @@ def _compared(spark: SparkSession, picks_path: str, out_path: str, any_day: bool
 def daily_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click rates per day of five policies, retrained every night, on the log with many visits per article."""
     return run_daily_comparison(spark, replay_log(spark, data_dir, "dense_clicks"), catalogue_df(spark, data_dir), scratch_path(spark, "daily-comparison"))
+
+
+def weighted_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rates of four policies after the first day, corrected for articles that the log shows more often than others.
+
+    Plain replay counts every match once, which favours policies that like what the log liked.  Here a match weighs one
+    over the chance that the log showed its article.
+    """
+    log = replay_log(spark, data_dir)
+    scored = log.where(~F.col("log_file").contains(FIRST_DAY))
+    weights = checkpointed(bandit.exposure_weights(scored, bandit.exposure(log)))
+    picks = {"random": bandit.random_choose(scored, SEED), "shipped": shipped_decisions(spark, log, load_catalogue(catalogue_df(spark, data_dir))),
+             "ucb1": ucb1_frozen_replay(spark, data_dir), "linucb": linucb_choose(spark, data_dir)}
+    matches = reduce(DataFrame.unionByName, [p.where("matched").select("seq", F.lit(name).alias("policy")) for name, p in picks.items()])
+    lines = weights.count()
+    policies = spark.createDataFrame([(name, lines) for name in picks], "policy STRING, lines BIGINT")
+    return (policies.join(bandit.weighted_ctr(matches.join(weights, "seq"), "policy", lines).drop("lines"), "policy", "left")
+            .na.fill(0, ["evaluations", "clicks"]).withColumn("weight_check", F.when(F.col("lines") > 0, F.coalesce("weight_check", F.lit(0.0)))))

@@ -1,4 +1,6 @@
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -335,3 +337,24 @@ def test_linucb_picks_against_the_formula(spark, sf001):
         known = [c for c in r.candidates if c in scores]
         want = max(known, key=lambda c: round(scores[c], 9)) if known else None
         assert picks[r.seq].chosen == want and picks[r.seq].matched == (want == r.action)
+
+
+def test_weighted_click_rates_against_the_formula(spark, sf001):
+    from quarry.plans import policies
+    rows = {r.seq: r for r in plans.replay_log(spark, sf001).collect()}
+    ratio = {r.article_id: r.ratio for r in plans.replay_bias_check(spark, sf001).collect()}
+    weight = {}
+    for seq, r in rows.items():
+        if r.action in r.candidates and "/2026-06-01/" not in r.log_file:
+            weight[seq] = sum(ratio[a] for a in r.candidates) / (ratio[r.action] * r.candidates.count(r.action))
+    picks = {"random": plans.random_choose, "shipped": plans.replay_last_eligible, "ucb1": plans.ucb1_frozen_replay, "linucb": plans.linucb_choose}
+    got = {r.policy: r for r in policies.weighted_policy_comparison(spark, sf001).collect()}
+    assert set(got) == set(picks)
+    for policy, job in picks.items():
+        hits = [(weight[r.seq], int(rows[r.seq].clicked)) for r in job(spark, sf001).where("matched").collect() if r.seq in weight]
+        total, clicks = sum(w for w, _ in hits), sum(c for _, c in hits)
+        v = sum(w * c for w, c in hits) / total
+        error = math.sqrt(sum((w * (c - v)) ** 2 for w, c in hits)) / total
+        r = got[policy]
+        assert (r.lines, r.evaluations, r.clicks, r.ctr) == (len(weight), len(hits), clicks, clicks / len(hits))
+        assert [r.weighted_ctr, r.std_error, r.weight_check] == pytest.approx([v, error, total / len(weight)], rel=1e-9)
