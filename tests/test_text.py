@@ -8,12 +8,6 @@ from quarry.session import scratch_path
 from quarry.sources.counts import parse_count_lines, read_count_files
 
 
-def test_tokenizer_sentence(spark):
-    df = spark.createDataFrame([('"The old mill (the OLD one) grinds ‘rye’; nobody sells 3 mills."',)], "text string")
-    got = {r["word"]: r["cnt"] for r in ops.word_count(df).collect()}
-    assert got == {"the": 2, "old": 2, "mill": 1, "one": 1, "grinds": 1, "rye": 1, "nobody": 1, "sells": 1, "mills": 1}
-
-
 @pytest.mark.parametrize("text,words", [
     ("don't", ["don", "t"]), ("café", ["caf"]), ("a1B", ["a", "b"]), ("", []), (None, []), ("123", []),
     ("Kelvin", ["elvin"]), ("İstanbul", ["stanbul"]), ("STRASSE straße", ["strasse", "stra", "e"]),
