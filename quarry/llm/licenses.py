@@ -26,16 +26,23 @@ NAMES = {
     "ISC": ["ISC License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
-    "GPL-2.0-only": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
-    "GPL-3.0-only": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "GPL-2.0-only": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2", "GPL v2", "GPL 2.0"],
+    "GPL-3.0-only": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3", "GPL v3", "GPL 3.0"],
     "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"],
     "AGPL-3.0-only": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, Version 1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
+# Further SPDX identifiers, known in "SPDX-License-Identifier" lines only.
+SPDX_ONLY = ["0BSD", "Artistic-2.0", "CC-BY-3.0", "CC-BY-SA-3.0", "CDDL-1.0", "EUPL-1.2", "MIT-0", "MPL-1.1", "OFL-1.1", "PSF-2.0", "WTFPL"]
 _SUBJECTS = ["", "This work is ", "This file is ", "This document is ", "This project is ", "This software is ", "This program is "]
 _VERBS = ["licensed under", "released under", "distributed under", "available under", "published under"]
 _ARTICLES = [" ", " the ", " a ", " the terms of the "]
@@ -61,6 +68,13 @@ SENTENCES = {
                    "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-terms-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
                    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "unlicense-domain": "This is free and unencumbered software released into the public domain.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+                  "and redistribute it freely, subject to the following restrictions:",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                   'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, '
+                   "and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the "
+                   "Software is furnished to do so, all subject to the following:",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
@@ -74,14 +88,20 @@ TEXT_RULES = [
     ("GPL-2.0-or-later", ["gpl-terms-2"]),
     ("GPL-3.0-or-later", ["gpl-terms-3"]),
     ("MPL-2.0", ["mpl-header"]),
+    ("Unlicense", ["unlicense-domain"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
 ]
 _GNU = [f"{name}-{use}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for use in ("only", "or-later")]
-LICENCES = sorted({*NAMES, *_GNU, *(licence for licence, _ in TEXT_RULES)})
+LICENCES = sorted({*NAMES, *SPDX_ONLY, *_GNU, *(licence for licence, _ in TEXT_RULES)})
 RULES = TEXT_RULES + [(licence, [f"notice-{licence}"]) for licence in LICENCES]
 
 _PIECE = re.compile(r"(?:[^\n.!?;:]++|[.!?;:](?!\s|$))++")
 _WORD = re.compile(r"[^\W_]+")
-_ANCHOR = re.compile(r"\b(?:is\s+free\s+software|(?:licensed|released|distributed|available|published)\s+under)\b", re.I)
+_ANCHOR = re.compile(r"\b(?:is\s+free\s+software|(?:licensed|released|distributed|available|published)\s+under|licen[cs]ed)\b", re.I)
+_ID = r"\(*[A-Za-z0-9](?:[\w.+-]*[\w+])?\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.I)
+_SPDX_PART = re.compile(r"(?:\b(with)\s+\(*)?([A-Za-z0-9](?:[\w.+-]*[\w+])?)", re.I)
 _STOP = re.compile(r"[.!?;:]\s|\n\s*\n")
 # What a further condition of a licence speaks of.
 _CONDITION = re.compile(r"\b(?:endorse|promote|advertising|acknowledge?ment|prior\s+written)\b", re.I)
@@ -102,11 +122,24 @@ def known_sentences() -> dict[tuple[str, ...], str]:
                 for verb in _VERBS:
                     for article in _ARTICLES:
                         known[normalised(subject + verb + article + name)] = f"notice-{licence}"
-    for licence in LICENCES:
-        known[normalised(f"SPDX-License-Identifier: {licence}")] = f"notice-{licence}"
+            known[normalised(f"License: {name}")] = known[normalised(f"Licence: {name}")] = f"notice-{licence}"
     return known
 
 
+def spdx_parts(match: re.Match[str]) -> list[tuple[int, int, str]]:
+    """(start, end, identifier) of each licence in a matched SPDX expression; exceptions after WITH are passed over."""
+    names = {licence.lower(): licence for licence in LICENCES}
+    parts = []
+    for m in _SPDX_PART.finditer(match.string, *match.span(1)):
+        name = m[2].lower()
+        if m[1] or name in ("and", "or"):
+            continue
+        name = name[:-1] + "-or-later" if name.endswith("+") else name
+        licence = names.get(name) or names.get(f"{name}-only")
+        parts.append((match.start() if not parts else m.start(2), m.end(2), f"notice-{licence}" if licence else UNKNOWN))
+    return parts
+
+
 def _sentence_patterns() -> list[tuple[re.Pattern[str], str | None]]:
     """Normalised sentences with a variable holder, subject or version; None where the groups name the licence."""
     names = "|".join(sorted({" ".join(normalised(n)) for found in NAMES.values() for n in found}, key=len, reverse=True))
@@ -118,7 +151,9 @@ def _sentence_patterns() -> list[tuple[re.Pattern[str], str | None]]:
         (r"(?:\S+ ){1,8}?is free software you can redistribute it and or modify it under the terms of the gnu "
          rf"(?:(?P<kind>lesser|library|affero) )?general public license(?: {version})? as published by the free software foundation"
          rf"(?: (?:either )?{version} of the license)?(?P<later> or at your option any later version)?", None),
-        (rf"(?:(?:\S+ ){{1,8}}?(?:is|are) )?(?:{'|'.join(_VERBS)}) (?:the |a )?(?:terms of the )?(?P<name>{names})"
+        (rf"(?:\S+ ){{1,8}}?(?:is|are) (?P<name>{names}) licen[cs]ed", None),
+        (rf"(?:(?:\S+ ){{1,8}}?(?:is|are) )?(?:made )?(?:{'|'.join(_VERBS)}) (?:the |a )?(?:terms of the )?(?P<name>{names})(?: licen[cs]e)?"
+         r"(?P<later> or (?:at your option )?(?:any )?(?:later|newer)(?: version)?)?(?: which (?:is available|accompanies) .*)?"
          r"(?: see (?:the )?(?:file )?(?:license|licence|copying)(?: (?:md|txt|rst))?(?: file)?(?: for (?:more )?(?:details|information))?)?", None),
     ]]
 
@@ -127,7 +162,8 @@ def _named(match: re.Match[str]) -> str:
     """Identifier of the licence that the groups of a matched notice name."""
     groups = match.groupdict()
     if "name" in groups:
-        return next(f"notice-{licence}" for licence, names in NAMES.items() if groups["name"] in {" ".join(normalised(n)) for n in names})
+        licence = next(licence for licence, names in NAMES.items() if groups["name"] in {" ".join(normalised(n)) for n in names})
+        return "notice-" + (licence.replace("-only", "-or-later") if groups.get("later") else licence)
     version = (match[3] or match[2] or "").replace(" ", ".")
     kind = {"lesser": "LGPL", "library": "LGPL", "affero": "AGPL"}.get(groups["kind"], "GPL")
     licence = f"{kind}-{version if '.' in version else version + '.0'}-{'or-later' if groups['later'] else 'only'}"
@@ -171,6 +207,11 @@ class LicenceScanner:
         while i < len(pieces):
             start, end = pieces[i]
             first = _WORD.search(text, start, end)
+            if first and (spdx := _SPDX.match(text, first.start())):
+                found += spdx_parts(spdx)
+                while i < len(pieces) and pieces[i][0] < spdx.end():
+                    i += 1
+                continue
             most = self.longest.get(first[0].lower(), 0) if first else 0
             if first and _ANCHOR.search(text, start, end):
                 most = max(most, 80)
