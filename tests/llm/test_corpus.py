@@ -179,6 +179,17 @@ GNU = ("This {} is free software{} you can redistribute it and/or\nmodify it und
     (SENTENCES["mit-grant"] + "\nSomething else.", ["unknown"]),
     ("The sun shone. This code is licensed under the MIT License - see the LICENSE.md file for details.", ["MIT"]),
     ("This code is not licensed under the MIT License.", []),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 AND EPL-2.0) */", ["GPL-2.0-or-later", "EPL-2.0"]),
+    ("SPDX-License-Identifier: Made-Up-1.0", ["unknown"]),
+    ("License: MIT", ["MIT"]),
+    ("This project is MIT licensed. The parts are not MIT licensed.", ["MIT"]),
+    ("The tool is licensed under the GPLv3 or later.", ["GPL-3.0-or-later"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    (SENTENCES["zlib-grant"], ["Zlib"]),
+    ("Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)", ["BSL-1.0"]),
+    ("This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at\n"
+     "https://www.eclipse.org/legal/epl-2.0/", ["EPL-2.0"]),
     (GNU.format("library", ";", "Lesser", ";", "2.1"), ["LGPL-2.1-or-later"]),
     (GNU.format("program", ":", "Affero", ",", "3"), ["AGPL-3.0-or-later"]),
 ])
@@ -224,8 +235,29 @@ def test_shards_are_even_and_keep_copies_together(docs, odd_docs):
             counts = got.groupby("shard").slot.agg(["count", "max", "nunique"])
             assert counts["count"].max() - got.shard.value_counts().reindex(range(8), fill_value=0).min() <= 1
             assert (counts["count"] == counts["max"] + 1).all() and (counts["count"] == counts["nunique"]).all()
-    got = sharding.shard_documents(docs).toPandas()
-    assert (got.groupby(["text_crc32", "size"]).shard.nunique() > 1).sum() <= 7
+
+
+def test_shards_cut_no_group_that_fits(docs, spark):
+    """Made-up texts: one fills a third of the rows, the others come in pairs and threes or alone."""
+    text = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") < 5000, F.floor(F.col("id") / 4).cast("string")).otherwise(F.col("id").cast("string"))
+    skewed = spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    for table, cut in ((skewed, 1), (docs, 0)):
+        got = sharding.shard_documents(table).toPandas()
+        assert (got.groupby(["text_crc32", "size"]).shard.nunique() > 1).sum() == cut
+        assert got.shard.value_counts().max() - got.shard.value_counts().min() <= 1
+
+
+def test_repeated_rows_have_their_own_places(docs):
+    some = docs.dropDuplicates(["text"]).orderBy("doc_id").limit(48)
+    got = sharding.shard_documents(some.unionByName(some)).toPandas()
+    assert len(got) == 96 and not got.duplicated(["shard", "slot"]).any()
+    assert (got.groupby(["text_crc32", "size"]).shard.nunique() == 1).all()
+
+
+def test_large_groups_take_whole_shards_first():
+    room = [10, 10, 10]
+    assert sharding.place_large_groups({7: 5, 8: 14, 9: 4}, room) == [(8, 0, 10, 0), (8, 10, 14, 1), (7, 0, 5, 1), (9, 0, 4, 2)]
+    assert room == [0, 1, 6]
 
 
 def test_vector_links_equal_brute_force(spark):
