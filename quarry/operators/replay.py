@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,25 +157,31 @@ class BatchedRun:
 
 
 def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
-                   learners: Sequence[tuple[object, int]], keep_models: bool = False) -> BatchedRun:
+                   learners: Sequence[tuple[object, int]], keep_models: bool = False,
+                   segments: Sequence[int] | None = None) -> BatchedRun:
     """Replay several learners, each refreshed every ``batch_size`` events.
 
     Block k of a learner holds seq in ((k-1) B, k B]; its picks use only
     matches of earlier blocks.  Learners that ignore the visitor are replayed
     over counted events if these are few enough for the driver; all others
-    share one pass over the log.
+    share one pass over the log.  With ``segments``, one for each learner, a
+    learner sees only the events of its own ``segment``, a column of the log;
+    blocks are still cut from the whole log.
     """
+    segments = list(segments) if segments else [None] * len(learners)
     counted = [i for i, (lrn, _) in enumerate(learners) if lrn.ignores_visitor]
     step = math.gcd(*[int(learners[i][1]) for i in counted])
-    pools = pool_counts(log, step) if counted else None
+    pools = pool_counts(log, step, ["segment"] if segments[0] is not None else []) if counted else None
     if pools is None:
         counted = []
     rest = [i for i in range(len(learners)) if i not in counted]
     runs = {}
-    if counted:
-        runs |= zip(counted, _replay_pools(pools, catalogue, [learners[i] for i in counted], step, keep_models))
+    for segment in dict.fromkeys(segments[i] for i in counted):
+        those = [i for i in counted if segments[i] == segment]
+        events = pools if segment is None else pools.filter(pc.equal(pools["segment"], segment))
+        runs |= zip(those, _replay_pools(events, catalogue, [learners[i] for i in those], step, keep_models))
     if rest:
-        runs |= zip(rest, _replay_steps(spark, log, catalogue, [learners[i] for i in rest], keep_models))
+        runs |= zip(rest, _replay_steps(spark, log, catalogue, [learners[i] for i in rest], keep_models, [segments[i] for i in rest]))
     runs = [runs[i] for i in range(len(learners))]
     totals = [counts.sum(axis=0).tolist() for _, counts, _ in runs]
     return BatchedRun(*[[t[c] for t in totals] for c in range(3)], block_models=[models for *_, models in runs],
@@ -185,9 +192,9 @@ def replay_batched(spark: SparkSession, log: DataFrame, catalogue: Catalogue,
 MAX_POOL_ROWS = 1 << 22
 
 
-def pool_counts(log: DataFrame, step: int) -> pa.Table | None:
-    """(block, candidates, action, events, clicks) of every ``step`` events in block order; None if these are too many."""
-    pools = checkpointed(log.groupBy(F.floor((F.col("seq") - 1) / step).alias("block"), "candidates", "action")
+def pool_counts(log: DataFrame, step: int, keys: Sequence[str] = ()) -> pa.Table | None:
+    """(block, *keys, candidates, action, events, clicks) of every ``step`` events in block order; None if these are too many."""
+    pools = checkpointed(log.groupBy(F.floor((F.col("seq") - 1) / step).alias("block"), *keys, "candidates", "action")
                          .agg(F.count(F.lit(1)).alias("events"), F.count_if("clicked").alias("clicks")))
     return pools.toArrow().sort_by("block") if pools.count() <= MAX_POOL_ROWS else None
 
@@ -219,7 +226,7 @@ def _replay_pools(pools: pa.Table, cat: Catalogue, learners: Sequence[tuple[obje
 
 
 def _replay_steps(spark: SparkSession, log: DataFrame, catalogue: Catalogue, learners: Sequence[tuple[object, int]],
-                  keep_models: bool) -> list[tuple]:
+                  keep_models: bool, segments: Sequence[int | None]) -> list[tuple]:
     """(step, counts per step, models) of each learner, by one job for every gcd(B) events.
 
     A learner folds the matches it gathered into its state at each of its own
@@ -236,7 +243,7 @@ def _replay_steps(spark: SparkSession, log: DataFrame, catalogue: Catalogue, lea
     n_steps = -(-n_events // step) if n_events else 0
     path = scratch_path(spark, "replay-steps")
     parts = max(1, min(n_steps, spark.sparkContext.defaultParallelism * 4))
-    (log.select("seq", "features", "action", "clicked", "candidates")
+    (log.select("seq", "features", "action", "clicked", "candidates", *(["segment"] if segments[0] is not None else []))
      .withColumn("_step", F.floor((F.col("seq") - 1) / step).cast("int"))
      .repartitionByRange(parts, "seq")
      .write.partitionBy("_step").parquet(path))
@@ -251,7 +258,7 @@ def _replay_steps(spark: SparkSession, log: DataFrame, catalogue: Catalogue, lea
     models = [[m] for m in frozen]
     counts = np.zeros((n, n_steps, 3), dtype=np.int64)
     for j in range(n_steps):
-        bc = spark.sparkContext.broadcast((catalogue, [(type(l), m) for (l, _), m in zip(learners, frozen)]))
+        bc = spark.sparkContext.broadcast((catalogue, [(type(l), m, s) for (l, _), m, s in zip(learners, frozen, segments)]))
         chunk = steps.where(F.col("_step") == j).drop("_step")
         partial = chunk.mapInArrow(_step_kernel(bc), STEP_SCHEMA)
         if files_per_step.get(j, 0) > MAX_DIRECT_PARTIALS:
@@ -358,18 +365,22 @@ def _step_kernel(bc):
     def run(batches):
         cat, specs = bc.value
         sums = _MatchSums(len(specs))
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            X = features_from_arrow(_col(rb, "features"))
-            prep = prepare(*list_buffers(_col(rb, "candidates")), cat)
-            action = _col(rb, "action").to_numpy(zero_copy_only=False).astype(np.int64)
-            reward = _col(rb, "clicked").to_numpy(zero_copy_only=False).astype(np.float64)
-            for li, (cls, model) in enumerate(specs):
-                has, chosen, _ = choose_prepared(prep, X, model)
-                m = has & (chosen == action)
-                sums.counters[li] += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
-                sums.add(li, cls, cat, chosen[m], X[m], reward[m])
+        for whole in batches:
+            for segment in dict.fromkeys(s for *_, s in specs):
+                rb = whole if segment is None else whole.filter(pc.equal(_col(whole, "segment"), segment))
+                if rb.num_rows == 0:
+                    continue
+                X = features_from_arrow(_col(rb, "features"))
+                prep = prepare(*list_buffers(_col(rb, "candidates")), cat)
+                action = _col(rb, "action").to_numpy(zero_copy_only=False).astype(np.int64)
+                reward = _col(rb, "clicked").to_numpy(zero_copy_only=False).astype(np.float64)
+                for li, (cls, model, own) in enumerate(specs):
+                    if own != segment:
+                        continue
+                    has, chosen, _ = choose_prepared(prep, X, model)
+                    m = has & (chosen == action)
+                    sums.counters[li] += (rb.num_rows, m.sum(), (m & (reward > 0)).sum())
+                    sums.add(li, cls, cat, chosen[m], X[m], reward[m])
         if sums.counters[:, 0].sum():
             yield sums.batch()
     return run

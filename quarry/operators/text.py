@@ -46,6 +46,18 @@ def concise_dictionary(counts: DataFrame, lower: int, upper: int, k: int = 20) -
             .where(F.col("rnk") <= k))
 
 
+def dictionary_changes(counts: DataFrame, lower: int, upper: int, k: int = 20) -> DataFrame:
+    """(word, letter, old_cnt, old_rnk, new_cnt, new_rnk) of every word in the dictionary of the old or the new counts.
+
+    ``counts`` holds (word, old_cnt, cnt), with a null ``old_cnt`` for new words.  The columns of a dictionary that
+    does not list the word are null.
+    """
+    old, new = (concise_dictionary(counts.select("word", F.col(c).alias("cnt")), lower, upper, k)
+                .select("word", "letter", F.col("cnt").alias(f"{name}_cnt"), F.col("rnk").alias(f"{name}_rnk"))
+                for name, c in (("old", "old_cnt"), ("new", "cnt")))
+    return old.join(new, ["word", "letter"], "full").select("word", "letter", "old_cnt", "old_rnk", "new_cnt", "new_rnk")
+
+
 def concise_dictionary_distinct(counts: DataFrame, lower: int, upper: int, k: int = 20) -> DataFrame:
     """As ``concise_dictionary`` but one entry per distinct count: the smallest word."""
     per_count = (count_range(counts, lower, upper)

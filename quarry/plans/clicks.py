@@ -391,6 +391,28 @@ def _sweep_configs(cat) -> list[tuple]:
     return configs
 
 
+def segment_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy sweep with a learner for each visitor segment: counters per configuration and segment, and their sums.
+
+    It shows for which visitors a policy pays, and what is lost when each segment learns only from itself.  The log is
+    the one with many visits per article.  A null segment marks a configuration's sum.
+    """
+    log = _segments(replay_log(spark, data_dir, "dense_clicks"))
+    cat = catalogue(spark, data_dir)
+    segments = [r["segment"] for r in log.select("segment").distinct().orderBy("segment").collect()]
+    configs = [(s, *c) for s in segments for c in _sweep_configs(cat)]
+    run = replay_batched(spark, log, cat, [(lrn, b) for *_, b, lrn in configs], segments=segments and [s for s, *_ in configs])
+    columns = "policy STRING, alpha DOUBLE, batch_size BIGINT, segment INT, lines BIGINT, evaluations BIGINT, clicks BIGINT"
+    learned = spark.createDataFrame([(p, a, b, s, *_counters(run, i)[:3]) for i, (s, p, a, b, _) in enumerate(configs)], columns)
+    picks = bandit.random_choose(log, SEED)
+    rnd = picks.groupBy("segment").agg(F.count(F.lit(1)).alias("lines"), F.count_if("matched").alias("evaluations"),
+                                       F.count_if(F.col("matched") & F.col("clicked")).alias("clicks"))
+    each = learned.unionByName(rnd.withColumn("policy", F.lit("random")), allowMissingColumns=True)
+    total = each.groupBy("policy", "alpha", "batch_size").agg(*[F.sum(c).alias(c) for c in ("lines", "evaluations", "clicks")])
+    return (each.unionByName(total, allowMissingColumns=True)
+            .withColumn("ctr", bandit.ctr(F.col("clicks"), F.col("evaluations"))))
+
+
 CURVE_BLOCK = 5000             # events between points of the learning curves
 
 

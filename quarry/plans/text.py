@@ -62,6 +62,22 @@ def concise_dictionary_from_files(spark: SparkSession, counts_path: str, out_pat
     return run_concise_dictionary(read_count_files(spark, counts_path), out_path, lower, upper, k)
 
 
+def run_dictionary_update(count_lines: DataFrame, lines: DataFrame, out_path: str, lower: int, upper: int, k: int) -> DataFrame:
+    """Add the words of new text to earlier word counts and show what that changes in the concise dictionary.
+
+    ``count_lines`` are the lines of all earlier count files, ``lines.text`` is the new text.  The updated counts are
+    written to ``<out_path>/counts`` as ``word<TAB>count`` files, each sorted by word, which the next update can read;
+    malformed count lines go to ``<out_path>/rejects``.  The job fails if either folder exists.
+    """
+    pairs, rejects = parse_count_lines(count_lines)
+    rejects.write.mode("errorifexists").parquet(f"{out_path}/rejects")
+    old = pairs.select("word", "cnt", F.col("cnt").alias("old_cnt"))
+    new = ops.tokenize(lines, keep=()).select("word", F.lit(1).cast("bigint").alias("cnt"), F.lit(None).cast("bigint").alias("old_cnt"))
+    counts = checkpointed(old.unionByName(new).groupBy("word").agg(F.sum("cnt").alias("cnt"), F.sum("old_cnt").alias("old_cnt")))
+    write_counts(counts, f"{out_path}/counts", ["word"], "cnt")
+    return ops.dictionary_changes(counts, lower, upper, k)
+
+
 # ---- jobs over the stored tables -------------------------------------------------
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +114,12 @@ def concise_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                   LOWER, UPPER, TOP_K)
 
 
+def dictionary_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the words of the corpus change in the dictionary of earlier counts; also writes the updated counts."""
+    return run_dictionary_update(read_table(spark, data_dir, "count_lines"), read_table(spark, data_dir, "corpus_lines"),
+                                 scratch_path(spark, "dictionary-update"), LOWER, UPPER, TOP_K)
+
+
 def corpus_concise_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary straight from corpus text: count words, then keep the top 20 per letter."""
     counts = ops.word_count(read_table(spark, data_dir, "corpus_lines"))
@@ -182,3 +204,15 @@ SELECT letter, word, cnt, rnk FROM (
          row_number() OVER (PARTITION BY substring(word, 1, 1) ORDER BY cnt DESC, word)::INT AS rnk
   FROM wc WHERE cnt BETWEEN 5 AND 500) WHERE rnk <= 20
 """
+
+DICTIONARY_UPDATE_SQL = _COUNT_TOKENS + """
+, old AS (SELECT word, sum(cnt)::BIGINT AS cnt FROM pairs GROUP BY word)
+, updated AS (SELECT word, sum(cnt)::BIGINT AS cnt FROM (FROM old UNION ALL (""" + WORD_COUNT_SQL + """)) GROUP BY word)
+, ranked AS (
+  SELECT *, substring(word, 1, 1) AS letter,
+         row_number() OVER (PARTITION BY age, substring(word, 1, 1) ORDER BY cnt DESC, word COLLATE "C")::INT AS rnk
+  FROM (SELECT 'old' AS age, * FROM old UNION ALL SELECT 'new', * FROM updated) WHERE cnt BETWEEN 5 AND 500)
+SELECT word, letter, max(cnt) FILTER (WHERE age = 'old') AS old_cnt, max(rnk) FILTER (WHERE age = 'old') AS old_rnk,
+       max(cnt) FILTER (WHERE age = 'new') AS new_cnt, max(rnk) FILTER (WHERE age = 'new') AS new_rnk
+FROM ranked WHERE rnk <= 20 GROUP BY word, letter
+"""

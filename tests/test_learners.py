@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.learners import HybridLearner, LinUCBLearner, UCB1Learner
 from quarry.operators.linucb import fit_hybrid
-from quarry.operators.replay import batched_picks
+from quarry.operators.replay import batched_picks, replay_batched
 from quarry.plans import clicks as plans
 
 
@@ -398,3 +398,33 @@ def test_visitor_replay_and_recommendations_match_loops(spark, sf001, monkeypatc
         best = sorted(offers, key=lambda a: (-round(scores[a], 9), a))[:5]
         assert got[v] == [(i + 1, a, round(scores[a], 8)) for i, a in enumerate(best)]
     assert set(got) == set(last)
+
+
+def test_segment_sweep_equals_each_segment_alone(spark, sf001):
+    got = {(r.policy, r.alpha, r.batch_size, r.segment): r for r in plans.segment_policy_sweep(spark, sf001).collect()}
+    log = plans._segments(plans.replay_log(spark, sf001, "dense_clicks"))
+    cat = plans.catalogue(spark, sf001)
+    sizes = {r["segment"]: r["count"] for r in log.groupBy("segment").count().collect()}
+    assert len(got) == 8 * (len(sizes) + 1)
+    for (*config, segment), r in got.items():
+        assert r.lines == (sizes[segment] if segment else sum(sizes.values()))
+        if segment is None:
+            assert r.clicks == sum(x.clicks for (*c, s), x in got.items() if c == config and s)
+    known = set(int(a) for a in cat.ids)
+    for segment in sorted(sizes)[:2]:
+        own = log.where(F.col("segment") == segment)
+        run = replay_batched(spark, own, cat, [(LinUCBLearner(cat, 0.835), 5000)])
+        r = got["linucb", 0.835, 5000, segment]
+        assert (r.evaluations, r.clicks) == (run.evaluations[0], run.clicks[0])
+        n, c, t, pending, evaluations, clicks, block = {}, {}, 0, [], 0, 0, 0
+        for e in own.orderBy("seq").collect():
+            if (e.seq - 1) // 1000 != block:
+                block = (e.seq - 1) // 1000
+                for a, hit in pending:
+                    n[a], c[a], t = n.get(a, 0) + 1, c.get(a, 0) + hit, t + 1
+                pending = []
+            if _best(e.candidates, _ucb1_score(n, c, t), known) == e.action:
+                pending.append((e.action, e.clicked))
+                evaluations, clicks = evaluations + 1, clicks + e.clicked
+        r = got["ucb1", None, 1000, segment]
+        assert (r.evaluations, r.clicks) == (evaluations, clicks)

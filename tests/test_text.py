@@ -63,6 +63,7 @@ ORACLES = [
     ("concise_dictionary_job", plans.CONCISE_DICTIONARY_SQL),
     ("corpus_concise_dictionary", plans.CORPUS_CONCISE_DICTIONARY_SQL),
     ("concise_dictionary_distinct", plans.CONCISE_DICTIONARY_DISTINCT_SQL), ("letter_preview", plans.LETTER_PREVIEW_SQL),
+    ("dictionary_update_job", plans.DICTIONARY_UPDATE_SQL),
 ]
 
 
@@ -155,3 +156,17 @@ def test_words_of_every_file_are_no_keywords(spark):
     lines = spark.createDataFrame([("x", "fir ash ash"), ("y", "fir"), ("y", None)], "path string, text string")
     rows = {r.path: (r.words, r.distinct_words, r.keywords) for r in ops.file_keywords(lines, 2, k=1).collect()}
     assert rows == {"x": (3, 2, ["ash"]), "y": (1, 1, [])}
+
+
+def test_dictionary_update_feeds_the_next_one(spark, tmp_path):
+    lines = lambda *rows: spark.createDataFrame([("f", i, x) for i, x in enumerate(rows)], "path string, line_no long, line string")
+    text = spark.createDataFrame([("f", 1, "Ant bee bee"), ("f", 2, None)], "path string, line_no long, text string")
+    counts = lines("ant\t4", "Ant\t9 bee\t1", "bee x", "ant 1")
+    got = {r["word"]: tuple(r)[1:] for r in plans.run_dictionary_update(counts, text, str(tmp_path / "a"), 3, 9, 1).collect()}
+    assert got == {"ant": ("a", 5, 1, 6, 1), "Ant": ("A", 9, 1, 9, 1), "bee": ("b", None, None, 3, 1)}
+    assert spark.read.parquet(str(tmp_path / "a" / "rejects")).count() == 1
+    written = plans.read_count_files(spark, str(tmp_path / "a" / "counts"))
+    got = {r["word"]: tuple(r)[1:] for r in plans.run_dictionary_update(written, text, str(tmp_path / "b"), 3, 9, 1).collect()}
+    assert got == {"ant": ("a", 6, 1, 7, 1), "Ant": ("A", 9, 1, 9, 1), "bee": ("b", 3, 1, 5, 1)}
+    with pytest.raises(Exception, match="already exists"):
+        plans.run_dictionary_update(written, text, str(tmp_path / "b"), 3, 9, 1)
