@@ -1,15 +1,17 @@
-"""Groups of near-duplicate documents by MinHash bands of two depths.
-
-Each tree has its own MinHash values.  Documents that share the first few of them form a region; a crowded
-region is cut once, at a longer prefix.  Neighbours in a region are candidates, and
-every link is confirmed on the full shingle sets.  Work on a region is done in blocks of bounded size:
-first within blocks, then between blocks for the documents that their region's largest group has not
-taken in yet, so a crowd of near copies costs few comparisons and no list of all its pairs.
+"""Groups of near-duplicate documents by an LSH forest.
+
+Each tree labels a document with a sequence of MinHash values and sorts all documents by it, so the longer
+the prefix that two labels share, the closer they stand.  Documents that share the first few values form a
+region.  A small region is compared throughout.  A crowded one is first compared in runs of neighbours in
+sorted order, which unites a crowd of near copies at little cost; the documents that its largest group has
+not taken in are then compared with everything that shares a prefix with them, as long as their part of the
+tree needs for it to be small.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,41 +25,41 @@ from quarry.session import checkpointed, ship_package
 
 TREES = 20
 PREFIX = 4
+DEPTH = 8
 BLOCK = 400
+CROWD = 10 * BLOCK
 _COLUMNS = 4096
 
 
 def shingle_signatures(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, n_shingles, digest, forest): a set's size, 128-bit digest and prefixes in each tree.
+    """(doc_id, n_shingles, digest, labels): a set's size, 128-bit digest and label in each tree.
 
-    Documents without words have no shingles, an empty digest and no prefixes.
+    A label holds 16 bits of each of ``DEPTH`` MinHash values.  Documents without words have no shingles, an
+    empty digest and no labels.
     """
     ship_package(docs.sparkSession)
-    factors = mix(np.arange(1, TREES * (PREFIX + 1) + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch, texts in slices(whole, "text"):
                 words = split_words(texts)
                 sets = shingle_sets(hash_words(words), words.row, words.rows, shingle_words)
-                lows = np.zeros((len(sets), TREES, PREFIX + 1), np.uint64)
+                lows = np.zeros((len(sets), TREES * DEPTH), np.uint64)
                 digest = []
                 for i, s in enumerate(sets):
                     if len(s):
-                        lows[i] = np.min([(part[:, None] * factors).min(0) for part in np.array_split(s, len(s) // 4096 + 1)],
-                                         axis=0).reshape(TREES, -1)
+                        lows[i] = np.min([(part[:, None] * factors).min(0) for part in np.array_split(s, len(s) // 4096 + 1)], axis=0)
                     digest.append(np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else b"")
-                prefix = np.zeros(lows.shape[:2], np.uint64)
-                for k in range(PREFIX):
-                    prefix = mix(prefix * np.uint64(3) + lows[:, :, k])
-                longer = mix(prefix * np.uint64(3) + lows[:, :, PREFIX])
                 sizes = np.array([len(s) for s in sets], np.int64)
+                values = (mix(lows[sizes > 0]) >> np.uint64(48)).astype(">u2")
+                cuts = np.arange(values.size // DEPTH + 1, dtype=np.int32) * (2 * DEPTH)
+                labels = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(values.tobytes())])
                 ends = pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, TREES, 0))]).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x[sizes > 0].ravel().view(np.int64))) for x in (prefix, longer)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(digest, pa.binary()), *lists],
-                                                 names=["doc_id", "n_shingles", "digest", "prefix", "longer"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(digest, pa.binary()), pa.ListArray.from_arrays(ends, labels)],
+                                                 names=["doc_id", "n_shingles", "digest", "labels"])
 
-    return _texts(docs).mapInArrow(run, "doc_id long, n_shingles long, digest binary, prefix array<long>, longer array<long>")
+    return _texts(docs).mapInArrow(run, "doc_id long, n_shingles long, digest binary, labels array<binary>")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -77,19 +79,38 @@ def _shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
     return _texts(docs).mapInArrow(run, "doc_id long, shingles binary")
 
 
-def _regions(distinct: DataFrame) -> DataFrame:
-    """(doc_id, region, blocks): members of every region of two or more; equal regions of several trees count once."""
-    member = distinct.select("doc_id", F.posexplode(F.arrays_zip("prefix", "longer")).alias("tree", "at")).select(
-        "doc_id", F.xxhash64("tree", "at.prefix").alias("region"), F.xxhash64("tree", "at.longer").alias("longer"))
+def _at_depth(members: DataFrame, depth: int) -> DataFrame:
+    """(doc_id, tree, label, region, n): the region of each member that shares its first ``depth`` values, if it has company."""
+    placed = members.select("doc_id", "tree", "label", F.xxhash64("tree", F.substring("label", 1, 2 * depth)).alias("region"))
+    return checkpointed(placed.join(placed.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "region"))
+
+
+def _small_regions(members: DataFrame) -> DataFrame:
+    """(doc_id, region) of regions that fit a block; equal regions of several trees count once."""
+    small = members.where(F.col("n") <= BLOCK)
+    once = (small.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+            .groupBy("n", "low", "who").agg(F.min("region").alias("region")))
+    return small.select("doc_id", "region").join(once.select("region"), "region")
+
 
-    def crowds(members: DataFrame) -> DataFrame:
-        return members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"),
-                                             F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("n > 1")
+def _neighbour_runs(crowded: DataFrame) -> DataFrame:
+    """(doc_id, region): runs of up to ``BLOCK`` documents in each tree's sorted order.
+
+    Equal labels are ordered differently in every tree, so the runs of several trees overlap.
+    """
+    order = ["tree", "label", F.xxhash64("tree", "doc_id"), "doc_id"]
+    ordered = crowded.select("doc_id", "tree", "label").repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.select("doc_id", F.floor(F.monotonically_increasing_id() / BLOCK).alias("region"))
 
-    shared = checkpointed(member.join(crowds(member).select("region", "n"), "region"))
-    cut = shared.select("doc_id", F.when(F.col("n") > BLOCK, F.col("longer")).otherwise(F.col("region")).alias("region"))
-    once = crowds(cut).groupBy("n", "low", "who").agg(F.min("region").alias("region"))
-    return cut.join(once.select("region", F.ceil(F.col("n") / BLOCK).cast("long").alias("blocks")), "region")
+
+def _descend(crowded: DataFrame) -> DataFrame:
+    """(doc_id, region, blocks): crowded regions, each cut at longer prefixes until it is small or its labels agree throughout."""
+    small, depth = [], PREFIX
+    while depth < DEPTH and not (large := crowded.where(F.col("n") > CROWD)).isEmpty():
+        small.append(crowded.where(F.col("n") <= CROWD))
+        depth += 1
+        crowded = _at_depth(large, depth)
+    return reduce(DataFrame.unionByName, small, crowded).select("doc_id", "region", F.ceil(F.col("n") / BLOCK).cast("long").alias("blocks"))
 
 
 def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -145,16 +166,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
     named = checkpointed(signed.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
                          .join(copies, ["n_shingles", "digest"]).groupBy("doc_id").agg(F.min("first").alias("first")))
     distinct = signed.join(named.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    regions = checkpointed(_regions(distinct))
-    wanted = regions.select("doc_id").distinct()
-    sets = checkpointed(_shingles(docs.join(wanted, "doc_id", "left_semi"), shingle_words))
-
-    block = F.pmod(F.xxhash64("doc_id", "region"), "blocks")
-    within = regions.withColumns({"block": block, "ask_block": F.lit(-1).cast("long"), "asks": F.lit(True)})
-    links = checkpointed(_block_links(within.join(sets, "doc_id"), percent))
+    members = _at_depth(distinct.select("doc_id", F.posexplode("labels").alias("tree", "label")), PREFIX)
+    sets = checkpointed(_shingles(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words))
+    cell = lambda near, ask_block: near.select("doc_id", "region", F.lit(ask_block).cast("long").alias("ask_block"),
+                                               F.lit(0).cast("long").alias("block"), F.lit(True).alias("asks"))
+    crowded = members.where(F.col("n") > BLOCK)
+    near = cell(_small_regions(members), -1).unionByName(cell(_neighbour_runs(crowded), -2))
+    links = checkpointed(_block_links(near.join(sets, "doc_id"), percent))
 
-    crowded = regions.where("blocks > 1")
     if not crowded.isEmpty():
+        crowded, block = _descend(crowded), F.pmod(F.xxhash64("doc_id", "region"), "blocks")
         grouped = checkpointed(crowded.join(connected_components(links, "a", "b").withColumnRenamed("node", "doc_id"), "doc_id", "left")
                                .withColumn("component", F.coalesce("component", "doc_id")))
         largest = (grouped.groupBy("region", "component").count()

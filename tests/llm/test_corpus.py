@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import language, packing, quality, sharding, toxicity, vectors
+from quarry.llm import language, near_duplicates, packing, quality, sharding, toxicity, vectors
 from quarry.llm.language_model import language_model_scores
 from quarry.llm.licenses import RULES, SENTENCES, LicenceScanner, scan_licenses
 from quarry.llm.mixing import mix_documents, mixing_rates
@@ -98,6 +98,28 @@ def test_near_duplicate_groups_equal_all_pairs(docs, odd_docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_crowds_of_near_copies_lose_no_link(spark, monkeypatch):
+    # Small blocks make the invented crowds large: one of copies with a word or two changed, one whose members drift apart.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "CROWD", 40)
+    rng = np.random.default_rng(5)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for i in range(240):
+        words = list(base)
+        for at in rng.integers(0, 120, 1 + i % 4):
+            words[at] = f"x{rng.integers(1000)}"
+        texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [_shingles(t, 3) for t in texts]
+    low = list(range(len(sets)))
+    linked = [(a, b) for a in low for b in low if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in low:
+        for a, b in linked:
+            low[a] = low[b] = min(low[a], low[b])
+    got = rows(near_duplicate_groups(table))
+    assert [got[i]["component_id"] for i in range(len(low))] == low
+
+
 def _plain_quality(text):
     words, lines = re.findall(WORD, text or ""), [x for x in (text or "").split("\n") if re.search(WORD, x)]
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
