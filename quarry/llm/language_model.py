@@ -2,18 +2,22 @@
 
 The model predicts each word from all words before it.  Its output softmax has two steps, a class of words
 and a word within the class; words outside the vocabulary form one class, within which a word's share of
-the corpus decides.  It is trained in NumPy by truncated backpropagation on a bounded sample; word counts
-come from all training documents.  Scoring walks many documents at once and carries each one's state from
-its first word to its last.
+the corpus decides.  Training is truncated backpropagation in NumPy: a first model comes from a small sample,
+then every task trains its own copy on all of its documents, and Spark averages the copies by the words they
+have seen.  Word counts, too, come from all training documents.  Scoring walks many documents at once and
+carries each one's state from its first word to its last.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +25,15 @@ from quarry.llm.words import hash_words, slices, split_words
 from quarry.session import checkpointed, ship_package
 
 CLASSES = 32
-CLASS_WORDS = 64
+CLASS_WORDS = 128
 HIDDEN = 16
 HEAD = 200_000
 _SLICE_BYTES = 1 << 23
 _WINDOW = 16
 _LANES = 128
 _STEPS = 600
+_ROUNDS = 2
+_FAN = 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -35,8 +41,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    return x / x.sum(-1, keepdims=True)
+    """Shares in place of the logits ``x``."""
+    x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(-1, keepdims=True)
+    return x
+
+
+def _sum_rows(at: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
+    """Put the sum of the rows with the same ``at`` into that row of ``out``."""
+    order = np.argsort(at, kind="stable")
+    first = np.flatnonzero(np.diff(at[order], prepend=-1))
+    out[at[order[first]]] = np.add.reduceat(rows[order], first)
 
 
 @dataclass
@@ -77,21 +93,22 @@ class GatedModel:
         return out
 
 
-def train_model(documents: list[np.ndarray], counts: np.ndarray, steps: int = _STEPS, rate: float = 0.01) -> GatedModel:
+def train_model(model: GatedModel, documents: list[np.ndarray], steps: int | None = None, rate: float = 0.01, lanes: int = _LANES) -> None:
     """Truncated backpropagation with Adam over lanes of documents (word ids, each ending with the end word).
 
     Windows of a lane follow one another, with the state carried over and cleared where a document starts.
+    Without ``steps`` every word is seen once.
     """
-    model = GatedModel.start(counts)
     if not documents:
-        return model
+        return
     words = np.concatenate(documents)
     fresh = np.zeros(len(words), bool)
     fresh[np.cumsum([0, *map(len, documents[:-1])])] = True
     end = words[-1]
     given = np.where(fresh, end, np.concatenate([[end], words[:-1]]))
-    lane = np.arange(_LANES) * (len(words) // _LANES)
-    h = np.zeros((_LANES, HIDDEN), np.float32)
+    lane = np.arange(lanes) * (len(words) // lanes)
+    h = np.zeros((lanes, HIDDEN), np.float32)
+    steps = steps or -(-len(words) // (lanes * _WINDOW))
     mean, spread = ({k: np.zeros_like(v) for k, v in model.p.items()} for _ in range(2))
     p = model.p
     for t in range(1, steps + 1):
@@ -108,14 +125,16 @@ def train_model(documents: list[np.ndarray], counts: np.ndarray, steps: int = _S
         miss[rows, kind] -= 1
         g["cw"], g["cb"] = states.T @ miss, miss.sum(0)
         back = miss @ p["cw"].T
-        for k in np.unique(kind[kind < CLASSES]):
-            i = np.flatnonzero(kind == k)
+        order = np.argsort(kind, kind="stable")
+        for k, i in enumerate(np.split(order, np.searchsorted(kind[order], np.arange(1, CLASSES + 1)))[:CLASSES]):
+            if not len(i):
+                continue
             miss = _softmax(states[i] @ p["ww"][k] + p["wb"][k])
             miss[np.arange(len(i)), target[i] % CLASS_WORDS] -= 1
             g["ww"][k], g["wb"][k] = states[i].T @ miss, miss.sum(0)
             back[i] += miss @ p["ww"][k].T
-        back = back.reshape(_WINDOW, _LANES, HIDDEN)
-        later = np.zeros_like(h)
+        back = back.reshape(_WINDOW, lanes, HIDDEN)
+        later, moved = np.zeros_like(h), np.empty((_WINDOW, lanes, 3 * HIDDEN), np.float32)
         for i in range(_WINDOW - 1, -1, -1):
             before, z, r, c, _ = kept[i]
             d = back[i] + later
@@ -124,14 +143,14 @@ def train_model(documents: list[np.ndarray], counts: np.ndarray, steps: int = _S
             dg = np.concatenate([d * (c - before) * z * (1 - z), dm * before * r * (1 - r)], 1)
             g["c"] += (r * before).T @ dc
             g["u"] += before.T @ dg
-            np.add.at(g["x"], given[at[i]], np.concatenate([dg, dc], 1))
+            moved[i, :, :2 * HIDDEN], moved[i, :, 2 * HIDDEN:] = dg, dc
             later = (d * (1 - z) + dm * r + dg @ p["u"].T) * ~fresh[at[i]][:, None]
+        _sum_rows(given[at].ravel(), moved.reshape(-1, 3 * HIDDEN), g["x"])
         for k, v in g.items():
             v /= len(target)
             mean[k] += 0.1 * (v - mean[k])
             spread[k] += 0.01 * (v * v - spread[k])
             p[k] -= (rate * (1 - 0.9 * t / steps) * mean[k] / (1 - 0.9 ** t) / (np.sqrt(spread[k] / (1 - 0.99 ** t)) + 1e-6)).astype(np.float32)
-    return model
 
 
 def score_documents(model: GatedModel, word: np.ndarray, row: np.ndarray, rows: int, end: int) -> np.ndarray:
@@ -173,12 +192,84 @@ def count_words(docs: DataFrame) -> DataFrame:
     return _texts(docs).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, limit: int = HEAD) -> pd.DataFrame:
+    """About ``limit`` of the most frequent words as (word, n), most frequent first; only these reach the driver.
+
+    Where words of about equal frequency pass the limit, a hash decides between them.
+    """
+    level, draw = F.floor(8 * F.log2("n")), F.pmod(F.xxhash64("word"), F.lit(1 << 20))
+    left, least, share = limit, -1, 0.0
+    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        if r["count"] > left:
+            least, share = r["level"], left / r["count"]
+            break
+        left -= r["count"]
+    return (counts.where((level > least) | ((level == least) & (draw < share * (1 << 20)))).toPandas()
+            .sort_values(["n", "word"], ascending=[False, True], ignore_index=True))
+
+
+def _look_up(words: np.ndarray, head: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each hashed word is in the head, its count and its number in the model."""
+    other = CLASSES * CLASS_WORDS
+    if not len(head[0]):
+        return np.zeros(len(words), bool), np.zeros(len(words), np.int64), np.full(len(words), other)
+    at = np.minimum(np.searchsorted(head[0], words), len(head[0]) - 1)
+    there = head[0][at] == words
+    return there, np.where(there, head[1][at], 0), np.where(there, head[2][at], other)
+
+
+def _examples(texts: pa.Array, head: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+    """The numbers of each text's words, with the end."""
+    words = split_words(texts)
+    ids = _look_up(hash_words(words).view(np.int64), head)[2]
+    return [np.append(x, 0) for x in np.split(ids, np.searchsorted(words.row, np.arange(1, words.rows)))]
+
+
+def _trained_everywhere(training: DataFrame, model: GatedModel, head: tuple[np.ndarray, ...]) -> GatedModel:
+    """The model after every task has trained a copy on all of its documents: the mean of the copies, weighted by words.
+
+    Copies are summed ``_FAN`` at a time, so neither a task nor the driver holds more of them, however many there are.
+    """
+    shared = training.sparkSession.sparkContext.broadcast((model, head))
+    names, shapes = list(model.p), [v.shape for v in model.p.values()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, head = shared.value
+        own, seen = GatedModel({k: v.copy() for k, v in first.p.items()}), 0
+        for whole in batches:
+            for _, texts in slices(whole, "text", _SLICE_BYTES):
+                documents = _examples(texts, head)
+                size = sum(map(len, documents))
+                train_model(own, documents, rate=0.003, lanes=min(512, size // (20 * _WINDOW) + 1))
+                seen += size
+        if seen:
+            total = np.concatenate([own.p[k].ravel() for k in names]).astype(np.float32) * np.float32(seen)
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([float(seen)]), pa.array([total.tobytes()])],
+                                             names=["copy", "seen", "total"])
+
+    def add(some: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(x, np.float32) for x in some["total"]], axis=0, dtype=np.float64).astype(np.float32)
+        return pd.DataFrame({"copy": [some["copy"].iloc[0] // _FAN], "seen": [some["seen"].sum()], "total": [total.tobytes()]})
+
+    schema = "copy long, seen double, total binary"
+    copies = checkpointed(_texts(training).mapInArrow(run, schema))
+    while copies.count() > _FAN:
+        copies = checkpointed(copies.groupBy(F.floor(F.col("copy") / _FAN)).applyInPandas(add, schema))
+    found = copies.orderBy("copy").toPandas()
+    if not len(found):
+        return model
+    mean = np.frombuffer(add(found)["total"][0], np.float32) / np.float32(found["seen"].sum())
+    parts = np.split(mean, np.cumsum([math.prod(x) for x in shapes])[:-1])
+    return GatedModel({k: v.reshape(x).copy() for k, v, x in zip(names, parts, shapes)})
+
+
 def language_model_scores(docs: DataFrame, training: DataFrame, sample: int = 1500) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score): log10 chances of every whole text.
 
     A text's tokens are its lower-cased words and one end.  ``base_score`` uses smoothed word shares alone,
-    ``score`` the recurrent model.  ``training`` (doc_id, text) gives the counts, all of it, and about
-    ``sample`` documents to fit the network.  Null and empty texts consist of the end.
+    ``score`` the recurrent model.  Both learn from all of ``training`` (doc_id, text); the model starts from about
+    ``sample`` of its documents.  Null and empty texts consist of the end.  Repeated rows are scored, and learnt from,
+    once each.  An empty ``training`` leaves all words equally unknown; empty ``docs`` give no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -186,7 +277,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame, sample: int = 15
     counts = checkpointed(count_words(training))
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = total + ends, kinds + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+    top = frequent_words(counts)
     listed = CLASSES * CLASS_WORDS - 1
     number = np.minimum(np.arange(len(top)) + 1, listed + 1)
     own = np.zeros(listed + 2)
@@ -197,22 +288,14 @@ def language_model_scores(docs: DataFrame, training: DataFrame, sample: int = 15
     head = (top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order], number[order])
     other_total = own[-1] + 0.1 * (max(0, kinds - listed) + 1)
 
-    def look_up(words: np.ndarray, head: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if not len(head[0]):
-            return np.zeros(len(words), bool), np.zeros(len(words), np.int64), np.full(len(words), listed + 1)
-        at = np.minimum(np.searchsorted(head[0], words), len(head[0]) - 1)
-        there = head[0][at] == words
-        return there, np.where(there, head[1][at], 0), np.where(there, head[2][at], listed + 1)
-
     share = min(1.0, sample / max(1, ends))
     picked = _texts(training).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).toArrow().sort_by("doc_id")
-    examples = []
-    for batch in picked.to_batches():
-        for _, texts in slices(batch, "text"):
-            words = split_words(texts)
-            ids = look_up(hash_words(words).view(np.int64), head)[2]
-            examples += [np.append(x, 0) for x in np.split(ids, np.searchsorted(words.row, np.arange(1, words.rows)))]
-    shared = spark.sparkContext.broadcast((train_model(examples, own), head))
+    examples = [x for batch in picked.to_batches() for _, texts in slices(batch, "text") for x in _examples(texts, head)]
+    model = GatedModel.start(own)
+    train_model(model, examples, _STEPS)
+    for turn in range(_ROUNDS):
+        model = _trained_everywhere(training.where(F.pmod(F.xxhash64("doc_id"), F.lit(_ROUNDS)) == turn), model, head)
+    shared = spark.sparkContext.broadcast((model, head))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, head = shared.value
@@ -221,7 +304,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame, sample: int = 15
                 words = split_words(texts)
                 hashes, rows = hash_words(words).view(np.int64), words.rows
                 kinds, kind = np.unique(hashes, return_inverse=True)
-                there, n, ids = (x[kind] for x in look_up(kinds, head))
+                there, n, ids = (x[kind] for x in _look_up(kinds, head))
                 logs = np.log10(n + 0.1)
                 per_text = lambda keep, x=None: np.bincount(words.row[keep], None if x is None else x[keep], rows)
                 chances = score_documents(model, ids, words.row, rows, 0) / np.log(10)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import language, near_duplicates, packing, quality, sharding, toxicity, vectors
+from quarry.llm import language, language_model, near_duplicates, packing, quality, sharding, toxicity, vectors
 from quarry.llm.language_model import language_model_scores
 from quarry.llm.licenses import RULES, SENTENCES, LicenceScanner, scan_licenses
 from quarry.llm.mixing import mix_documents, mixing_rates
@@ -297,8 +297,17 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(1500, 1506))
 
 
-def test_language_model_beats_word_shares(docs, odd_docs):
-    training = docs.where("doc_id % 10 <> 0")
+def test_only_frequent_words_reach_the_driver(spark):
+    # Invented counts: ten frequent words, the rest equally rare.
+    counts = spark.range(20_000).select(F.col("id").alias("word"), F.when(F.col("id") < 10, 1000 - F.col("id")).otherwise(3).alias("n"))
+    top = language_model.frequent_words(counts, 5000)
+    assert top["word"][:10].tolist() == list(range(10)) and abs(len(top) - 5000) < 400
+    assert len(language_model.frequent_words(counts, 20_000)) == 20_000 and not len(language_model.frequent_words(counts.limit(0)))
+
+
+def test_language_model_beats_word_shares(docs, odd_docs, monkeypatch):
+    monkeypatch.setattr(language_model, "_FAN", 2)
+    training = docs.where("doc_id % 10 <> 0").repartition(5, "doc_id")
     got = rows(language_model_scores(docs, training))
     words = lambda t: re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [" end"]
     counts = Counter(w for r in training.collect() for w in words(r["text"]))
