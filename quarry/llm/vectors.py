@@ -1,24 +1,30 @@
 """Groups of near-duplicate embeddings by navigable small-world graphs.
 
-The vectors of a label are dealt into shards of bounded size, each with a layered neighbour graph.  Every
-vector is looked up in every shard of its label by beam search.  Beams widen while they are full of links
-or while an audit against brute force finds links missing, so the search ends exact where it must.
+Sampled vectors of a label are the centres of cells and form a layered neighbour graph.  Beam search in it
+finds the cell of every vector and the cells beyond whose borders a link could lie; the vector is compared
+with the vectors of these cells only.  Beams widen while they are full of such cells.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from quarry.llm.nearest import unit_rows
 from quarry.operators.graph import connected_components
 from quarry.session import checkpointed, ship_package
 
-SHARD = 1000
-BLOCK = 2000
+CELL = 1000           # vectors a cell should hold, until there are CENTRES cells
+CENTRES = 4096
+SHARD = 2000          # vectors of a cell that one task compares at a time
+BLOCK = 4000          # vectors that one task looks up in them at a time
 _NEIGHBOURS = 12
-_AUDITED = 50
+_CHUNK = 1000         # vectors that are compared or walk the graph at once
 
 
 class SmallWorld:
@@ -97,27 +103,33 @@ class SmallWorld:
             done[live] = np.take_along_axis(np.concatenate([done[live], ~new], 1), best, 1)
 
 
-def links_in_shard(queries: np.ndarray, shard: np.ndarray, least: float, beam: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector of the shard) with a cosine of ``least`` or more.
+def cells_to_search(graph: SmallWorld, rows: np.ndarray, least: float, beam: int = 8) -> list[np.ndarray]:
+    """The cells to look each unit vector up in, its own first; cells are numbered like the graph's vectors.
 
-    A beam that ends full of links is doubled.  Then queries spread over the block are audited by brute
-    force; while they miss a link, all beams are doubled, up to the whole shard.
+    Two vectors with a cosine of ``least`` are a known distance apart.  If they lie in different cells, one of them
+    is within half of it from the plane between the two centres, so at least one is looked up in the other's cell.
     """
-    graph = SmallWorld(shard)
-    audited = np.unique(np.linspace(0, len(queries) - 1, _AUDITED).astype(int))
-    truth = (queries[audited] @ shard.T >= least).sum(1)
-    a, b = np.zeros(0, int), np.zeros(0, int)
-    todo = np.arange(len(queries))
+    reach = np.sqrt(max(0.0, 2 - 2 * least)) / 2 + 1e-9
+    cells: list[np.ndarray] = [np.zeros(0, int)] * len(rows)
+    todo = np.arange(len(rows))
     while len(todo):
-        found, near = graph.search(queries[todo], beam)
-        hit = near >= least
-        full = hit.all(1) & (beam < len(shard))
-        q, k = np.nonzero(hit & ~full[:, None])
-        a, b = np.concatenate([a, todo[q]]), np.concatenate([b, found[q, k]])
-        todo, beam = todo[full], 2 * beam
-        if not len(todo) and (np.bincount(a, minlength=len(queries))[audited] < truth).any() and beam < 2 * len(shard):
-            a, b, todo = a[:0], b[:0], np.arange(len(queries))
-    return a, b
+        full = []
+        for some in np.split(todo, range(_CHUNK, len(todo), _CHUNK)):
+            found, near = graph.search(rows[some], beam)
+            between = np.einsum("qkd,qd->qk", graph.vectors[found], graph.vectors[found[:, 0]])
+            close = near[:, :1] - near <= reach * np.sqrt(np.maximum(2 - 2 * between, 0)) + 1e-9
+            wider = close[:, beam // 2:].any(1) & (beam < len(graph.vectors))
+            for i in np.flatnonzero(~wider):
+                cells[some[i]] = found[i, close[i]]
+            full.append(some[wider])
+        todo, beam = np.concatenate(full), 2 * beam
+    return cells
+
+
+def links_between(asking: np.ndarray, shard: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (asking vector, vector of the shard) with a cosine of ``least`` or more."""
+    found = [np.nonzero(asking[i:i + _CHUNK] @ shard.T >= least) for i in range(0, len(asking), _CHUNK)]
+    return np.concatenate([a + i * _CHUNK for i, (a, _) in enumerate(found)]), np.concatenate([b for _, b in found])
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -128,43 +140,67 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     non-finite components, link with nothing.  Ids must be unique.
     """
     ship_package(vectors.sparkSession)
-    value = F.col("embedding").cast("array<double>")
+    value = F.col("embedding") if dict(vectors.dtypes)["embedding"] == "array<float>" else F.col("embedding").cast("array<double>")
     sound = F.forall(value, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))) & F.exists(value, lambda x: x != 0)
     usable = vectors.where(sound & F.col("label").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), "label", value.alias("embedding"))
     usable = usable.withColumn("digest", F.xxhash64("embedding"))
     kinds = checkpointed(usable.groupBy("label", "digest", "embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")))
     named = usable.join(kinds.select("label", "digest", "embedding", "first", "copies"), ["label", "digest", "embedding"]).select("vec_id", "first", "copies")
-    sizes = kinds.groupBy("label", F.size("embedding").alias("width")).agg(
-        F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("shards"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = kinds.withColumn("width", F.size("embedding")).join(F.broadcast(sizes), ["label", "width"])
+    kinds = kinds.select("label", F.size("embedding").alias("width"), "first", "copies", "embedding")
+    centres = kinds.where(F.pmod(F.xxhash64("first"), F.lit(max(CELL, -(-kinds.count() // CENTRES)))) == 0).toPandas()
+    graphs = {key: SmallWorld(unit_rows(rows["embedding"].map(np.float64))) for key, rows in centres.groupby(["label", "width"])}
+
+    def to_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            cells = np.empty(len(b), object)
+            cells[:] = [np.zeros(1, int)] * len(b)
+            for key, at in b.groupby(["label", "width"]).indices.items():
+                if key in graphs:
+                    cells[at] = cells_to_search(graphs[key], unit_rows(b["embedding"].iloc[at].map(np.float64)), least)
+            yield b.assign(own=[c[0] for c in cells], cells=cells)
+
+    placed_as = [*kinds.schema.fields, T.StructField("own", T.IntegerType()), T.StructField("cells", T.ArrayType(T.IntegerType()))]
+    placed = checkpointed(kinds.mapInPandas(to_cells, T.StructType(placed_as)))
+    cell = ["label", "width", "cell"]
+    asks = placed.withColumn("cell", F.explode("cells")).withColumn("cells", F.lit(None).cast("array<int>")).withColumn("asks", F.lit(True))
+    sizes = placed.select("label", "width", "own", F.explode("cells").alias("cell")).groupBy(*cell).agg(
+        F.greatest(F.lit(1), F.ceil(F.count_if(F.col("own") == F.col("cell")) / SHARD)).cast("int").alias("shards"),
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["label", "width", "first", "copies", "embedding"]
-    shard = dealt.select(*columns, F.pmod(F.xxhash64("first"), "shards").cast("int").alias("shard"), every("blocks").alias("block"), F.lit(False).alias("asks"))
-    asks = dealt.select(*columns, every("shards").alias("shard"), F.pmod(F.xxhash64("first"), "blocks").cast("int").alias("block"), F.lit(True).alias("asks"))
-
-    def link(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("first")
-        unit = np.stack(cell["embedding"])
-        unit /= np.abs(unit).max(1, keepdims=True)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        ask, ids, copies = cell["asks"].to_numpy(bool), cell["first"].to_numpy(), cell["copies"].to_numpy()
+    part = lambda n: F.pmod(F.xxhash64("first"), n).cast("int")
+    shard = (placed.withColumn("cell", F.col("own")).withColumn("asks", F.lit(False)).join(sizes, cell)
+             .withColumn("shard", part("shards")).withColumn("block", every("blocks")))
+    asks = asks.join(sizes, cell).withColumn("shard", every("shards")).withColumn("block", part("blocks"))
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("first")
+        unit = unit_rows(group["embedding"].map(np.float64))
+        ask, ids, copies = group["asks"].to_numpy(bool), group["first"].to_numpy(), group["copies"].to_numpy()
         if ask.all() or not ask.any():
             return pd.DataFrame({"first": ids[:0], "low": ids[:0], "links": ids[:0]})
-        a, b = links_in_shard(unit[ask], unit[~ask], least)
+        a, b = links_between(unit[ask], unit[~ask], least)
+        # A pair that is also found from the other side counts there for the other vector.
+        homes, home = np.unique(group["own"].to_numpy()[ask], return_inverse=True)
+        cells = group["cells"][~ask]
+        searched, which = np.concatenate(cells.to_list()), np.repeat(np.arange(len(cells)), cells.map(len))
+        seen = np.zeros((len(cells), len(homes)), bool)
+        asked = np.isin(searched, homes)
+        seen[which[asked], np.searchsorted(homes, searched[asked])] = True
+        mutual = seen[b, home[a]]
         a, b = np.flatnonzero(ask)[a], np.flatnonzero(~ask)[b]
         other = ids[a] != ids[b]
-        a, b = a[other], b[other]
+        a, b, mutual = a[other], b[other], mutual[other]
         low, before = ids.copy(), None
         while before is None or (low != before).any():
             before = low.copy()
             np.minimum.at(low, a, low[b])
             np.minimum.at(low, b, low[a])
-        links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
+        links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b[~mutual], copies[a[~mutual]], len(ids))).astype(np.int64)
         some = (links > 0) | (low != ids)
         return pd.DataFrame({"first": ids[some], "low": low[some], "links": links[some]})
 
-    found = checkpointed(shard.unionByName(asks).groupBy("label", "width", "shard", "block").applyInPandas(link, "first long, low long, links long"))
+    found = checkpointed(shard.unionByName(asks).groupBy(*cell, "shard", "block").applyInPandas(link, "first long, low long, links long"))
     groups = connected_components(found, "first", "low").withColumnRenamed("node", "first")
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(named, "vec_id", "left")

@@ -297,6 +297,26 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(1500, 1506))
 
 
+def test_vectors_are_compared_with_near_cells_only(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 20)
+    monkeypatch.setattr(vectors, "SHARD", 15)
+    monkeypatch.setattr(vectors, "BLOCK", 50)
+    rng = np.random.default_rng(3)
+    v = rng.normal(size=(1500, 32))
+    v[750:] = v[:750] + rng.normal(size=(750, 32)) * rng.choice([0.05, 0.15, 0.2], (750, 1))
+    v[:60] = v[0] + rng.normal(size=(60, 32)) * 0.1
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.98
+    got = rows(vectors.near_duplicate_vectors(spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")), "vec_id")
+    assert [got[i]["n_links"] for i in range(1500)] == (links.sum(1) - 1).tolist()
+    low = np.arange(1500)
+    for _ in range(20):
+        low = np.where(links, low, 1500).min(1)
+    assert [got[i]["component_id"] for i in range(1500)] == low.tolist()
+    cells = vectors.cells_to_search(vectors.SmallWorld(unit[::10]), unit, 0.98)
+    assert np.mean([len(c) for c in cells]) < 50
+
+
 def test_only_frequent_words_reach_the_driver(spark):
     # Invented counts: ten frequent words, the rest equally rare.
     counts = spark.range(20_000).select(F.col("id").alias("word"), F.when(F.col("id") < 10, 1000 - F.col("id")).otherwise(3).alias("n"))
