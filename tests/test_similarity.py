@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,3 +181,16 @@ def test_pairs_of_much_copied_sets_are_dealt_out(spark, monkeypatch):
     got = ops.expand_pairs(pairs, members, ("jaccard",))
     want = [(i, j, 0.9) for i in range(1, 60) for j in (100, 101)] + [(100, 200, 0.8), (101, 200, 0.8)]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_exact_pairs_by_two_tokens_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(sim, "FREQUENT", 3)
+    rng = random.Random(5)
+    sets = {i: set(rng.sample(range(60), rng.randint(1, 40))) for i in range(150)}
+    for i in range(150, 300):
+        base = sorted(sets[i - 150])
+        sets[i] = set(base[rng.randint(0, 4):]) | {rng.randrange(60) for _ in range(3)}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id bigint, set array<bigint>")
+    for t in (0.4, 0.8):
+        want = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= t * len(sets[a] | sets[b])}
+        assert set(_pairs(sim.exact_pairs(df, t))) == want
