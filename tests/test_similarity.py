@@ -194,3 +194,10 @@ def test_exact_pairs_by_two_tokens_match_all_pairs(spark, monkeypatch):
     for t in (0.4, 0.8):
         want = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= t * len(sets[a] | sets[b])}
         assert set(_pairs(sim.exact_pairs(df, t))) == want
+
+
+def test_pair_joins_are_not_broadcast(spark, capsys):
+    keys = spark.createDataFrame([(1, 1), (1, 2)], "g int, id bigint")
+    sim.pairs_within_groups(keys, ["g"]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
