@@ -428,3 +428,20 @@ def test_segment_sweep_equals_each_segment_alone(spark, sf001):
                 evaluations, clicks = evaluations + 1, clicks + e.clicked
         r = got["ucb1", None, 1000, segment]
         assert (r.evaluations, r.clicks) == (evaluations, clicks)
+
+
+def test_refreshes_start_no_jobs_and_parts_may_end_anywhere(spark, sf001, monkeypatch):
+    from quarry.operators import replay
+    from quarry.operators.learners import LinUCBLearner
+    from quarry.plans.common import catalogue, replay_log
+    log, cat = replay_log(spark, sf001), catalogue(spark, sf001)
+
+    def run(size):
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        found = replay.replay_batched(spark, log, cat, [(LinUCBLearner(cat, 0.835), size)])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before, found.step_counts[0].tolist()
+
+    (few, _), (many, whole) = run(5000), run(300)
+    assert many <= few
+    monkeypatch.setattr(replay, "PART_EVENTS", 3500)
+    assert run(300)[1] == whole
