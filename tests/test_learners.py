@@ -445,3 +445,20 @@ def test_refreshes_start_no_jobs_and_parts_may_end_anywhere(spark, sf001, monkey
     assert many <= few
     monkeypatch.setattr(replay, "PART_EVENTS", 3500)
     assert run(300)[1] == whole
+
+
+def test_scores_of_many_visitors_equal_the_formula_and_tie_exactly():
+    from quarry.operators.learners import confidence_scores
+    rng = np.random.default_rng(3)
+    lin, quad = rng.normal(size=(8, 6)), np.tile(np.eye(6), (8, 1, 1))
+    quad[:3] *= rng.uniform(0.1, 0.9, size=(3, 1, 1))
+    lin[3:] = 0.0
+    X = rng.uniform(size=(500, 6))
+    for offered in (8, 1):     # many candidates for each visitor, and few visitors with any
+        rows = np.repeat(np.arange(500 if offered == 8 else 5), offered)
+        idx = np.arange(len(rows)) % 8
+        got = confidence_scores(rows, idx, X, lin, quad, 0.8)
+        want = [lin[j] @ X[i] + 0.8 * np.sqrt(X[i] @ quad[j] @ X[i]) for i, j in zip(rows, idx)]
+        assert np.allclose(got, want, atol=1e-12)
+        if offered == 8:
+            assert (got.reshape(500, 8)[:, 3:] == got.reshape(500, 8)[:, 3:4]).all()
