@@ -13,7 +13,7 @@ from quarry.operators import bandit
 from quarry.operators.learners import LinUCBLearner, TableScores, UCB1Learner
 from quarry.operators.linucb import fit_disjoint, fit_hybrid, linucb_fit as fit_table
 from quarry.operators.replay import (BatchedRun, batched_picks, decide, load_catalogue, replay_batched,
-                                     replay_by_segment, segment_of)
+                                     replay_by_segment, segment_of, segment_totals)
 from quarry.plans.common import catalogue, catalogue_df, replay_log, with_known
 from quarry.session import scratch_path
 from quarry.sources.click_log import (LOG_COLUMNS, export_log, number_log, parse_flagged, parse_log_lines,
@@ -332,8 +332,8 @@ class _SegmentLinUCB:
 def linucb_segment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay counters of one LinUCB learner per segment, inverses refreshed every fifth match."""
     cat = catalogue(spark, data_dir)
-    counters = replay_by_segment(spark, _segments(replay_log(spark, data_dir)), cat, _SegmentLinUCB())
-    return segment_result(counters, with_total=False)
+    totals = segment_totals(spark, _segments(replay_log(spark, data_dir)), cat, _SegmentLinUCB())
+    return segment_result(totals.withColumn("final", F.lit(True)), with_total=False)
 
 
 def linucb_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -462,3 +462,13 @@ def test_scores_of_many_visitors_equal_the_formula_and_tie_exactly():
         assert np.allclose(got, want, atol=1e-12)
         if offered == 8:
             assert (got.reshape(500, 8)[:, 3:] == got.reshape(500, 8)[:, 3:4]).all()
+
+
+def test_segments_are_replayed_in_bounded_parts(spark, sf001, monkeypatch):
+    from quarry.operators import replay
+    from quarry.plans.common import catalogue, replay_log
+    log, cat = plans._segments(replay_log(spark, sf001)), catalogue(spark, sf001)
+    monkeypatch.setattr(replay, "PART_EVENTS", 3500)
+    for make in (UCB1Learner, plans._SegmentLinUCB()):
+        whole = replay.replay_by_segment(spark, log, cat, make).where("final").drop("final")
+        assert sorted(replay.segment_totals(spark, log, cat, make).collect()) == sorted(whole.collect())
