@@ -271,8 +271,8 @@ def _segments(log: DataFrame) -> DataFrame:
 def ucb1_segment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay counters of one UCB1 learner per visitor segment, updated after every event."""
     cat = catalogue(spark, data_dir)
-    counters = replay_by_segment(spark, _segments(replay_log(spark, data_dir)), cat, UCB1Learner)
-    return segment_result(counters, with_total=False)
+    totals = segment_totals(spark, _segments(replay_log(spark, data_dir)), cat, UCB1Learner)
+    return segment_result(totals.withColumn("final", F.lit(True)), with_total=False)
 
 
 def run_segment_evaluation(spark: SparkSession, lines: DataFrame, articles: DataFrame, out_path: str,
