@@ -466,7 +466,7 @@ def linucb_alpha_from_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The project derived its starting alpha (about 2.358) from delta = 0.05 before tuning it by
     hand to 0.835; this job shows how the replay CTR moves along the derivation.  Every learner
-    is refreshed every 5000 events, and all of them share one pass over the log per refresh step.
+    is refreshed every 5000 events, and all of them go through the log side by side.
     """
     log = replay_log(spark, data_dir)
     cat = catalogue(spark, data_dir)

@@ -472,3 +472,14 @@ def test_segments_are_replayed_in_bounded_parts(spark, sf001, monkeypatch):
     for make in (UCB1Learner, plans._SegmentLinUCB()):
         whole = replay.replay_by_segment(spark, log, cat, make).where("final").drop("final")
         assert sorted(replay.segment_totals(spark, log, cat, make).collect()) == sorted(whole.collect())
+
+
+def test_each_learner_of_a_part_has_its_own_task(spark, sf001):
+    from quarry.operators import replay
+    from quarry.operators.learners import LinUCBLearner
+    from quarry.plans.common import catalogue, replay_log
+    log, cat = replay_log(spark, sf001), catalogue(spark, sf001)
+    tracker = spark.sparkContext.statusTracker()
+    replay.replay_batched(spark, log, cat, [(LinUCBLearner(cat, alpha), 5000) for alpha in (0.5, 1.0, 1.5)])
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(None)))
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks == 3
