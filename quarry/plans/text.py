@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
@@ -25,15 +25,20 @@ def run_word_count(spark: SparkSession, lines: DataFrame, out_path: str) -> Data
     return spark.read.schema("word STRING, cnt BIGINT").option("sep", "\t").csv(out_path)
 
 
+def _digest(path: Column) -> Column:
+    return F.unhex(F.sha2(path, 256))
+
+
 def describe_text_files(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     """(path, lines, words, distinct_words, keywords) for every plain text file under ``path``.
 
     A first look at a folder of documents: how long each is and which words set it apart from the others.
+    Words are counted under a digest of their file's path, since a full path with every word would take most of the memory.
     """
     files = checkpointed(line_counts(spark, path))
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    found = ops.file_keywords(lines, files.count(), k)
-    return files.join(found, "path", "left").select(
+    lines = spark.read.text(path).select(_digest(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("text"))
+    found = ops.file_keywords(lines, files.count(), k).withColumnRenamed("path", "_file")
+    return files.join(found, _digest(F.col("path")) == F.col("_file"), "left").select(
         "path", "lines", F.coalesce("words", F.lit(0)).cast("bigint").alias("words"),
         F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
         F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"))

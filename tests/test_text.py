@@ -152,6 +152,17 @@ def test_text_files_in_a_folder(spark, tmp_path):
                     "c.txt": (3, 1, 1, ["pine"]), "d.txt": (1, 0, 0, [])}
 
 
+def test_words_are_counted_without_their_files_long_paths(spark, tmp_path, monkeypatch):
+    seen, count = [], ops.file_keywords
+    monkeypatch.setattr(ops, "file_keywords", lambda lines, *args: seen.append(lines) or count(lines, *args))
+    for folder in ("a" * 200, "b" * 200):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "x.txt").write_text(f"fir {folder[0]}sh\n")
+    found = plans.describe_text_files(spark, f"{tmp_path}/*")
+    assert {r.path.split("/")[-2][0]: r.keywords for r in found.collect()} == {"a": ["ash"], "b": ["bsh"]}
+    assert seen[0].agg(F.max(F.octet_length("path"))).first()[0] <= 32
+
+
 def test_words_of_every_file_are_no_keywords(spark):
     lines = spark.createDataFrame([("x", "fir ash ash"), ("y", "fir"), ("y", None)], "path string, text string")
     rows = {r.path: (r.words, r.distinct_words, r.keywords) for r in ops.file_keywords(lines, 2, k=1).collect()}
