@@ -368,7 +368,7 @@ SWEEP_LINUCB_ALPHAS = (0.5, 0.835, 1.5, 2.358)
 def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay CTR of the random baseline, UCB1 at three refresh intervals and LinUCB at four alphas.
 
-    UCB1 is replayed over counted events; the LinUCB configurations share one job per refresh step.
+    UCB1 is replayed over counted events; the LinUCB configurations go through the log side by side.
     """
     log = replay_log(spark, data_dir)
     cat = catalogue(spark, data_dir)
