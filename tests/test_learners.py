@@ -483,3 +483,49 @@ def test_each_learner_of_a_part_has_its_own_task(spark, sf001):
     replay.replay_batched(spark, log, cat, [(LinUCBLearner(cat, alpha), 5000) for alpha in (0.5, 1.0, 1.5)])
     last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(None)))
     assert tracker.getStageInfo(max(last.stageIds)).numTasks == 3
+
+
+def test_articles_that_a_part_does_not_offer_cost_nothing(spark, sf001, monkeypatch):
+    import pickle
+
+    from quarry.operators import replay
+    from quarry.operators.learners import Catalogue
+    from quarry.plans.common import catalogue, replay_log
+    log, cat = replay_log(spark, sf001), catalogue(spark, sf001)
+    # Made-up articles that no event offers.
+    more = Catalogue(np.r_[cat.ids, cat.ids.max() + 1_000_000 + np.arange(20_000)], np.vstack([cat.features, np.ones((20_000, 6))]))
+    monkeypatch.setattr(replay, "PART_EVENTS", 3500)
+    monkeypatch.setattr(replay, "MAX_POOL_ROWS", 0)
+    sizes, send = [], type(spark.sparkContext).broadcast
+
+    def broadcast(self, value):
+        sizes.append(len(pickle.dumps(value)))
+        return send(self, value)
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", broadcast)
+
+    def run(articles):
+        sizes.clear()
+        learners = [(UCB1Learner(articles), 1000), (LinUCBLearner(articles, 0.835), 2000), (HybridLearner(articles, 0.835), 5000)]
+        return [c.tolist() for c in replay.replay_batched(spark, log, articles, learners).step_counts], max(sizes)
+
+    (few, size), (many, larger) = run(cat), run(more)
+    assert many == few
+    assert larger <= size
+
+
+def test_learners_score_by_what_they_know_now():
+    """Scores asked for a few articles equal those of the whole catalogue worked out anew."""
+    from quarry.operators.learners import Catalogue
+    from quarry.operators.replay import grouped_stats
+    rng = np.random.default_rng(5)
+    cat = Catalogue(np.arange(40), rng.uniform(size=(40, 6)))
+    X = rng.uniform(size=(300, 6))
+    for lrn in (UCB1Learner(cat), LinUCBLearner(cat, 0.8), HybridLearner(cat, 0.8)):
+        for _ in range(5):
+            lrn.absorb(*grouped_stats(type(lrn), cat, rng.integers(0, 30, 300), X, rng.integers(0, 2, 300).astype(float)))
+        rows, idx = np.arange(300), rng.integers(0, 40, 300)
+        want = lrn.freeze().score(rows, idx, X)
+        np.testing.assert_allclose(lrn.score(rows, idx, X), want, atol=1e-10)
+        at = np.unique(idx)
+        np.testing.assert_allclose(lrn.part(at).score(rows, np.searchsorted(at, idx), X), want, atol=1e-10)
